@@ -133,3 +133,10 @@ def mask_pii(spark: SparkSession, root: str, role: str = "ANALYST") -> DataFrame
 def mask_rental_gps(rentals: DataFrame, role: str) -> DataFrame:
     """Validated rentals with trip GPS masked for non-administrator roles."""
     return mask_columns(rentals, role, ["start_gps", "end_gps"])
+
+
+def incremental_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """The fact after every load batch: pending batches caught up in one fold, the last two run as scheduled steps."""
+    from spokes.plans.incremental import refresh_incrementally
+
+    return refresh_incrementally(spark, raw_tables(spark, root), Warehouse.fresh(spark, "incremental_refresh"))

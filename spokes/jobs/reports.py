@@ -228,3 +228,24 @@ def mask_rentals(spark: SparkSession, root: str, role: str = "ANALYST") -> DataF
     from spokes.jobs.curated import mask_rental_gps
 
     return mask_rental_gps(validated(spark, root).rentals, role)
+
+
+# Streaming over the raw rentals table ---------------------------------------------------------
+
+
+def stream_dq_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    from spokes.streaming import rentals as SR
+
+    return SR.stream_dq_quarantine(spark, root, Warehouse.fresh(spark, "stream_dq_quarantine"))
+
+
+def stream_anomaly_alerts(spark: SparkSession, root: str) -> DataFrame:
+    from spokes.streaming import rentals as SR
+
+    return SR.stream_anomaly_alerts(spark, root, Warehouse.fresh(spark, "stream_anomaly_alerts"))
+
+
+def stream_windowed_demand(spark: SparkSession, root: str) -> DataFrame:
+    from spokes.streaming import rentals as SR
+
+    return SR.stream_windowed_demand(spark, root, Warehouse.fresh(spark, "stream_windowed_demand"))

@@ -64,6 +64,11 @@ def validate_stations(raw: DataFrame, as_of: datetime) -> DataFrame:
     """One labelled row per station id (NULL ids as one row), from its latest landed row."""
     typed = raw.withColumn("_install", to_strict_date("install_date"))
     latest = latest_per_key(typed, ["station_id"], [F.col("_install").desc_nulls_last()])
+    return label_stations(latest, as_of)
+
+
+def label_stations(latest: DataFrame, as_of: datetime, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Clean and label station rows (one per key, or every landed line), carrying ``keep`` columns."""
     name = F.trim(F.col("station_name"))
     lat = F.round(to_double("latitude"), 6)
     lon = F.round(to_double("longitude"), 6)
@@ -78,6 +83,7 @@ def validate_stations(raw: DataFrame, as_of: datetime) -> DataFrame:
         F.upper(F.trim(F.col("city_zone"))).alias("city_zone"),
         F.col("_install").alias("install_date"),
         station_status_code("status").alias("status"),
+        *keep,
     )
     reason = first_failure([
         ("MISSING_ID", F.col("station_id").isNull()),
@@ -85,13 +91,15 @@ def validate_stations(raw: DataFrame, as_of: datetime) -> DataFrame:
         ("INVALID_GEO", F.col("latitude").isNull() | F.col("longitude").isNull()),
         ("INVALID_CAPACITY", F.col("capacity").isNull()),
     ])
+    out_cols = [c for c in cleaned.columns if c not in keep]
     return (
         cleaned.withColumn("dq_reason", reason)
         .select(
-            *cleaned.columns,
+            *out_cols,
             status_of(F.col("dq_reason")).alias("dq_status"),
             "dq_reason",
             ntz_literal(as_of).alias("validated_at"),
+            *keep,
         )
     )
 
@@ -106,6 +114,18 @@ def validate_bikes(
     """One labelled, flagged row per bike id (NULL ids as one row), from its latest landed row."""
     typed = raw.withColumn("_service", to_strict_date("last_service_date"))
     latest = latest_per_key(typed, ["bike_id"], [F.col("_service").desc_nulls_last()])
+    return label_bikes(latest, as_of, low_battery_below, high_usage_above, service_overdue_days)
+
+
+def label_bikes(
+    latest: DataFrame,
+    as_of: datetime,
+    low_battery_below: float = 15,
+    high_usage_above: float = 50000,
+    service_overdue_days: int = 180,
+    keep: tuple[str, ...] = (),
+) -> DataFrame:
+    """Clean, label and flag bike rows (one per key, or every landed line), carrying ``keep`` columns."""
     odometer = to_double("odometer_km")
     battery = to_double("battery_level")
     cleaned = latest.select(
@@ -117,6 +137,7 @@ def validate_bikes(
         F.when(odometer >= 0, odometer).alias("odometer_km"),
         F.when(battery.between(0, 100), battery).alias("battery_level"),
         "firmware_version",
+        *keep,
     )
     ebike = F.col("bike_type") == "EBIKE"
     reason = first_failure([
@@ -127,10 +148,11 @@ def validate_bikes(
         ("INVALID_SERVICE_DATE", F.col("last_service_date") < F.col("purchase_date")),
     ])
     as_of_date = date_literal(as_of)
+    out_cols = [c for c in cleaned.columns if c not in keep]
     return (
         cleaned.withColumn("dq_reason", reason)
         .select(
-            *cleaned.columns,
+            *out_cols,
             status_of(F.col("dq_reason")).alias("dq_status"),
             "dq_reason",
             flag(ebike & (F.col("battery_level") < low_battery_below)).alias("low_battery_flag"),
@@ -140,6 +162,7 @@ def validate_bikes(
             ),
             flag(is_blank("firmware_version")).alias("firmware_issue_flag"),
             ntz_literal(as_of).alias("validated_at"),
+            *keep,
         )
     )
 
@@ -148,6 +171,11 @@ def validate_users(raw: DataFrame, as_of: datetime, min_age_exclusive: int = 10)
     """One labelled row per rider id (NULL ids as one row), with age and segment flags."""
     typed = raw.withColumn("_registered", to_strict_date("registration_date"))
     latest = latest_per_key(typed, ["user_id"], [F.col("_registered").desc_nulls_last()])
+    return label_users(latest, as_of, min_age_exclusive)
+
+
+def label_users(latest: DataFrame, as_of: datetime, min_age_exclusive: int = 10, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Clean and label rider rows (one per key, or every landed line), carrying ``keep`` columns."""
     dob = to_strict_date("dob")
     is_student = to_boolean_text("is_student")
     cleaned = latest.select(
@@ -166,6 +194,7 @@ def validate_users(raw: DataFrame, as_of: datetime, min_age_exclusive: int = 10)
         is_student.alias("is_student"),
         "corporate_id",
         (F.lit(as_of.year) - F.year(dob)).cast("int").alias("age"),
+        *keep,
     )
     reason = first_failure([
         ("MISSING_ID", F.col("user_id").isNull()),
@@ -177,15 +206,17 @@ def validate_users(raw: DataFrame, as_of: datetime, min_age_exclusive: int = 10)
         ("INVALID_KYC", F.col("kyc_status") == UNKNOWN),
     ])
     corporate = F.col("corporate_id").isNotNull() & (F.col("corporate_id") != "")
+    out_cols = [c for c in cleaned.columns if c not in keep]
     return (
         cleaned.withColumn("dq_reason", reason)
         .select(
-            *cleaned.columns,
+            *out_cols,
             status_of(F.col("dq_reason")).alias("dq_status"),
             "dq_reason",
             flag(corporate).alias("corporate_user_flag"),
             flag(F.col("is_student")).alias("student_flag"),
             ntz_literal(as_of).alias("validated_at"),
+            *keep,
         )
     )
 
@@ -214,7 +245,12 @@ def typed_rentals(raw: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
 
     ``extra`` names raw text columns to carry along unchanged.
     """
-    latest = latest_per_key(raw, ["rental_id"])
+    return type_rental_lines(latest_per_key(raw, ["rental_id"]), extra)
+
+
+def type_rental_lines(lines: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Typed rental columns of landed rental lines, with ``extra`` columns carried along."""
+    latest = lines
     duration = to_rounded_long("duration_sec")
     distance = to_double("distance_km")
     typed = latest.select(
