@@ -249,3 +249,22 @@ def stream_windowed_demand(spark: SparkSession, root: str) -> DataFrame:
     from spokes.streaming import rentals as SR
 
     return SR.stream_windowed_demand(spark, root, Warehouse.fresh(spark, "stream_windowed_demand"))
+
+
+# Learned reports --------------------------------------------------------------------------------
+
+
+def flagged_trip_classifier(spark: SparkSession, root: str) -> DataFrame:
+    """Review-flag probability for trips from 2025-12-01, learned from earlier trips."""
+    from spokes.operators.learning import flagged_trip_classifier as classify
+
+    rentals = validated(spark, root, rental_extra=("is_flagged", "plan_type")).rentals
+    return classify(rentals, date(2025, 12, 1))
+
+
+def station_demand_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Daily departures per station for February 2026, forecast from earlier history."""
+    from spokes.operators.learning import station_demand_forecast as forecast
+
+    fact = _fact(spark, root)[1]
+    return forecast(fact.filter(fact.dq_status == "VALID"), date(2026, 2, 1), date(2026, 2, 28))
