@@ -1,7 +1,8 @@
 """Learned reports: a classifier for the source's review flag and a station demand forecast.
 
 Both train and score with Spark: features are built with DataFrame expressions and the
-classifier is a Spark ML pipeline, so training data never passes through the driver.
+classifier is a Spark ML logistic regression fitted by distributed gradient steps, so
+training data never passes through the driver.
 """
 
 from __future__ import annotations
@@ -9,7 +10,7 @@ from __future__ import annotations
 from datetime import date, timedelta
 
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
@@ -44,7 +45,7 @@ def trip_features(rentals: DataFrame) -> DataFrame:
     ).drop("price").withColumnRenamed("price_f", "price")
 
 
-def flagged_trip_classifier(rentals: DataFrame, split: date, max_iter: int = 20, max_depth: int = 4, seed: int = 7) -> DataFrame:
+def flagged_trip_classifier(rentals: DataFrame, split: date, max_iter: int = 50, reg: float = 0.001) -> DataFrame:
     """Learn the review flag on trips started before ``split`` and score trips from ``split`` on.
 
     ``rentals`` are validated rentals carrying the latest raw line's ``is_flagged`` and
@@ -53,7 +54,7 @@ def flagged_trip_classifier(rentals: DataFrame, split: date, max_iter: int = 20,
     """
     labelled = trip_features(
         rentals.filter(F.col("is_flagged").isin("True", "False") & F.col("start_time").isNotNull())
-    ).withColumn("label", (F.col("is_flagged") == "True").cast("double"))
+    ).withColumn("label", (F.col("is_flagged") == "True").cast("double")).checkpoint()
     cut = ntz_literal(split)
     train = labelled.filter(F.col("start_time") < cut)
     score = labelled.filter(F.col("start_time") >= cut)
@@ -61,7 +62,7 @@ def flagged_trip_classifier(rentals: DataFrame, split: date, max_iter: int = 20,
         StringIndexer(inputCol="channel_f", outputCol="channel_i", handleInvalid="keep"),
         StringIndexer(inputCol="plan_f", outputCol="plan_i", handleInvalid="keep"),
         VectorAssembler(inputCols=[*_NUMERIC, "channel_i", "plan_i"], outputCol="features"),
-        GBTClassifier(labelCol="label", featuresCol="features", maxIter=max_iter, maxDepth=max_depth, seed=seed),
+        LogisticRegression(labelCol="label", featuresCol="features", maxIter=max_iter, regParam=reg),
     ])
     model = pipeline.fit(train)
     scored = model.transform(score)
