@@ -84,6 +84,12 @@ class Warehouse:
         snap = self.latest_snapshot(layer, table)
         return self.spark.read.parquet(snap) if snap else None
 
+    def read_before(self, layer: str, table: str, version: int) -> DataFrame | None:
+        """The newest complete snapshot older than ``version``: the state a rerun of that version starts from."""
+        bound = f"v={version:08d}"
+        older = [p for p in self._snapshots(layer, table) if p.rsplit("/", 1)[1] < bound]
+        return self.spark.read.parquet(older[-1]) if older else None
+
     def append(self, df: DataFrame, layer: str, table: str, part: str | None = None) -> None:
         """Append rows as one named part folder; rewriting the same part replaces only it."""
         part = part or uuid.uuid4().hex[:12]
