@@ -48,5 +48,5 @@ SELECT rental_id, user_id, bike_id, start_station_id, end_station_id, start_time
   CASE WHEN duration_sec < 60 THEN 1 ELSE 0 END AS ultra_short_trip_flag,
   CASE WHEN duration_sec > 0 AND speed_kmh > 60 THEN 1 ELSE 0 END AS unrealistic_speed_flag,
   CASE WHEN end_time < start_time OR duration_sec < 0 OR distance_km < 0 THEN 'INVALID' ELSE 'VALID' END AS dq_status,
-  TIMESTAMP '2026-03-01 00:00:00' AS validated_at
+  TIMESTAMP '@AS_OF_DATE@ 00:00:00' AS validated_at
 FROM measured

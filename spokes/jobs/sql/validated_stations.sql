@@ -34,5 +34,5 @@ WITH ranked AS (
 SELECT station_id, station_name, latitude, longitude, capacity, neighborhood, city_zone,
   install_date, status,
   CASE WHEN dq_reason = 'OK' THEN 'VALID' ELSE 'INVALID' END AS dq_status,
-  dq_reason, TIMESTAMP '2026-03-01 00:00:00' AS validated_at
+  dq_reason, TIMESTAMP '@AS_OF_DATE@ 00:00:00' AS validated_at
 FROM labelled

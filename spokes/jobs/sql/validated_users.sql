@@ -29,7 +29,7 @@ WITH parsed AS (
     CASE WHEN is_student IN ('1', 'true') THEN TRUE
          WHEN is_student IN ('0', 'false') THEN FALSE END AS is_student,
     corporate_id,
-    CAST(2026 - year(_dob) AS INTEGER) AS age
+    CAST(@AS_OF_YEAR@ - year(_dob) AS INTEGER) AS age
   FROM ranked WHERE rn = 1
 ), labelled AS (
   SELECT *, CASE
