@@ -41,13 +41,18 @@ def to_rounded_long(col: Column | str) -> Column:
     return F.round(to_double(col), 0).try_cast("bigint")
 
 
+def _int_at(c: Column, pos: int, length: int) -> Column:
+    return F.substring(c, pos, length).try_cast("int")
+
+
 def to_strict_date(col: Column | str) -> Column:
-    """A 'yyyy-MM-dd' text naming a real calendar day, else NULL."""
+    """A 'yyyy-MM-dd' text naming a real calendar day, else NULL.
+
+    One anchored shape test, then fixed-position fields: no per-field regex work.
+    """
     c = _c(col)
-    y = F.regexp_extract(c, _DATE_RE, 1).try_cast("int")
-    m = F.regexp_extract(c, _DATE_RE, 2).try_cast("int")
-    d = F.regexp_extract(c, _DATE_RE, 3).try_cast("int")
-    return F.when(c.rlike(_DATE_RE), F.try_make_timestamp_ntz(y, m, d, F.lit(0), F.lit(0), F.lit(0))).cast("date")
+    ts = F.try_make_timestamp_ntz(_int_at(c, 1, 4), _int_at(c, 6, 2), _int_at(c, 9, 2), F.lit(0), F.lit(0), F.lit(0))
+    return F.when(c.rlike(_DATE_RE), ts).cast("date")
 
 
 def to_utc_timestamp(col: Column | str) -> Column:
@@ -55,23 +60,18 @@ def to_utc_timestamp(col: Column | str) -> Column:
 
     'yyyy-MM-dd HH:mm:ss' is already UTC; ISO text with Z is UTC; ISO text with an
     explicit offset is local time at that offset and is shifted to UTC. Any other
-    form (day-first dates, empty text, missing zone) is NULL.
+    form (day-first dates, empty text, missing zone) is NULL. Both accepted shapes put
+    every field at a fixed position, so after one shape test the fields are substrings.
     """
     c = _c(col)
-
-    def part(pattern: str, i: int) -> Column:
-        return F.regexp_extract(c, pattern, i).try_cast("int")
-
-    plain = F.try_make_timestamp_ntz(*(part(_PLAIN_TS_RE, i) for i in range(1, 7)))
-    iso_local = F.try_make_timestamp_ntz(*(part(_ISO_TS_RE, i) for i in range(1, 7)))
-    sign = F.when(F.regexp_extract(c, _ISO_TS_RE, 8) == "-", F.lit(-1)).otherwise(F.lit(1))
-    offset_min = F.when(
-        F.regexp_extract(c, _ISO_TS_RE, 7) == "Z", F.lit(0)
-    ).otherwise(sign * (part(_ISO_TS_RE, 9) * 60 + part(_ISO_TS_RE, 10)))
-    iso_utc = F.timestamp_add("MINUTE", -offset_min, iso_local)
+    wall = F.try_make_timestamp_ntz(
+        _int_at(c, 1, 4), _int_at(c, 6, 2), _int_at(c, 9, 2), _int_at(c, 12, 2), _int_at(c, 15, 2), _int_at(c, 18, 2)
+    )
+    sign = F.when(F.substring(c, 20, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
+    offset_min = F.when(F.substring(c, 20, 1) == "Z", F.lit(0)).otherwise(sign * (_int_at(c, 21, 2) * 60 + _int_at(c, 24, 2)))
     return (
-        F.when(c.rlike(_PLAIN_TS_RE), plain)
-        .when(c.rlike(_ISO_TS_RE), iso_utc)
+        F.when(c.rlike(_PLAIN_TS_RE), wall)
+        .when(c.rlike(_ISO_TS_RE), F.timestamp_add("MINUTE", -offset_min, wall))
         .otherwise(F.lit(None).cast("timestamp_ntz"))
     )
 
