@@ -136,7 +136,9 @@ def mask_rental_gps(rentals: DataFrame, role: str) -> DataFrame:
 
 
 def incremental_refresh(spark: SparkSession, root: str) -> DataFrame:
-    """The fact after every load batch: pending batches caught up in one fold, the last two run as scheduled steps."""
+    """The fact after every load batch: pending batches caught up in one fold, the last one run as a scheduled step."""
     from spokes.plans.incremental import refresh_incrementally
 
-    return refresh_incrementally(spark, raw_tables(spark, root), Warehouse.fresh(spark, "incremental_refresh"))
+    return refresh_incrementally(
+        spark, raw_tables(spark, root), Warehouse.fresh(spark, "incremental_refresh"), scheduled_tail=1
+    )
