@@ -120,13 +120,23 @@ def anomaly_flag(duration: Column, speed: Column, distance: Column,
     )
 
 
+def update_where(df: DataFrame, predicate: Column, values: dict[str, Column | object]) -> DataFrame:
+    """Conditional update: rows meeting ``predicate`` take ``values``; others keep theirs. A NULL test updates nothing."""
+    updates = {}
+    for name, value in values.items():
+        new = value if isinstance(value, Column) else F.lit(value)
+        updates[name] = F.when(F.coalesce(predicate, F.lit(False)), new).otherwise(F.col(name))
+    return df.withColumns(updates)
+
+
 def apply_anomaly_rules(fact: DataFrame, **thresholds) -> DataFrame:
     """Set ``is_flagged`` on fact rows meeting a rule; a flag once set is never cleared.
 
-    One projection over the fact, so applying it again changes nothing.
+    All three rules in one projection over the fact, so applying it again changes nothing.
     """
     hit = anomaly_flag(F.col("duration_sec"), F.col("speed_kmh"), F.col("distance_km"), **thresholds)
-    return fact.withColumn("is_flagged", F.coalesce(F.col("is_flagged"), F.lit(False)) | hit)
+    unflagged = fact.withColumn("is_flagged", F.coalesce(F.col("is_flagged"), F.lit(False)))
+    return update_where(unflagged, hit, {"is_flagged": True})
 
 
 def table_changes(old: DataFrame, new: DataFrame, key: str, ignore: Sequence[str] = ("validated_at",)) -> DataFrame:

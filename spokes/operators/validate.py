@@ -22,6 +22,7 @@ from spokes.functions.parse import (
     ntz_literal,
     date_literal,
 )
+from spokes.functions.numeric import range_or_null
 from spokes.functions.text import clean_email, clean_phone, is_blank, standardize
 from spokes.operators.dedup import latest_per_key
 from spokes.operators.quality import VALID, first_failure, flag, status_of
@@ -78,7 +79,7 @@ def label_stations(latest: DataFrame, as_of: datetime, keep: tuple[str, ...] = (
         name.alias("station_name"),
         lat.alias("latitude"),
         lon.alias("longitude"),
-        F.when(capacity >= 0, capacity).alias("capacity"),
+        range_or_null(capacity, lo=0).alias("capacity"),
         "neighborhood",
         F.upper(F.trim(F.col("city_zone"))).alias("city_zone"),
         F.col("_install").alias("install_date"),
@@ -134,8 +135,8 @@ def label_bikes(
         bike_status_code("status").alias("status"),
         to_strict_date("purchase_date").alias("purchase_date"),
         F.col("_service").alias("last_service_date"),
-        F.when(odometer >= 0, odometer).alias("odometer_km"),
-        F.when(battery.between(0, 100), battery).alias("battery_level"),
+        range_or_null(odometer, lo=0).alias("odometer_km"),
+        range_or_null(battery, 0, 100).alias("battery_level"),
         "firmware_version",
         *keep,
     )

@@ -81,3 +81,9 @@ def test_anomaly_flag_boundaries(spark):
     ).withColumn("is_flagged", F.lit(None).cast("boolean"))
     got = [r.is_flagged for r in M.apply_anomaly_rules(df).collect()]
     assert got == [True, False, False, True, False, True, False]
+
+
+def test_update_where_leaves_null_tests_alone(spark):
+    df = spark.createDataFrame([(1, "a"), (None, "b"), (3, "c")], "n int, s string")
+    out = M.update_where(df, F.col("n") > 2, {"s": "hit"}).collect()
+    assert [r.s for r in out] == ["a", "b", "hit"]
