@@ -12,17 +12,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokes.functions.parse import epoch_seconds, to_double, to_rounded_long, to_utc_timestamp
+from spokes.functions.parse import epoch_seconds, to_double, to_rounded_long, to_utc_timestamp, utc_wall
 from spokes.operators.quality import first_failure
 from spokes.plans.warehouse import Warehouse
-from spokes.tables import FILE_COL, LOADED_COL, ROW_COL, table_path
+from spokes.tables import FILE_COL, LOADED_COL, ROW_COL
 
 REPLAY_DELAY = "7 days"
 
 
 def raw_rental_stream(spark: SparkSession, root: str, table: str = "raw_rentals") -> DataFrame:
-    """The raw rentals table under ``root`` read as a stream of appended files."""
-    schema = spark.read.parquet(table_path(root, table)).schema
+    """The raw rentals table under ``root`` read as a stream: every file named like the table, recursively."""
+    schema = (
+        spark.read.option("pathGlobFilter", f"{table}.parquet").option("recursiveFileLookup", "true").parquet(root).schema
+    )
     return (
         spark.readStream.schema(schema)
         .option("pathGlobFilter", f"{table}.parquet")
@@ -97,47 +99,74 @@ def stream_anomaly_alerts(spark: SparkSession, root: str, wh: Warehouse) -> Data
     return _run_to_table(trip_alerts(lines), wh, "rental_alerts")
 
 
-def _first_lines_batch(batch: DataFrame, batch_id: int, wh: Warehouse, minutes: int) -> None:
-    """Keep each new rental's first-loaded line, with its station and 15-minute window.
+# How far back a batch looks for rentals already counted: longer than any correction or
+# re-send of a rental (up to about two months after its first line).
+RETENTION_DAYS = 90
+
+_STATE = ("state", "first_lines")
+
 
-    Rentals already counted in earlier batches are skipped; the batch writes its own
-    part, excluding itself when reading what is already counted, so a retry is idempotent.
+def _first_lines_batch(batch: DataFrame, batch_id: int, wh: Warehouse, minutes: int, retention_days: int) -> None:
+    """Count each new rental once, at its first-loaded line, with its station and window.
+
+    The batch's first line per rental is anti-joined with the rentals counted in the
+    last ``retention_days`` of loads only: the counted table is partitioned by load day,
+    so the read is pruned to a bounded slice of history however long the stream runs.
+    Written per batch id, excluding itself when reading, so a retry is idempotent.
     """
     order = F.struct(F.col(LOADED_COL), F.col(FILE_COL), F.col(ROW_COL))
     first = (
         batch.filter(F.col("rental_id").isNotNull())
         .groupBy("rental_id")
-        .agg(F.min_by(F.struct("start_station_id", "start_time"), order).alias("f"))
-        .select("rental_id", F.col("f.start_station_id").alias("start_station_id"), to_utc_timestamp("f.start_time").alias("start_ts"))
+        .agg(F.min_by(F.struct("start_station_id", "start_time", LOADED_COL), order).alias("f"))
+        .select(
+            "rental_id", F.col("f.start_station_id").alias("start_station_id"),
+            to_utc_timestamp("f.start_time").alias("start_ts"),
+            F.to_date(utc_wall(F.col(f"f.{LOADED_COL}"))).alias("load_day"),
+        )
     )
+    base = wh.path(*_STATE)
     part = f"{batch_id:010d}"
-    base = wh.path("state", "first_lines_by_batch")
     if wh.exists(base):
-        earlier = wh.spark.read.option("basePath", base).parquet(base).filter(F.col("part") != part).select("rental_id")
-        first = first.join(earlier, "rental_id", "left_anti")
+        oldest = first.agg(F.min("load_day")).first()[0]
+        if oldest is not None:
+            counted = wh.spark.read.option("basePath", base).parquet(base)
+            recent = counted.filter(
+                (F.col("load_day") >= F.date_sub(F.lit(oldest), retention_days)) & (F.col("batch") != F.lit(part))
+            ).select("rental_id")
+            first = first.join(recent, "rental_id", "left_anti")
     span = minutes * 60
     aligned = F.floor(epoch_seconds("start_ts") / span) * span
-    new = first.filter(F.col("start_ts").isNotNull()).select(
-        "rental_id", "start_station_id",
-        F.timestamp_add("SECOND", aligned, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")).alias("window_start"),
+    window_start = F.when(
+        F.col("start_ts").isNotNull(),
+        F.timestamp_add("SECOND", aligned, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")),
     )
-    wh.append(new, "state", "first_lines_by_batch", part=part)
+    out = first.select("rental_id", "start_station_id", window_start.alias("window_start"), "load_day")
+    out.write.mode("overwrite").partitionBy("load_day").parquet(f"{base}/batch={part}")
 
 
-def stream_windowed_demand(spark: SparkSession, root: str, wh: Warehouse, minutes: int = 15) -> DataFrame:
+def stream_windowed_demand(
+    spark: SparkSession, root: str, wh: Warehouse, minutes: int = 15, retention_days: int = RETENTION_DAYS
+) -> DataFrame:
     """Departures per start station and aligned window, from each rental's first-loaded line.
 
-    Late lines simply add to their window's count; nothing is dropped for age.
+    Rentals with no parsable start time are counted as seen but give no departure.
+    Late trips simply add to their window's count; nothing is dropped for age.
     """
-    lines = raw_rental_stream(spark, root)
     q = (
-        lines.writeStream.option("checkpointLocation", f"{wh.root}/_checkpoints/first_lines")
-        .foreachBatch(lambda df, bid: _first_lines_batch(df, bid, wh, minutes))
+        raw_rental_stream(spark, root).writeStream
+        .option("checkpointLocation", f"{wh.root}/_checkpoints/first_lines")
+        .foreachBatch(lambda df, bid: _first_lines_batch(df, bid, wh, minutes, retention_days))
         .trigger(availableNow=True)
         .start()
     )
     q.awaitTermination()
     if q.exception():
         raise q.exception()
-    counted = wh.read_appended("state", "first_lines_by_batch")
-    return counted.groupBy("start_station_id", "window_start").agg(F.count(F.lit(1)).alias("departures"))
+    base = wh.path(*_STATE)
+    counted = spark.read.option("basePath", base).parquet(base)
+    return (
+        counted.filter(F.col("window_start").isNotNull())
+        .groupBy("start_station_id", "window_start")
+        .agg(F.count(F.lit(1)).alias("departures"))
+    )
