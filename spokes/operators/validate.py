@@ -61,14 +61,17 @@ def kyc_code(col: Column | str) -> Column:
     return standardize(col, KYC, UNKNOWN)
 
 
-def validate_stations(raw: DataFrame, as_of: datetime) -> DataFrame:
-    """One labelled row per station id (NULL ids as one row), from its latest landed row."""
+def validate_stations(raw: DataFrame, as_of: datetime, strict_geo: bool = False) -> DataFrame:
+    """One labelled row per station id (NULL ids as one row), from its latest landed row.
+
+    Out-of-range coordinates stay VALID unless ``strict_geo`` is set, which labels them INVALID_GEO.
+    """
     typed = raw.withColumn("_install", to_strict_date("install_date"))
     latest = latest_per_key(typed, ["station_id"], [F.col("_install").desc_nulls_last()])
-    return label_stations(latest, as_of)
+    return label_stations(latest, as_of, strict_geo=strict_geo)
 
 
-def label_stations(latest: DataFrame, as_of: datetime, keep: tuple[str, ...] = ()) -> DataFrame:
+def label_stations(latest: DataFrame, as_of: datetime, keep: tuple[str, ...] = (), strict_geo: bool = False) -> DataFrame:
     """Clean and label station rows (one per key, or every landed line), carrying ``keep`` columns."""
     name = F.trim(F.col("station_name"))
     lat = F.round(to_double("latitude"), 6)
@@ -89,7 +92,8 @@ def label_stations(latest: DataFrame, as_of: datetime, keep: tuple[str, ...] = (
     reason = first_failure([
         ("MISSING_ID", F.col("station_id").isNull()),
         ("MISSING_NAME", F.col("station_name").isNull()),
-        ("INVALID_GEO", F.col("latitude").isNull() | F.col("longitude").isNull()),
+        ("INVALID_GEO", F.col("latitude").isNull() | F.col("longitude").isNull()
+         | (~(F.col("latitude").between(-90, 90) & F.col("longitude").between(-180, 180)) if strict_geo else F.lit(False))),
         ("INVALID_CAPACITY", F.col("capacity").isNull()),
     ])
     out_cols = [c for c in cleaned.columns if c not in keep]
@@ -168,14 +172,19 @@ def label_bikes(
     )
 
 
-def validate_users(raw: DataFrame, as_of: datetime, min_age_exclusive: int = 10) -> DataFrame:
-    """One labelled row per rider id (NULL ids as one row), with age and segment flags."""
+def validate_users(raw: DataFrame, as_of: datetime, min_age_exclusive: int = 10, strict_phone: bool = False) -> DataFrame:
+    """One labelled row per rider id (NULL ids as one row), with age and segment flags.
+
+    ``strict_phone`` also rejects numbers with fewer than ten digits.
+    """
     typed = raw.withColumn("_registered", to_strict_date("registration_date"))
     latest = latest_per_key(typed, ["user_id"], [F.col("_registered").desc_nulls_last()])
-    return label_users(latest, as_of, min_age_exclusive)
+    return label_users(latest, as_of, min_age_exclusive, strict_phone=strict_phone)
 
 
-def label_users(latest: DataFrame, as_of: datetime, min_age_exclusive: int = 10, keep: tuple[str, ...] = ()) -> DataFrame:
+def label_users(
+    latest: DataFrame, as_of: datetime, min_age_exclusive: int = 10, keep: tuple[str, ...] = (), strict_phone: bool = False
+) -> DataFrame:
     """Clean and label rider rows (one per key, or every landed line), carrying ``keep`` columns."""
     dob = to_strict_date("dob")
     is_student = to_boolean_text("is_student")
@@ -185,7 +194,7 @@ def label_users(latest: DataFrame, as_of: datetime, min_age_exclusive: int = 10,
         dob.alias("dob"),
         gender_code("gender").alias("gender"),
         clean_email("email").alias("email"),
-        clean_phone("phone").alias("phone"),
+        (clean_phone("phone") if not strict_phone else F.when(F.length(clean_phone("phone")) == 10, clean_phone("phone"))).alias("phone"),
         "address",
         "city",
         "state",
@@ -306,12 +315,14 @@ def check_references(
 
 
 def kept_by_references(
-    rentals: DataFrame, users: DataFrame, bikes: DataFrame, stations: DataFrame
+    rentals: DataFrame, users: DataFrame, bikes: DataFrame, stations: DataFrame, check_end_station: bool = False
 ) -> DataFrame:
-    """Rentals whose user, bike and start station are all VALID ids, as three semi-joins."""
+    """Rentals whose user, bike and start station (and end station, if asked) are VALID ids, as semi-joins."""
     out = rentals
     dims = {"user": (users, "user_id"), "bike": (bikes, "bike_id"), "start_station": (stations, "station_id")}
-    for name, col in REFERENCE_ORDER:
+    checks = list(REFERENCE_ORDER) + ([("end_station", "end_station_id")] if check_end_station else [])
+    dims["end_station"] = (stations, "station_id")
+    for name, col in checks:
         dim, key = dims[name]
         ids = dim.filter(F.col("dq_status") == VALID).select(F.col(key).alias(col))
         out = out.join(ids, on=col, how="left_semi")
@@ -325,10 +336,14 @@ def validate_rentals(
     stations: DataFrame,
     as_of: datetime,
     extra: tuple[str, ...] = (),
+    check_end_station: bool = False,
 ) -> DataFrame:
-    """Typed, deduplicated rentals whose references are valid, with speed, flags and status."""
+    """Typed, deduplicated rentals whose references are valid, with speed, flags and status.
+
+    The end station is not checked unless ``check_end_station`` is set.
+    """
     typed = typed_rentals(raw, extra)
-    kept = kept_by_references(typed, users, bikes, stations)
+    kept = kept_by_references(typed, users, bikes, stations, check_end_station)
     return with_trip_metrics(kept, as_of).select(*RENTAL_COLUMNS_OUT, *extra)
 
 

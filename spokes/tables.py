@@ -81,6 +81,14 @@ def read_raw(spark: SparkSession, root: str, entity: Entity) -> DataFrame:
     return df.select(*entity.columns, *LINEAGE_COLUMNS)
 
 
+def append_batches(first: DataFrame, *later: DataFrame) -> DataFrame:
+    """Successive loads of one raw table as one table, duplicates kept, matched by column name."""
+    out = first
+    for df in later:
+        out = out.unionByName(df)
+    return out
+
+
 class RawTables:
     """The four raw tables of one landing area, read lazily."""
 

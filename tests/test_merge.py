@@ -87,3 +87,16 @@ def test_update_where_leaves_null_tests_alone(spark):
     df = spark.createDataFrame([(1, "a"), (None, "b"), (3, "c")], "n int, s string")
     out = M.update_where(df, F.col("n") > 2, {"s": "hit"}).collect()
     assert [r.s for r in out] == ["a", "b", "hit"]
+
+
+def test_strict_options_are_off_by_default(spark):
+    from spokes.operators import validate as V
+    from spokes.tables import LINEAGE_COLUMNS, STATION_COLUMNS
+
+    # Made-up station rows for the test: one with an impossible latitude.
+    rows = [("S1", "Dock", "999", "78.5", "10", "N", "Z1", "2020-01-01", "active", "f.csv", 1, datetime(2025, 1, 1))]
+    schema = ", ".join(f"{c} string" for c in STATION_COLUMNS) + ", _metadata_filename string, _metadata_file_row_number long, _load_timestamp timestamp"
+    raw = spark.createDataFrame(rows, schema).select(*STATION_COLUMNS, *LINEAGE_COLUMNS)
+    assert V.validate_stations(raw, AS_OF_2).first().dq_status == "VALID"
+    strict = V.validate_stations(raw, AS_OF_2, strict_geo=True).first()
+    assert (strict.dq_status, strict.dq_reason) == ("INVALID", "INVALID_GEO")
