@@ -110,8 +110,9 @@ def _first_lines_batch(batch: DataFrame, batch_id: int, wh: Warehouse, minutes:
     """Count each new rental once, at its first-loaded line, with its station and window.
 
     The batch's first line per rental is anti-joined with the rentals counted in the
-    last ``retention_days`` of loads only: the counted table is partitioned by load day,
-    so the read is pruned to a bounded slice of history however long the stream runs.
+    last ``retention_days`` of loads only (whole load months): the counted table is
+    partitioned by load month, so the read is pruned to a bounded slice of history
+    however long the stream runs.
     Written per batch id, excluding itself when reading, so a retry is idempotent.
     """
     order = F.struct(F.col(LOADED_COL), F.col(FILE_COL), F.col(ROW_COL))
@@ -122,18 +123,18 @@ def _first_lines_batch(batch: DataFrame, batch_id: int, wh: Warehouse, minutes:
         .select(
             "rental_id", F.col("f.start_station_id").alias("start_station_id"),
             to_utc_timestamp("f.start_time").alias("start_ts"),
-            F.to_date(utc_wall(F.col(f"f.{LOADED_COL}"))).alias("load_day"),
+            F.trunc(F.to_date(utc_wall(F.col(f"f.{LOADED_COL}"))), "month").alias("load_month"),
         )
     )
     base = wh.path(*_STATE)
     part = f"{batch_id:010d}"
     if wh.exists(base):
-        oldest = first.agg(F.min("load_day")).first()[0]
+        # The batch's oldest load, from one column of its rows, bounds the slice of history to read.
+        oldest = batch.agg(F.min(F.to_date(utc_wall(F.col(LOADED_COL))))).first()[0]
         if oldest is not None:
             counted = wh.spark.read.option("basePath", base).parquet(base)
-            recent = counted.filter(
-                (F.col("load_day") >= F.date_sub(F.lit(oldest), retention_days)) & (F.col("batch") != F.lit(part))
-            ).select("rental_id")
+            since = F.trunc(F.date_sub(F.lit(oldest), retention_days), "month")
+            recent = counted.filter((F.col("load_month") >= since) & (F.col("batch") != F.lit(part))).select("rental_id")
             first = first.join(recent, "rental_id", "left_anti")
     span = minutes * 60
     aligned = F.floor(epoch_seconds("start_ts") / span) * span
@@ -141,8 +142,9 @@ def _first_lines_batch(batch: DataFrame, batch_id: int, wh: Warehouse, minutes:
         F.col("start_ts").isNotNull(),
         F.timestamp_add("SECOND", aligned, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")),
     )
-    out = first.select("rental_id", "start_station_id", window_start.alias("window_start"), "load_day")
-    out.write.mode("overwrite").partitionBy("load_day").parquet(f"{base}/batch={part}")
+    out = first.select("rental_id", "start_station_id", window_start.alias("window_start"), "load_month")
+    # One file per load month and batch: the write stays coarse however many days a batch spans.
+    out.repartition("load_month").write.mode("overwrite").partitionBy("load_month").parquet(f"{base}/batch={part}")
 
 
 def stream_windowed_demand(
