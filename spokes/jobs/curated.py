@@ -24,6 +24,7 @@ FIRST_RUN_CUTOFF_UTC = "2025-09-01 00:00:00+00:00"
 
 
 def _first_run_raw(spark: SparkSession, root: str):
+    """Raw tables as the first run sees them: rows loaded before its run date."""
     return raw_tables(spark, root).loaded_before(F.lit(FIRST_RUN_CUTOFF_UTC).cast("timestamp"))
 
 
@@ -37,6 +38,7 @@ def _validated_runs(spark: SparkSession, root: str, wh: Warehouse) -> tuple[Data
 
 
 def _upserted_fact(spark: SparkSession, root: str, wh: Warehouse) -> DataFrame:
+    """The fact after merging the first and then the second run's validated rentals."""
     r1, r2 = _validated_runs(spark, root, wh)
     f1 = wh.replace(M.upsert_fact(None, r1, FIRST_RUN_AS_OF), CURATED, "rentals_final", 1)
     return wh.replace(M.upsert_fact(f1, r2, AS_OF), CURATED, "rentals_final", 2)
@@ -72,6 +74,7 @@ def incremental_upsert(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _rider_history(spark: SparkSession, root: str, wh: Warehouse) -> DataFrame:
+    """Rider history after the first and second run."""
     u1 = V.validate_users(_first_run_raw(spark, root).users, FIRST_RUN_AS_OF)
     d1 = wh.replace(M.scd2_users(None, u1, FIRST_RUN_AS_OF), CURATED, "dim_users", 1)
     u2 = V.validate_users(raw_tables(spark, root).users, AS_OF)

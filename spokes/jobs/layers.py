@@ -24,6 +24,7 @@ AS_OF = datetime(2026, 3, 1)
 
 
 def raw_tables(spark: SparkSession, root: str) -> RawTables:
+    """The four raw tables under ``root``."""
     return RawTables.read(spark, root)
 
 
@@ -33,18 +34,21 @@ def validated(spark: SparkSession, root: str, as_of: datetime = AS_OF, rental_ex
 
 
 def validate_stations(spark: SparkSession, root: str) -> DataFrame:
+    """Validated stations, written as the new validated-stations snapshot."""
     raw = raw_tables(spark, root)
     out = V.validate_stations(raw.stations, AS_OF)
     return Warehouse.fresh(spark, "validate_stations").replace(out, VALIDATED, "stations_valid")
 
 
 def validate_bikes(spark: SparkSession, root: str) -> DataFrame:
+    """Validated bikes with condition flags, written as the new validated-bikes snapshot."""
     raw = raw_tables(spark, root)
     out = V.validate_bikes(raw.bikes, AS_OF)
     return Warehouse.fresh(spark, "validate_bikes").replace(out, VALIDATED, "bikes_valid")
 
 
 def validate_users(spark: SparkSession, root: str) -> DataFrame:
+    """Validated riders with age and segment flags, written as the new validated-riders snapshot."""
     raw = raw_tables(spark, root)
     out = V.validate_users(raw.users, AS_OF)
     stored = Warehouse.fresh(spark, "validate_users").replace(out, VALIDATED, "users_valid")
@@ -69,6 +73,7 @@ def latest_per_key_rentals(spark: SparkSession, root: str) -> DataFrame:
 
 
 def orphan_rentals(spark: SparkSession, root: str) -> DataFrame:
+    """Deduplicated rentals the reference check drops, with the first reference that failed."""
     v = validated(spark, root)
     raw = raw_tables(spark, root)
     return V.orphan_rentals(raw.rentals, v.users, v.bikes, v.stations)

@@ -27,6 +27,7 @@ YEAR_END = date(2026, 3, 1)
 
 
 def _fact(spark: SparkSession, root: str) -> tuple[V.Validated, DataFrame]:
+    """Validated tables and the curated fact a full refresh would produce, both lazy."""
     v = validated(spark, root)
     return v, curated_fact(v.rentals, AS_OF)
 
@@ -35,44 +36,54 @@ def _fact(spark: SparkSession, root: str) -> tuple[V.Validated, DataFrame]:
 
 
 def kpi_anomaly_score(spark: SparkSession, root: str) -> DataFrame:
+    """Share of validated rentals that are ultra-short or unrealistically fast."""
     return K.anomaly_score(validated(spark, root).rentals)
 
 
 def kpi_anomaly_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Anomaly score per calendar month of trip start."""
     return K.anomaly_trend(validated(spark, root).rentals)
 
 
 def kpi_avg_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Rentals and mean price per channel over validated rentals, invalid ones included."""
     return K.avg_revenue(validated(spark, root).rentals)
 
 
 def kpi_channel_share(spark: SparkSession, root: str) -> DataFrame:
+    """Each channel's share of validated rentals."""
     return K.channel_share(validated(spark, root).rentals)
 
 
 def kpi_revenue_by_channel(spark: SparkSession, root: str) -> DataFrame:
+    """Count, mean and total price per channel over VALID fact rows."""
     return K.revenue_by_channel(_fact(spark, root)[1])
 
 
 def kpi_rider_engagement(spark: SparkSession, root: str) -> DataFrame:
+    """Riders active in the last 30 days over all valid riders."""
     v, fact = _fact(spark, root)
     return K.rider_engagement(fact, v.users, AS_OF)
 
 
 def kpi_fleet_health(spark: SparkSession, root: str) -> DataFrame:
+    """Share of valid bikes passing every health check."""
     return K.fleet_health(V.validate_bikes(raw_tables(spark, root).bikes, AS_OF), AS_OF)
 
 
 def kpi_fleet_components(spark: SparkSession, root: str) -> DataFrame:
+    """Valid bikes passing each health check separately."""
     return K.fleet_components(V.validate_bikes(raw_tables(spark, root).bikes, AS_OF), AS_OF)
 
 
 def kpi_station_availability(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated share of the year each valid station had a bike and a free dock."""
     v, fact = _fact(spark, root)
     return K.station_availability(v.stations, fact, YEAR_START, YEAR_END)
 
 
 def kpi_engagement_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Active and dormant riders at each monthly reporting date."""
     v, fact = _fact(spark, root)
     return K.engagement_trend(fact, v.users, date(2025, 4, 1), date(2026, 3, 1))
 
@@ -81,33 +92,40 @@ def kpi_engagement_trend(spark: SparkSession, root: str) -> DataFrame:
 
 
 def repeated_short_trips(spark: SparkSession, root: str) -> DataFrame:
+    """Short trips that are at least the rider's second within 24 hours."""
     return R.repeated_short_trips(validated(spark, root).rentals)
 
 
 def gps_mismatch(spark: SparkSession, root: str) -> DataFrame:
+    """Rentals whose start or end GPS lies more than 500 m from its station."""
     v = validated(spark, root)
     return R.gps_mismatch(v.rentals, v.stations)
 
 
 def outside_geofence(spark: SparkSession, root: str) -> DataFrame:
+    """Rentals starting more than 200 m from the start station."""
     v = validated(spark, root)
     return R.outside_geofence(v.rentals, v.stations)
 
 
 def unrealistic_trip(spark: SparkSession, root: str) -> DataFrame:
+    """Rentals with an implausible speed or distance."""
     return R.unrealistic_trip(validated(spark, root).rentals)
 
 
 def zero_battery_start(spark: SparkSession, root: str) -> DataFrame:
+    """E-bike rentals whose bike's latest battery reading is zero."""
     v = validated(spark, root)
     return R.zero_battery_start(v.rentals, v.bikes)
 
 
 def device_reuse(spark: SparkSession, root: str) -> DataFrame:
+    """Devices used by three or more rider accounts."""
     return R.device_reuse(validated(spark, root).rentals)
 
 
 def anomaly_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """One row per rental and anomaly rule it meets, with the rule's severity."""
     v = validated(spark, root)
     return R.anomaly_catalog(v.rentals, v.stations, v.bikes)
 
@@ -116,54 +134,66 @@ def anomaly_catalog(spark: SparkSession, root: str) -> DataFrame:
 
 
 def daily_revenue_by_zone(spark: SparkSession, root: str) -> DataFrame:
+    """Rentals and revenue per day and start-station zone."""
     v, fact = _fact(spark, root)
     return A.daily_revenue_by_zone(fact, v.stations)
 
 
 def station_flow_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Departures, arrivals and net flow per station and day, for rebalancing."""
     return A.station_flow_daily(_fact(spark, root)[1])
 
 
 def top_routes(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 most used start-to-end station routes."""
     return A.top_routes(_fact(spark, root)[1])
 
 
 def hourly_demand(spark: SparkSession, root: str) -> DataFrame:
+    """Departures per start station and hour of day."""
     return A.hourly_demand(_fact(spark, root)[1])
 
 
 def rider_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per valid rider: trips, spend, first and last trip, stations used."""
     v, fact = _fact(spark, root)
     return A.rider_summary(fact, v.users)
 
 
 def rider_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Riders per first-trip month and their activity in later months."""
     return A.rider_cohort_retention(_fact(spark, root)[1])
 
 
 def bike_utilization(spark: SparkSession, root: str) -> DataFrame:
+    """Per valid bike: trips, kilometres, ride hours and share of the year in use."""
     v, fact = _fact(spark, root)
     return A.bike_utilization(fact, v.bikes, YEAR_START, YEAR_END)
 
 
 def bike_maintenance_queue(spark: SparkSession, root: str) -> DataFrame:
+    """Valid bikes needing attention, with the issues found."""
     return A.bike_maintenance_queue(V.validate_bikes(raw_tables(spark, root).bikes, AS_OF))
 
 
 def revenue_by_rider_segment(spark: SparkSession, root: str) -> DataFrame:
+    """Rentals, riders and revenue by rider segment."""
     v, fact = _fact(spark, root)
     return A.revenue_by_rider_segment(fact, v.users)
 
 
 def rider_city_at_trip(spark: SparkSession, root: str) -> DataFrame:
+    """Each rental's rider city as known when the trip started."""
     return A.rider_city_at_trip(validated(spark, root).rentals, raw_tables(spark, root).users)
 
 
 def approx_daily_riders(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate distinct riders per day of trip start."""
     return A.approx_daily_riders(validated(spark, root).rentals)
 
 
 def approx_duration_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile trip duration per start station."""
     return A.approx_duration_quantiles(validated(spark, root).rentals)
 
 
@@ -171,6 +201,7 @@ def approx_duration_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def row_access_by_zone(spark: SparkSession, root: str, role: str = "OPS_WEST") -> DataFrame:
+    """Valid stations in zones granted to the caller's role."""
     stations = V.validate_stations(raw_tables(spark, root).stations, AS_OF)
     grants = read_table(spark, root, "zone_grants")
     return zone_policy(stations, grants, role).select("station_id", "station_name", "city_zone")
@@ -190,6 +221,7 @@ def dq_exceptions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def duplicate_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per entity: raw rows, replays, re-sent keys and NULL keys."""
     raw = raw_tables(spark, root)
     parts = [P.duplicate_report(raw.by_name(e.name), e) for e in ENTITIES]
     out = parts[0]
@@ -199,6 +231,7 @@ def duplicate_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def load_status(spark: SparkSession, root: str) -> DataFrame:
+    """Per landed file: lines loaded, replayed rows, last line and load time."""
     raw = raw_tables(spark, root)
     parts = [P.load_status(raw.by_name(e.name), e.name) for e in ENTITIES]
     out = parts[0]
@@ -216,10 +249,12 @@ def batch_audit(spark: SparkSession, root: str) -> DataFrame:
 
 
 def late_arrival_report(spark: SparkSession, root: str) -> DataFrame:
+    """Late-arriving rentals per load batch."""
     return P.late_arrival_report(raw_tables(spark, root).rentals)
 
 
 def rental_corrections(spark: SparkSession, root: str) -> DataFrame:
+    """Rentals re-sent with a different price or duration, first and latest values."""
     return P.rental_corrections(raw_tables(spark, root).rentals)
 
 
@@ -234,18 +269,21 @@ def mask_rentals(spark: SparkSession, root: str, role: str = "ANALYST") -> DataF
 
 
 def stream_dq_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Unusable rental lines routed to a quarantine table as they stream in."""
     from spokes.streaming import rentals as SR
 
     return SR.stream_dq_quarantine(spark, root, Warehouse.fresh(spark, "stream_dq_quarantine"))
 
 
 def stream_anomaly_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """One alert per incoming rental line and trip rule it breaks."""
     from spokes.streaming import rentals as SR
 
     return SR.stream_anomaly_alerts(spark, root, Warehouse.fresh(spark, "stream_anomaly_alerts"))
 
 
 def stream_windowed_demand(spark: SparkSession, root: str) -> DataFrame:
+    """Departures per start station in 15-minute windows, from the rental stream."""
     from spokes.streaming import rentals as SR
 
     return SR.stream_windowed_demand(spark, root, Warehouse.fresh(spark, "stream_windowed_demand"))
