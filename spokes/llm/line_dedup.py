@@ -1,124 +1,108 @@
 """Removes lines that repeat an earlier line of the corpus, exactly or nearly: an exact set-similarity join.
 
 A line's tokens are its runs of five words. They are ordered by rarity and only a prefix is
-indexed, since two lines that match must share a token there. Under one token the earliest
-line is compared with all others. The triangle inequality of Jaccard distance and the lengths
-rule out nearly all remaining pairs; the rest are verified too. All steps are built-in functions.
+indexed, since two lines that match must share a token there. Lines that meet are verified,
+with sizes ruling pairs out first, and of every group of matching lines the earliest stays.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokes.llm.shared import ascii_lower, membership, written
+from spokes.llm import arrow_text as at
+from spokes.llm.ngram_join import as_lists, linked_sets, ngram_sets, set_id, word_rarity
+from spokes.llm.shared import may_contain, membership_bits, written
 
 WORDS = 5
 SIMILARITY_PCT = 75
 MIN_WORDS = 3
-RARITY_CELLS = 1 << 15
-HOT_LINES = 1000  # so many of the most repeated lines are indexed at their first place only
-LAST = (1 << 63) - 1
-
-
-def lines_of(documents: DataFrame, min_words: int) -> DataFrame:
-    """(doc_id, copy, place, line, id, born) of each line with ``min_words`` words or more.
-
-    ``id`` is equal for equal lines, ``born`` orders places by doc_id, then by line.
-    """
-    most = documents.select(F.max(F.length("text") - F.length(F.replace("text", F.lit("\n"))) + 1)).first()[0] or 1
-    born = F.expr(f"try_add(try_multiply(cast(doc_id AS long), {most}L), cast(place AS long))")
-    return (
-        documents.select("doc_id", F.xxhash64("text").alias("copy"), F.posexplode(F.split("text", "\n")).alias("place", "line"))
-        .where(F.length("line") - F.length(F.replace("line", F.lit(" "))) >= min_words - 1)
-        .select("doc_id", "copy", "place", "line", F.xxhash64("line").alias("id"), F.coalesce(born, F.lit(LAST)).alias("born"))
-    )
-
 
-def _words(line: Column) -> Column:
-    return F.split(F.trim(ascii_lower(line)), " +")
 
+def line_sets(column: pa.Array, rarity: np.ndarray, min_words: int) -> Iterator[tuple[int, int, np.ndarray]]:
+    """(row, place, tokens) of every line with ``min_words`` words or more."""
+    lines = pc.split_pattern(column.fill_null(""), "\n")
+    rows, flat = pc.list_parent_indices(lines).to_numpy(), lines.flatten()
+    enough = pc.greater_equal(pc.count_substring_regex(flat, r"[^ \t\n\v\f\r]+"), min_words).to_numpy(zero_copy_only=False)
+    places = np.arange(len(rows)) - np.searchsorted(rows, rows)
+    yield from zip(rows[enough].tolist(), places[enough].tolist(), ngram_sets(flat.filter(pa.array(enough)), rarity, WORDS))
 
-def word_levels(lines: DataFrame) -> Column:
-    """An array of frequency classes (0 rare) by word hash; its size is fixed, whatever the vocabulary."""
-    cell = F.xxhash64("word").bitwiseAND(RARITY_CELLS - 1)
-    counted = lines.select(F.explode(_words(F.col("line"))).alias("word")).groupBy(cell.alias("cell")).count().toArrow()
-    levels = [0] * RARITY_CELLS
-    for c, n in zip(counted["cell"].to_pylist(), counted["count"].to_pylist()):
-        levels[c] = 2 * n.bit_length()
-    return F.split(F.lit(",".join(map(str, levels))), ",").cast("array<long>")
 
+def line_places(documents: DataFrame, rarity: np.ndarray, similarity_pct: int, min_words: int) -> DataFrame:
+    """(doc_id, copy, place, set_id, leading): every line's place, its set of tokens, and the tokens to index.
 
-def tokens(line: Column, levels: Column) -> Column:
-    """The line's distinct tokens, the rarest first: the class of the rarest word in the top byte, then a hash."""
-
-    def code(word: Column) -> Column:
-        return F.shiftleft(F.get(levels, F.xxhash64(word).bitwiseAND(RARITY_CELLS - 1).cast("int")), 56).bitwiseOR(F.shiftrightunsigned(F.xxhash64(word), 8))
-
-    def runs(codes: Column) -> Column:
-        return F.transform(F.sequence(F.lit(1), F.greatest(F.size(codes) - (WORDS - 1), F.lit(1))), lambda i: F.slice(codes, i, WORDS))
-
-    def token(run: Column) -> Column:
-        return F.shiftleft(F.shiftright(F.array_min(run), 56), 56).bitwiseOR(F.shiftrightunsigned(F.xxhash64(run), 8))
+    ``copy`` tells rows of one doc_id apart by their text. Lines that the same task has met before leave ``leading`` empty.
+    """
+    table = documents.sparkSession.sparkContext.broadcast(rarity)
 
-    codes = F.array(F.transform(_words(line), code))
-    return F.sort_array(F.array_distinct(F.transform(F.flatten(F.transform(codes, runs)), token)))
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        met: set[int] = set()
+        for batch in batches:
+            found, places, ids, leading = [], [], [], []
+            for row, place, keys in line_sets(batch.column(2), table.value, min_words):
+                own, n = set_id(keys), len(keys)
+                found.append(row)
+                places.append(place)
+                ids.append(own)
+                leading.append(keys[:0] if own in met else keys[: n - (similarity_pct * n + 99) // 100 + 1])
+                met.add(own)
+            whose = pa.array(found, pa.int64())
+            yield pa.record_batch({"doc_id": batch.column(0).take(whose), "copy": batch.column(1).take(whose), "place": pa.array(places, pa.int32()), "set_id": pa.array(ids, pa.int64()), "leading": as_lists(leading)})
 
+    kind = documents.schema["doc_id"].dataType.simpleString()
+    return documents.select("doc_id", F.xxhash64("text").alias("copy"), "text").mapInArrow(rows, f"doc_id {kind}, copy long, place int, set_id long, leading array<long>")
 
-def repeated_lines(lines: DataFrame, firsts: DataFrame, similarity_pct: int) -> DataFrame:
-    """(id) of the lines that nearly match an earlier, different line."""
-    levels = word_levels(lines)
-    hot = firsts.where("places > 1").orderBy(F.desc("places"), "id").limit(HOT_LINES).select("id", "born").toArrow()
-    once = ~F.col("id").isin(hot["id"].to_pylist()) | F.col("born").isin(hot["born"].to_pylist())
-    prefix = F.slice("keys", 1, F.size("keys") - F.ceil(F.size("keys") * similarity_pct / 100).cast("int") + 1)
-    keyed = lines.where(once).select("id", "born", tokens(F.col("line"), levels).alias("keys")).where(F.size("keys") > 1)
-    index = keyed.select("id", "born", F.explode(prefix).alias("token"))
 
-    under = Window.partitionBy("token").orderBy("born", "id")
-    hubs = index.select("id", F.first("id").over(under).alias("hub")).where("id <> hub").distinct()
-    pairs = written(hubs, "pairs")
+def chosen_lines(documents: DataFrame, rarity: np.ndarray, min_words: int, wanted: DataFrame) -> DataFrame:
+    """(set_id, keys) of the lines in ``wanted`` (copy, set_id) and of a few others."""
+    table = documents.sparkSession.sparkContext.broadcast((rarity, membership_bits(wanted, "copy"), membership_bits(wanted, "set_id")))
 
-    def compare(pairs: DataFrame) -> DataFrame:
-        members = pairs.select(F.explode(F.array("id", "hub")).alias("id")).distinct()
-        chosen = lines.where(membership(members, "id", F.col("id"))).select("id", "line").dropDuplicates(["id"])
-        sets = written(chosen.select("id", tokens(F.col("line"), levels).alias("keys")), "sets")
-        both = pairs.join(sets, "id").join(sets.select(F.col("id").alias("hub"), F.col("keys").alias("hub_keys")), "hub")
-        shared = F.size(F.array_intersect("keys", "hub_keys"))
-        return both.select("id", F.size("keys").alias("size"), "hub", (shared / (F.size("keys") + F.size("hub_keys") - shared)).alias("similarity"))
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        levels, copies, sets = table.value
+        for batch in batches:
+            texts = batch.column(1).filter(pa.array(may_contain(copies, batch.column(0).to_numpy())))
+            found = {set_id(keys): keys for _, _, keys in line_sets(texts, levels, min_words)}
+            chosen = [i for i, hit in zip(found, may_contain(sets, np.array(list(found), np.int64))) if hit]
+            yield pa.record_batch({"set_id": pa.array(chosen, pa.int64()), "keys": as_lists([found[i] for i in chosen])})
 
-    similar = F.col("similarity") >= similarity_pct / 100
-    compared = written(compare(pairs).join(firsts.select("id", "born"), "id"), "compared")
-    late = compared.where(similar).select("id").distinct()
-    open_ = compared.join(late, "id", "left_anti").select("hub", F.struct("id", "born", "size", "similarity").alias("a"))
-    earlier = open_.join(compared.select("hub", F.struct("id", "born", "size", "similarity").alias("b")), "hub").where(
-        (F.col("b.born") < F.col("a.born"))
-        & (F.abs(F.col("a.similarity") - F.col("b.similarity")) <= 1 - similarity_pct / 100 + 1e-9)
-        & (100 * F.least("a.size", "b.size") >= similarity_pct * F.greatest("a.size", "b.size"))
-    )
-    rest = written(earlier.select(F.col("a.id").alias("id"), F.col("b.id").alias("hub")).distinct(), "pairs")
-    return late if rest.isEmpty() else late.union(compare(rest).where(similar).select("id")).distinct()
+    return documents.select(F.xxhash64("text").alias("copy"), "text").mapInArrow(rows, "set_id long, keys array<long>").dropDuplicates(["set_id"])
 
 
 def without_repeated_lines(documents: DataFrame, similarity_pct: int = SIMILARITY_PCT, min_words: int = MIN_WORDS) -> DataFrame:
     """``documents`` with every line gone that repeats an earlier one, and how many went as ``lines_removed``.
 
-    Lines are ordered by doc_id, then by place. A line goes when an earlier one is equal, or
-    when their sets of five-word runs have a Jaccard similarity of ``similarity_pct`` percent
-    or more. Lines of fewer than ``min_words`` words stay. Rows that repeat a document's id and
-    text lose the same lines; rows without doc_id come last; a NULL text stays NULL.
+    Lines match when their sets of five-word runs (a shorter line is one run) have a Jaccard
+    similarity of ``similarity_pct`` percent or more, A-Z lower-cased. Of lines that match,
+    directly or through others, the first by doc_id and place stays. Lines of fewer than
+    ``min_words`` words stay. Rows that repeat a document's id and text lose the same lines;
+    rows without doc_id come last; a NULL text stays NULL.
     """
-    lines = lines_of(documents.select("doc_id", "text"), min_words)
-    firsts = written(lines.groupBy("id").agg(F.count("*").alias("places"), F.min("born").alias("born")), "lines")
-    late = repeated_lines(lines, firsts, similarity_pct).withColumn("late", F.lit(True))
-    decided = firsts.join(late, "id", "left").where("places > 1 OR late").select("id", F.when(F.col("late"), None).otherwise(F.col("born")).alias("kept"))
-    gone = (
-        lines.select("doc_id", "copy", "place", "id", "born").join(decided, "id").where("NOT born <=> kept")
-        .groupBy("doc_id", "copy").agg(F.collect_set("place").alias("gone_lines"))
-    )
-    gone = gone.select(F.col("doc_id").alias("gone_doc_id"), F.col("copy").alias("gone_copy"), "gone_lines")
-    held = documents.join(gone, documents["doc_id"].eqNullSafe(gone["gone_doc_id"]) & (F.xxhash64(documents["text"]) == gone["gone_copy"]), "left")
-    kept = F.array_join(F.filter(F.split(documents["text"], "\n"), lambda _, i: ~F.array_contains("gone_lines", i)), "\n")
+    rarity = word_rarity(documents)
+    lines = written(line_places(documents, rarity, similarity_pct, min_words), "lines")
+    order = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "copy", "place")
+    classes = written(lines.groupBy("set_id").agg(F.count("*").alias("places"), F.min(order).alias("first")), "classes")
+
+    def keys_of(members: DataFrame) -> DataFrame:
+        return chosen_lines(documents, rarity, min_words, classes.join(members, "set_id").select("set_id", "first.copy"))
+
+    index = lines.select(F.explode("leading").alias("token"), F.col("set_id").alias("id"))
+    labels = linked_sets(index, keys_of, similarity_pct).withColumnRenamed("id", "set_id")
+    repeated = classes.join(labels, "set_id", "left").where("places > 1 OR component IS NOT NULL").withColumn("component", F.coalesce("component", "set_id"))
+    kept = repeated.groupBy("component").agg(F.min("first").alias("kept"))
+    decided = written(repeated.join(kept, "component").select("set_id", "kept"), "repeated")
+    gone = lines.join(decided, "set_id").where(order != F.col("kept")).groupBy("doc_id", "copy").agg(F.collect_set("place").alias("gone_lines"))
+    gone = written(gone.select(F.col("doc_id").alias("gone_doc_id"), F.col("copy").alias("gone_copy"), "gone_lines"), "gone")
+
+    text = documents["text"]
+    held = documents.join(gone, documents["doc_id"].eqNullSafe(gone["gone_doc_id"]) & (F.xxhash64(text) == gone["gone_copy"]), "left")
+    left = F.array_join(F.filter(F.split(text, "\n"), lambda _, i: ~F.array_contains("gone_lines", i)), "\n")
+    changed = F.when(F.col("gone_lines").isNull(), text).otherwise(left).alias("text")
     return held.select(
-        *[F.when(F.col("gone_lines").isNull(), documents["text"]).otherwise(kept).alias("text") if c == "text" else documents[c] for c in documents.columns if c != "lines_removed"],
-        F.coalesce(F.size("gone_lines"), F.lit(0)).cast("long").alias("lines_removed"),
+        *[changed if c == "text" else documents[c] for c in documents.columns if c != "lines_removed"],
+        F.when(F.col("gone_lines").isNull(), 0).otherwise(F.size("gone_lines")).cast("long").alias("lines_removed"),
     )

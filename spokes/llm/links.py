@@ -1,21 +1,21 @@
-"""Groups of similar items without all pairs: each item is compared with a few hubs, not with every neighbour.
+"""Groups of similar sets without all pairs: each set is compared with a few hubs, not with every neighbour.
 
-Items that share an indexed token form a group; its smallest id is the hub. Every member is
-compared with the hub. Two members of one group that both match the hub already belong
-together, and Jaccard distance obeys the triangle inequality, so a pair whose similarities
-to the hub lie further apart than the allowed distance cannot match. Only the few pairs left
-over are compared directly, so no match is lost.
+Sets that share an indexed token form a group; its smallest id is the hub. Every member is
+compared with the hub, and one that doesn't match it with the group's centres, the members
+most like the hub: copies of one original are closest to the original. The pairs still open
+are bounded before they are compared: by the triangle inequality of Jaccard distance, and by
+how many tokens of a set occur in its group at all. No match is lost.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokes.llm.shared import written
 
+CENTRES = 4
+
 
 def hub_pairs(index: DataFrame) -> DataFrame:
     """Distinct (id, hub) from ``index`` (token, id): the hub is the smallest id with the same token."""
@@ -23,21 +23,42 @@ def hub_pairs(index: DataFrame) -> DataFrame:
     return index.withColumn("hub", F.first("id").over(members)).where("id > hub").select("id", "hub").distinct()
 
 
-def open_pairs(compared: DataFrame, labels: DataFrame, distance: float) -> DataFrame:
-    """(id, hub) pairs that comparing with hubs leaves open: members of one hub, in different components so far.
+def centre_pairs(compared: DataFrame) -> DataFrame:
+    """(id, hub) pairs of each member that doesn't match its hub with the centres of the hub's group."""
+    nearest = Window.partitionBy("hub").orderBy(F.desc("similarity"), "id")
+    centres = compared.where("linked").withColumn("place", F.row_number().over(nearest)).where(F.col("place") <= CENTRES)
+    loose = compared.where("NOT linked").select("hub", F.col("id").alias("other"))
+    return loose.join(centres, "hub").select(F.greatest("id", "other").alias("id"), F.least("id", "other").alias("hub")).distinct()
+
+
+def tokens_alone(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """(hub, id, alone): how many tokens of each set in ``members`` (hub, id) no other set of the group has."""
+    everyone = members.union(members.select("hub", F.col("hub").alias("id")).distinct())
+    tokens = everyone.join(sets.withColumnRenamed("set_id", "id"), "id").select("hub", "id", F.explode("keys").alias("token"))
+    once = tokens.groupBy("hub", "token").agg(F.count("*").alias("n"), F.min("id").alias("id")).where("n = 1")
+    return once.groupBy("hub", "id").agg(F.count("*").alias("alone"))
+
 
-    ``compared`` has id, size, hub, similarity and linked; ``labels`` has id and component.
-    Pairs whose sizes differ too much to match are discarded.
+def open_pairs(compared: DataFrame, labels: DataFrame, sets: DataFrame, similarity_pct: int) -> DataFrame:
+    """(id, hub) pairs still open: members of one hub's group that are in different components so far.
+
+    ``compared`` has id, size, hub, similarity and linked; ``labels`` has id and component;
+    ``sets`` has set_id and keys. Pairs that can't match by the bounds above are left out.
     """
-    label = F.coalesce("component", "id").alias("label")
-    members = compared.join(labels, "id", "left").select("hub", "id", "size", "similarity", "linked", label)
-    loose = members.where("NOT linked").select("hub", F.col("id").alias("other"), F.col("size").alias("other_size"), F.col("similarity").alias("reach"), F.col("label").alias("other_label"))
+    of_hub = labels.select(F.col("id").alias("hub"), F.col("component").alias("hub_label"))
+    members = compared.join(labels, "id", "left").join(of_hub, "hub", "left").withColumn("label", F.coalesce("component", "id")).withColumn("loose", ~F.col("label").eqNullSafe(F.col("hub_label")))
+    groups = members.groupBy("hub").agg(F.count("*").alias("n"), F.max("loose").alias("open")).where("n > 1 AND open").select("hub")
+    members = written(members.join(groups, "hub").select("hub", "id", "size", "similarity", "label", "loose"), "members")
+    alone = tokens_alone(members.select("hub", "id"), sets)
+    members = members.join(alone, ["hub", "id"], "left").withColumn("common", F.col("size") - F.coalesce("alone", F.lit(0)))
+    members = written(members.where(100 * F.col("common") >= similarity_pct * F.col("size")), "members")
+    a, b = F.struct("id", "size", "similarity", "label", "common").alias("a"), F.struct("id", "size", "similarity", "label", "common").alias("b")
+    overlap = similarity_pct / (100 + similarity_pct) * (F.col("a.size") + F.col("b.size"))
     return (
-        members.join(loose, "hub")
-        .where((F.col("label") != F.col("other_label")) & (F.abs(F.col("similarity") - F.col("reach")) <= distance + 1e-9))
-        .where(F.least("size", "other_size") >= (1 - distance - 1e-9) * F.greatest("size", "other_size"))
-        .select(F.greatest("id", "other").alias("id"), F.least("id", "other").alias("hub"))
-        .distinct()
+        members.where("loose").select("hub", a).join(members.select("hub", b), "hub")
+        .where((F.col("a.label") != F.col("b.label")) & (F.abs(F.col("a.similarity") - F.col("b.similarity")) <= 1 - similarity_pct / 100 + 1e-9))
+        .where(F.least("a.common", "b.common") >= overlap - 1e-6)
+        .select(F.greatest("a.id", "b.id").alias("id"), F.least("a.id", "b.id").alias("hub")).distinct()
     )
 
 
@@ -61,16 +82,3 @@ def components(links: DataFrame) -> DataFrame:
         if now == state:
             return edges.select("id", F.col("hub").alias("component")).union(edges.select("hub", "hub").distinct())
         state = now
-
-
-def linked_components(index: DataFrame, compare: Callable[[DataFrame], DataFrame], distance: float) -> DataFrame:
-    """(id, component) of all items of ``index`` (token, id) that have a link.
-
-    ``compare`` takes (id, hub) pairs and returns them as (id, size, hub, similarity, linked).
-    """
-    first = written(compare(written(hub_pairs(index), "pairs")), "compared")
-    labels = components(first.where("linked"))
-    rest = written(open_pairs(first, labels, distance), "pairs")
-    if rest.isEmpty():
-        return labels
-    return components(first.union(compare(rest)).where("linked"))

@@ -9,7 +9,7 @@ accumulates their overlap counts, and a pair whose sizes rule a match out is dro
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokes.llm import arrow_text as at
-from spokes.llm.links import linked_components
+from spokes.llm import links
 from spokes.llm.shared import may_contain, membership_bits, written
 
 WORDS = 5
@@ -79,7 +79,8 @@ def key_of_document() -> Column:
     return F.coalesce(F.col("doc_id").cast("long"), F.lit(-1).cast("long")).alias("doc_id")
 
 
-def _lists(arrays: list[np.ndarray]) -> pa.Array:
+def as_lists(arrays: list[np.ndarray]) -> pa.Array:
+    """An Arrow list column of 64-bit keys."""
     ends = np.cumsum([0] + [len(a) for a in arrays]).astype(np.int32)
     return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(arrays).view(np.int64) if arrays else np.zeros(0, np.int64)))
 
@@ -102,7 +103,7 @@ def incidence(documents: DataFrame, rarity: np.ndarray, words: int, similarity_p
                 ids.append(own)
                 leading.append(keys[:0] if not n or own in met else keys[: n - (similarity_pct * n + 99) // 100 + 1])
                 met.add(own)
-            yield pa.record_batch({"doc_id": batch.column(0), "n_shingles": pa.array(sizes, pa.int64()), "set_id": pa.array(ids, pa.int64()), "leading": _lists(leading)})
+            yield pa.record_batch({"doc_id": batch.column(0), "n_shingles": pa.array(sizes, pa.int64()), "set_id": pa.array(ids, pa.int64()), "leading": as_lists(leading)})
 
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(rows, "doc_id long, n_shingles long, set_id long, leading array<long>")
 
@@ -116,7 +117,7 @@ def chosen_sets(documents: DataFrame, rarity: np.ndarray, words: int, doc_ids: D
         for batch in batches:
             batch = batch.filter(pa.array(may_contain(bits, batch.column(0).to_numpy())))
             sets = [keys for keys in ngram_sets(batch.column(1), levels, words) if len(keys)]
-            yield pa.record_batch({"set_id": pa.array(map(set_id, sets), pa.int64()), "keys": _lists(sets)})
+            yield pa.record_batch({"set_id": pa.array(map(set_id, sets), pa.int64()), "keys": as_lists(sets)})
 
     return documents.select(key_of_document(), "text").mapInArrow(rows, "set_id long, keys array<long>").dropDuplicates(["set_id"])
 
@@ -159,6 +160,30 @@ def overlap_counts(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     )
 
 
+def linked_sets(index: DataFrame, keys_of: Callable[[DataFrame], DataFrame], similarity_pct: int) -> DataFrame:
+    """(id, component) of the sets in ``index`` (token, id) that match another one, directly or through others.
+
+    ``keys_of`` gets the sets (set_id, keys) for a column of ids; only sets that meet another are asked for.
+    """
+    pairs = written(links.hub_pairs(index), "pairs")
+    sets = written(keys_of(pairs.select(F.explode(F.array("id", "hub")).alias("set_id")).distinct()), "sets")
+
+    def compare(pairs: DataFrame) -> DataFrame:
+        union = F.col("n_id") + F.col("n_hub") - F.col("shared")
+        return overlap_counts(pairs, sets).select(
+            "id", F.col("n_id").alias("size"), "hub", (F.col("shared") / union).alias("similarity"), (100 * F.col("shared") >= similarity_pct * union).alias("linked")
+        )
+
+    first = written(compare(pairs), "compared")
+    more = compare(links.centre_pairs(first))
+    found = written(first.union(more).where("linked").select("id", "hub"), "links")
+    labels = links.components(found)
+    rest = written(links.open_pairs(first, labels, sets, similarity_pct), "pairs")
+    if rest.isEmpty():
+        return labels
+    return links.components(found.union(compare(rest).where("linked").select("id", "hub")))
+
+
 def ngram_components(documents: DataFrame, words: int = WORDS, similarity_pct: int = SIMILARITY_PCT) -> DataFrame:
     """(doc_id, n_shingles, component_id): one row per document with the smallest doc_id that links lead to.
 
@@ -173,15 +198,10 @@ def ngram_components(documents: DataFrame, words: int = WORDS, similarity_pct: i
     classes = docs.where("set_id IS NOT NULL").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
     index = docs.select(F.explode("leading").alias("token"), F.col("set_id").alias("id"))
 
-    def compare(pairs: DataFrame) -> DataFrame:
-        members = pairs.select(F.explode(F.array("id", "hub")).alias("set_id")).distinct()
-        sets = written(chosen_sets(documents, rarity, words, classes.join(members, "set_id").select(key_of_document())), "sets")
-        union = F.col("n_id") + F.col("n_hub") - F.col("shared")
-        return overlap_counts(pairs, sets).select(
-            "id", F.col("n_id").alias("size"), "hub", (F.col("shared") / union).alias("similarity"), (100 * F.col("shared") >= similarity_pct * union).alias("linked")
-        )
+    def keys_of(members: DataFrame) -> DataFrame:
+        return chosen_sets(documents, rarity, words, classes.join(members, "set_id").select(key_of_document()))
 
-    labels = linked_components(index, compare, 1 - similarity_pct / 100)
+    labels = linked_sets(index, keys_of, similarity_pct)
     grouped = classes.join(labels.withColumnRenamed("id", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     least = grouped.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     named = grouped.join(least, "component").select("set_id", "component_id")

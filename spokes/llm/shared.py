@@ -45,12 +45,3 @@ def may_contain(bits: np.ndarray, values: np.ndarray) -> np.ndarray:
     return (bits[bit >> 5] >> (bit & 31).astype(np.uint32)) & 1 == 1
 
 
-def membership(ids: DataFrame, column: str, value: Column, log2_bits: int = 22) -> Column:
-    """Whether ``value`` may be among ``ids``, as a built-in expression over a bitmap of fixed size."""
-    bit = F.col(column).bitwiseAND((1 << log2_bits) - 1)
-    size = 1 << (log2_bits - 5)
-    words = ids.select(F.shiftright(bit, 5).alias("word"), F.call_function("shiftleft", F.lit(1).cast("long"), bit.bitwiseAND(31).cast("int")).alias("bits"))
-    every = words.union(ids.sparkSession.range(size).select("id", F.lit(0).cast("long")))
-    bits = every.groupBy("word").agg(F.bit_or("bits").alias("bits")).agg(F.transform(F.sort_array(F.collect_list(F.struct("word", "bits"))), lambda x: x["bits"])).scalar()
-    own = value.bitwiseAND((1 << log2_bits) - 1)
-    return F.call_function("shiftright", F.get(bits, F.shiftright(own, 5).cast("int")), own.bitwiseAND(31).cast("int")).bitwiseAND(1) == 1
