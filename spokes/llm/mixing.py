@@ -55,7 +55,7 @@ def source_rates(documents: DataFrame, weights: dict[str, float] | None = None,
     if weights is None:
         weighed = counts.withColumn("weight", F.lit(1.0))
     else:
-        table = counts.sparkSession.createDataFrame(list(weights.items()), "source string, weight double") if weights else None
+        table = counts.sparkSession.createDataFrame([(s, float(w)) for s, w in weights.items()], "source string, weight double") if weights else None
         weighed = counts.join(table, "source", "left").fillna(0.0, ["weight"]) if table else counts.withColumn("weight", F.lit(0.0))
     weighed = written(weighed, "rates")
     total = weighed.agg(F.sum("weight").alias("weight"), F.sum("documents").alias("documents")).first()

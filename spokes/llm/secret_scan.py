@@ -18,6 +18,7 @@ ACCESS = r"AKIA[A-Z0-9]{16,}"
 HEX = r"[0-9a-f]{24,}"
 # A candidate has a letter and stands alone: no letter, digit or key character on either side.
 CANDIDATE = r"(?<![\w+/=.-])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{16,}(?![\w+/=-])"
+PRIOR = 5.0  # observations that a character's overall share counts for
 MARGIN = 0.5  # natural log units per character
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 KINDS = ("assign", "access", "hex", "random")
@@ -58,18 +59,21 @@ def labelled_samples(documents: DataFrame) -> DataFrame:
 def train(samples: DataFrame) -> Column:
     """The log-likelihood ratio of every pair of characters, as one array; its size is the alphabet's square.
 
-    ``samples`` has value and random. Counts are smoothed with one per pair. Random strings of
-    one alphabet, such as hexadecimal digits, also stand for random text over all characters:
+    ``samples`` has value and random. Random strings of one alphabet, such as hexadecimal digits, also stand for random text over all characters:
     the random model is mixed half and half with an even distribution.
     """
     n = len(ALPHABET)
     pairs = samples.select("random", F.explode(F.transform(F.sequence(F.lit(1), F.length("value") - 1), lambda i: F.substring("value", i, F.lit(2)))).alias("pair"))
     counts = {(r["random"], r["pair"]): r["count"] for r in pairs.groupBy("random", "pair").count().collect()}
-    ratios = []
-    for a in ALPHABET:
-        row = {r: [counts.get((r, a + b), 0) + 1 for b in ALPHABET] for r in (True, False)}
-        totals = {r: sum(row[r]) for r in row}
-        ratios += [math.log((0.5 * row[True][i] / totals[True] + 0.5 / n) / (row[False][i] / totals[False])) for i in range(n)]
+
+    def model(random: bool) -> list[float]:
+        """Probabilities of the next character; one rarely seen before falls back on its overall share."""
+        table = [[counts.get((random, a + b), 0) for b in ALPHABET] for a in ALPHABET]
+        seen = sum(map(sum, table))
+        share = [(sum(row[i] for row in table) + 1) / (seen + n) for i in range(n)]
+        return [(row[i] + PRIOR * share[i]) / (sum(row) + PRIOR) for row in table for i in range(n)]
+
+    ratios = [math.log((0.5 * r + 0.5 / n) / o) for r, o in zip(model(True), model(False))]
     return F.split(F.lit(",".join(f"{x:.3f}" for x in ratios)), ",").cast("array<double>")
 
 
