@@ -16,12 +16,15 @@ from pyspark.sql import functions as F
 # Strict calendar date: four-digit year, two-digit month and day, nothing else.
 _DATE_RE = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})\z"
 
+# A decimal number, with an exponent if any; words such as NaN and type suffixes are not numbers.
+_NUMBER_RE = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*\z"
+
 # Trip times: plain 'yyyy-MM-dd HH:mm:ss' (UTC wall clock) or ISO 'yyyy-MM-ddTHH:mm:ss'
 # followed by Z or a +HH:MM / -HH:MM offset.
-_PLAIN_TS_RE = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})\z"
+_PLAIN_TS_RE = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-5][0-9])\z"
 _ISO_TS_RE = (
-    r"^([0-9]{4})-([0-9]{2})-([0-9]{2})T([0-9]{2}):([0-9]{2}):([0-9]{2})"
-    r"(Z|([+-])([0-9]{2}):([0-9]{2}))\z"
+    r"^([0-9]{4})-([0-9]{2})-([0-9]{2})T([0-9]{2}):([0-9]{2}):([0-5][0-9])"
+    r"(Z|([+-])(0[0-9]|1[0-4]):([0-5][0-9]))\z"
 )
 
 _EPOCH_NTZ = "1970-01-01 00:00:00"
@@ -32,8 +35,9 @@ def _c(col: Column | str) -> Column:
 
 
 def to_double(col: Column | str) -> Column:
-    """Text as a double; non-numbers are NULL."""
-    return _c(col).try_cast("double")
+    """Text as a finite double; anything else is NULL."""
+    value = _c(col).try_cast("double")
+    return F.when(_c(col).cast("string").rlike(_NUMBER_RE) & (F.abs(value) < float("inf")), value)
 
 
 def to_rounded_long(col: Column | str) -> Column:

@@ -317,10 +317,14 @@ def check_references(
 def kept_by_references(
     rentals: DataFrame, users: DataFrame, bikes: DataFrame, stations: DataFrame, check_end_station: bool = False
 ) -> DataFrame:
-    """Rentals whose user, bike and start station (and end station, if asked) are VALID ids, as semi-joins."""
+    """Rentals whose user, bike and start station (and end station, if asked) are VALID ids, as semi-joins.
+
+    Stations are checked first and riders last: the rows then lie spread by rider, so that an
+    aggregation by a busy station starts with partial results on every task.
+    """
     out = rentals
     dims = {"user": (users, "user_id"), "bike": (bikes, "bike_id"), "start_station": (stations, "station_id")}
-    checks = list(REFERENCE_ORDER) + ([("end_station", "end_station_id")] if check_end_station else [])
+    checks = ([("end_station", "end_station_id")] if check_end_station else []) + list(reversed(REFERENCE_ORDER))
     dims["end_station"] = (stations, "station_id")
     for name, col in checks:
         dim, key = dims[name]

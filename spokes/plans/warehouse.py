@@ -46,6 +46,10 @@ class Warehouse:
         fs, p = self._hadoop_fs(path)
         return fs.exists(p)
 
+    def is_folder(self, path: str) -> bool:
+        fs, p = self._hadoop_fs(path)
+        return fs.exists(p) and fs.getFileStatus(p).isDirectory()
+
     def _snapshots(self, layer: str, table: str) -> list[str]:
         base = self.path(layer, table)
         fs, p = self._hadoop_fs(base)

@@ -1,14 +1,14 @@
 """Streaming jobs over the raw rentals table as it grows: quarantine, trip alerts and windowed demand.
 
-Replays of a landed line repeat its file, line number and load time exactly. Lines are
-deduplicated on (file, line) with a watermark on the load time: a replay within the
-delay is caught by the deduplication state, and a replay arriving later carries an old
-load time and falls behind the watermark, so state stays bounded while fresh lines,
-however old their trip times, are never dropped.
+Loads may arrive in any order and any time later, so nothing is dropped for its age. Replays
+of a landed line repeat its file, line number and load time exactly: a batch is compared with
+earlier output of the same load dates only, which is a pruned read of a partitioned table.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,25 +17,18 @@ from spokes.operators.quality import first_failure
 from spokes.plans.warehouse import Warehouse
 from spokes.tables import FILE_COL, LOADED_COL, ROW_COL
 
-REPLAY_DELAY = "7 days"
-
 
 def raw_rental_stream(spark: SparkSession, root: str, table: str = "raw_rentals") -> DataFrame:
-    """The raw rentals table under ``root`` read as a stream: every file named like the table, recursively."""
-    schema = (
-        spark.read.option("pathGlobFilter", f"{table}.parquet").option("recursiveFileLookup", "true").parquet(root).schema
-    )
-    return (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", f"{table}.parquet")
-        .option("recursiveFileLookup", "true")
-        .parquet(root)
-    )
-
+    """The raw rentals table under ``root`` as a stream.
 
-def distinct_line_stream(stream: DataFrame, delay: str = REPLAY_DELAY) -> DataFrame:
-    """Each landed (file, line) once; replays add nothing."""
-    return stream.withWatermark(LOADED_COL, delay).dropDuplicatesWithinWatermark([FILE_COL, ROW_COL])
+    A table stored as a folder of part files is streamed from that folder; otherwise every
+    file named like the table is read, in subfolders too.
+    """
+    folder = f"{root.rstrip('/')}/{table}.parquet"
+    if Warehouse(spark, root).is_folder(folder):
+        return spark.readStream.schema(spark.read.parquet(folder).schema).parquet(folder)
+    named = {"pathGlobFilter": f"{table}.parquet", "recursiveFileLookup": "true"}
+    return spark.readStream.schema(spark.read.options(**named).parquet(root).schema).options(**named).parquet(root)
 
 
 def quarantine_reason() -> Column:
@@ -51,14 +44,17 @@ def quarantine_reason() -> Column:
     )
 
 
-def quarantine_lines(lines: DataFrame) -> DataFrame:
+def quarantine_lines(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Unusable lines with the reason, and the columns in ``keep``."""
     return lines.withColumn("reason", quarantine_reason()).filter(F.col("reason").isNotNull()).select(
-        FILE_COL, ROW_COL, "rental_id", "reason"
+        FILE_COL, ROW_COL, "rental_id", "reason", *keep
     )
 
 
-def trip_alerts(lines: DataFrame, min_duration: int = 60, max_speed_kmh: float = 80, stationary_after: int = 300) -> DataFrame:
-    """One row per line and trip rule it breaks; NULL tests do not fire."""
+def trip_alerts(
+    lines: DataFrame, keep: tuple[str, ...] = (), min_duration: int = 60, max_speed_kmh: float = 80, stationary_after: int = 300
+) -> DataFrame:
+    """One row per line and trip rule it breaks, with the columns in ``keep``; NULL tests do not fire."""
     dur = to_rounded_long("duration_sec")
     dist = to_double("distance_km")
     rules = F.array(
@@ -67,108 +63,87 @@ def trip_alerts(lines: DataFrame, min_duration: int = 60, max_speed_kmh: float =
         F.when((dist == 0) & (dur > stationary_after), F.lit("STATIONARY")),
     )
     return lines.select(
-        FILE_COL, ROW_COL, "rental_id", F.explode(F.filter(rules, lambda r: r.isNotNull())).alias("rule")
+        FILE_COL, ROW_COL, "rental_id", F.explode(F.filter(rules, lambda r: r.isNotNull())).alias("rule"), *keep
     )
 
 
-def _run_to_table(query_df: DataFrame, wh: Warehouse, name: str) -> DataFrame:
-    path = wh.path("stream", name)
+def _load_date() -> Column:
+    return F.to_date(utc_wall(F.col(LOADED_COL))).alias("load_date")
+
+
+def _drain(stream: DataFrame, wh: Warehouse, name: str, write: Callable[[DataFrame, int], None]) -> None:
+    """Hand all waiting rows to ``write`` in micro-batches; a later run goes on from there."""
     q = (
-        query_df.writeStream.format("parquet")
-        .option("path", path)
-        .option("checkpointLocation", f"{wh.root}/_checkpoints/{name}")
-        .outputMode("append")
-        .trigger(availableNow=True)
-        .start()
+        stream.writeStream.option("checkpointLocation", f"{wh.root}/_checkpoints/{name}")
+        .foreachBatch(write).trigger(availableNow=True).start()
     )
     q.awaitTermination()
     if q.exception():
         raise q.exception()
-    return wh.spark.read.parquet(path)
+
+
+def _emit_once(stream: DataFrame, wh: Warehouse, name: str, rows: Callable[..., DataFrame], schema: str) -> DataFrame:
+    """Append what ``rows`` makes of each landed (file, line), once however often the line arrives.
+
+    Each batch writes a folder of its own, by load date, and leaves out lines that earlier
+    batches wrote for the same dates. A retried batch rewrites its folder.
+    """
+    base = wh.path("stream", name)
+    stored = wh.spark.read.schema(f"{schema}, batch string, load_date date").option("basePath", base)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        part = f"{batch_id:010d}"
+        lines = batch.withColumn("load_date", _load_date()).dropDuplicates([FILE_COL, ROW_COL])
+        if wh.exists(base):
+            dates = [r[0] for r in batch.select(_load_date()).distinct().collect()]
+            earlier = stored.parquet(base).filter(F.col("load_date").isin(dates) & (F.col("batch") != part))
+            lines = lines.join(earlier.select(FILE_COL, ROW_COL).distinct(), [FILE_COL, ROW_COL], "left_anti")
+        found = rows(lines, keep=("load_date",))
+        found.repartition("load_date").write.mode("overwrite").partitionBy("load_date").parquet(f"{base}/batch={part}")
+
+    _drain(stream, wh, name, write)
+    return stored.parquet(base).drop("batch", "load_date")
 
 
 def stream_dq_quarantine(spark: SparkSession, root: str, wh: Warehouse) -> DataFrame:
     """Route unusable rental lines to the quarantine table as they arrive."""
-    lines = distinct_line_stream(raw_rental_stream(spark, root))
-    return _run_to_table(quarantine_lines(lines), wh, "rentals_quarantine")
+    schema = f"{FILE_COL} string, {ROW_COL} long, rental_id string, reason string"
+    return _emit_once(raw_rental_stream(spark, root), wh, "rentals_quarantine", quarantine_lines, schema)
 
 
 def stream_anomaly_alerts(spark: SparkSession, root: str, wh: Warehouse) -> DataFrame:
     """Emit an alert per incoming rental line and trip rule it breaks."""
-    lines = distinct_line_stream(raw_rental_stream(spark, root))
-    return _run_to_table(trip_alerts(lines), wh, "rental_alerts")
-
+    schema = f"{FILE_COL} string, {ROW_COL} long, rental_id string, rule string"
+    return _emit_once(raw_rental_stream(spark, root), wh, "rental_alerts", trip_alerts, schema)
 
-# How far back a batch looks for rentals already counted: longer than any correction or
-# re-send of a rental (up to about two months after its first line).
-RETENTION_DAYS = 90
 
-_STATE = ("state", "first_lines")
+_LINE = ("start_station_id", "start_time", LOADED_COL, FILE_COL, ROW_COL)
 
 
-def _first_lines_batch(batch: DataFrame, batch_id: int, wh: Warehouse, minutes: int, retention_days: int) -> None:
-    """Count each new rental once, at its first-loaded line, with its station and window.
-
-    The batch's first line per rental is anti-joined with the rentals counted in the
-    last ``retention_days`` of loads only (whole load months): the counted table is
-    partitioned by load month, so the read is pruned to a bounded slice of history
-    however long the stream runs.
-    Written per batch id, excluding itself when reading, so a retry is idempotent.
-    """
-    order = F.struct(F.col(LOADED_COL), F.col(FILE_COL), F.col(ROW_COL))
-    first = (
-        batch.filter(F.col("rental_id").isNotNull())
-        .groupBy("rental_id")
-        .agg(F.min_by(F.struct("start_station_id", "start_time", LOADED_COL), order).alias("f"))
-        .select(
-            "rental_id", F.col("f.start_station_id").alias("start_station_id"),
-            to_utc_timestamp("f.start_time").alias("start_ts"),
-            F.trunc(F.to_date(utc_wall(F.col(f"f.{LOADED_COL}"))), "month").alias("load_month"),
-        )
-    )
-    base = wh.path(*_STATE)
-    part = f"{batch_id:010d}"
-    if wh.exists(base):
-        # The batch's oldest load, from one column of its rows, bounds the slice of history to read.
-        oldest = batch.agg(F.min(F.to_date(utc_wall(F.col(LOADED_COL))))).first()[0]
-        if oldest is not None:
-            counted = wh.spark.read.option("basePath", base).parquet(base)
-            since = F.trunc(F.date_sub(F.lit(oldest), retention_days), "month")
-            recent = counted.filter((F.col("load_month") >= since) & (F.col("batch") != F.lit(part))).select("rental_id")
-            first = first.join(recent, "rental_id", "left_anti")
-    span = minutes * 60
-    aligned = F.floor(epoch_seconds("start_ts") / span) * span
-    window_start = F.when(
-        F.col("start_ts").isNotNull(),
-        F.timestamp_add("SECOND", aligned, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")),
-    )
-    out = first.select("rental_id", "start_station_id", window_start.alias("window_start"), "load_month")
-    # One file per load month and batch: the write stays coarse however many days a batch spans.
-    out.repartition("load_month").write.mode("overwrite").partitionBy("load_month").parquet(f"{base}/batch={part}")
+def _first_lines(lines: DataFrame) -> DataFrame:
+    """Each rental's first-loaded line."""
+    first = F.min_by(F.struct(*_LINE), F.struct(LOADED_COL, FILE_COL, ROW_COL)).alias("first")
+    return lines.filter(F.col("rental_id").isNotNull()).groupBy("rental_id").agg(first).select("rental_id", "first.*")
 
 
-def stream_windowed_demand(
-    spark: SparkSession, root: str, wh: Warehouse, minutes: int = 15, retention_days: int = RETENTION_DAYS
-) -> DataFrame:
+def stream_windowed_demand(spark: SparkSession, root: str, wh: Warehouse, minutes: int = 15) -> DataFrame:
     """Departures per start station and aligned window, from each rental's first-loaded line.
 
-    Rentals with no parsable start time are counted as seen but give no departure.
-    Late trips simply add to their window's count; nothing is dropped for age.
+    Every batch stores the first line it has of each rental; the earliest of them counts, so a
+    rental counts once however late it is sent again and in whatever order loads arrive.
+    Rentals with no parsable start time give no departure.
     """
-    q = (
-        raw_rental_stream(spark, root).writeStream
-        .option("checkpointLocation", f"{wh.root}/_checkpoints/first_lines")
-        .foreachBatch(lambda df, bid: _first_lines_batch(df, bid, wh, minutes, retention_days))
-        .trigger(availableNow=True)
-        .start()
+    base = wh.path("stream", "first_lines")
+    _drain(
+        raw_rental_stream(spark, root), wh, "first_lines",
+        lambda batch, batch_id: _first_lines(batch).write.mode("overwrite").parquet(f"{base}/batch={batch_id:010d}"),
     )
-    q.awaitTermination()
-    if q.exception():
-        raise q.exception()
-    base = wh.path(*_STATE)
-    counted = spark.read.option("basePath", base).parquet(base)
+    span = minutes * 60
+    aligned = F.floor(epoch_seconds("start_ts") / span) * span
+    window_start = F.timestamp_add("SECOND", aligned, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
     return (
-        counted.filter(F.col("window_start").isNotNull())
-        .groupBy("start_station_id", "window_start")
+        _first_lines(spark.read.option("basePath", base).parquet(base))
+        .withColumn("start_ts", to_utc_timestamp("start_time")).filter(F.col("start_ts").isNotNull())
+        .groupBy("start_station_id", window_start.alias("window_start"))
         .agg(F.count(F.lit(1)).alias("departures"))
     )

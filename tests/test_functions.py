@@ -1,14 +1,15 @@
 """Column functions on small rows built here, including odd values."""
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
 from spokes.functions.geo import EARTH_RADIUS_KM, haversine, parse_gps
 from spokes.functions.numeric import pct_half_up, sum_money
-from spokes.functions.parse import to_rounded_long, to_strict_date, to_utc_timestamp
+from spokes.functions.parse import to_double, to_rounded_long, to_strict_date, to_utc_timestamp
 from spokes.functions.text import clean_email, clean_phone
+from spokes.operators.kpis import engagement_trend
 
 
 def one_col(spark, values, fn):
@@ -75,3 +76,25 @@ def test_percentages_and_money_round_half_up(spark):
     assert [r[0] for r in df.select(pct_half_up("n", "d")).collect()] == [12.5, 33.33, None, 66.67]
     money = spark.createDataFrame([(1.005,), (2.0,), (None,)], "p double")
     assert money.agg(sum_money("p")).first()[0] == 3.01
+
+
+def test_only_real_numbers(spark):
+    values = ["1e3", " 2.5 ", "-.5", "7.", "NaN", "Infinity", "12d", "1f", "1e999", "0x10", "", "twenty", None]
+    assert one_col(spark, values, to_double) == [1000.0, 2.5, -0.5, 7.0] + [None] * 9
+
+
+def test_only_real_times(spark):
+    values = ["2025-03-01 10:00:60", "2025-03-01T10:00:60Z", "2025-03-01T10:00:00+19:00", "2025-03-01T10:00:00+05:75", "2025-03-01 10:00:59"]
+    assert one_col(spark, values, to_utc_timestamp) == [None] * 4 + [datetime(2025, 3, 1, 10, 0, 59)]
+
+
+@pytest.mark.parametrize("days", [30, 60, 90])
+def test_engagement_counts_riders_in_windows_of_any_length(spark, days):
+    trips = [(f"u{i % 7}", datetime(2025, 1, 3) + timedelta(days=11 * i + i * i % 5)) for i in range(30)]
+    fact = spark.createDataFrame(trips, "user_id string, start_time timestamp_ntz")
+    users = spark.createDataFrame([(f"u{i}", date(2024, 12, 1 + i), "VALID") for i in range(9)], "user_id string, registration_date date, dq_status string")
+    got = {r.report_date: (r.active_riders, r.dormant_riders) for r in engagement_trend(fact, users, date(2025, 2, 1), date(2025, 12, 1), days).collect()}
+    for t in (date(2025, m, 1) for m in range(2, 13)):
+        end = datetime(t.year, t.month, 1)
+        active = {u for u, at in trips if end - timedelta(days=days) <= at < end}
+        assert got[t] == (len(active), 9 - len(active))

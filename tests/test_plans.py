@@ -38,3 +38,16 @@ def test_revenue_scan_reads_only_needed_columns(spark, sf):
     assert rental_scans
     for unused in ("plan_type", "device_info", "start_gps", "is_flagged"):
         assert all(unused not in line for line in rental_scans)
+
+
+@pytest.mark.parametrize("job", [reports.top_routes, reports.hourly_demand, reports.approx_duration_quantiles, reports.station_demand_forecast])
+def test_busy_station_is_spread_before_it_is_aggregated(spark, sf, job):
+    """Without broadcasts, rows joined by station are shuffled again, by rider, before the aggregation."""
+    keep = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = job(spark, sf)._jdf.queryExecution().sparkPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", keep)
+    joins = [line for line in plan.splitlines() if "LeftSemi" in line]
+    assert "user_id" in joins[0] and "start_station_id" in joins[-1]

@@ -1,9 +1,10 @@
-"""Streaming jobs fed in two arrivals on one checkpoint give the same result as one pass over everything."""
+"""Streaming jobs fed in two arrivals, in either order, give the same result as one pass over everything."""
 
 import os
 import tempfile
 
 import duckdb
+import pytest
 
 from spokes.jobs.reference import reference_sql
 from spokes.plans.warehouse import Warehouse
@@ -20,25 +21,39 @@ def _arrive(sf: str, target: str, where: str) -> None:
     duckdb.connect().execute(f"COPY (SELECT * FROM read_parquet('{src}') WHERE {where}) TO '{target}' (FORMAT PARQUET)")
 
 
-def _run_in_two_arrivals(spark, sf, job):
-    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    wh = Warehouse.fresh(spark, "test_stream")
-    _arrive(sf, os.path.join(root, "first", "raw_rentals.parquet"), f"_load_timestamp < TIMESTAMPTZ '{CUT}'")
-    job(spark, root, wh)
-    _arrive(sf, os.path.join(root, "second", "raw_rentals.parquet"), f"_load_timestamp >= TIMESTAMPTZ '{CUT}'")
-    return job(spark, root, wh)
+JOBS = [
+    (SR.stream_windowed_demand, "windowed_demand"),
+    (SR.stream_anomaly_alerts, "trip_alerts"),
+    (SR.stream_dq_quarantine, "quarantined_lines"),
+]
 
 
-def test_windowed_demand_across_arrivals(spark, sf):
-    got = _run_in_two_arrivals(spark, sf, SR.stream_windowed_demand)
-    assert rows_of_spark(got) == rows_of_duck(duck(sf), reference_sql("windowed_demand"))
+@pytest.mark.parametrize("job,reference", JOBS)
+@pytest.mark.parametrize("order", [("<", ">="), (">=", "<")])
+def test_two_arrivals(spark, sf, job, reference, order):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    wh = Warehouse.fresh(spark, "test_stream")
+    for name, side in zip(("first", "second"), order):
+        _arrive(sf, os.path.join(root, name, "raw_rentals.parquet"), f"_load_timestamp {side} TIMESTAMPTZ '{CUT}'")
+        got = job(spark, root, wh)
+    assert rows_of_spark(got) == rows_of_duck(duck(sf), reference_sql(reference))
 
 
-def test_alerts_across_arrivals(spark, sf):
-    got = _run_in_two_arrivals(spark, sf, SR.stream_anomaly_alerts)
+def test_table_of_part_files(spark, sf):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    spark.read.parquet(f"{sf}/raw_rentals.parquet").repartition(3).write.parquet(f"{root}/raw_rentals.parquet")
+    got = SR.stream_anomaly_alerts(spark, root, Warehouse.fresh(spark, "test_stream"))
     assert rows_of_spark(got) == rows_of_duck(duck(sf), reference_sql("trip_alerts"))
 
 
-def test_quarantine_across_arrivals(spark, sf):
-    got = _run_in_two_arrivals(spark, sf, SR.stream_dq_quarantine)
-    assert rows_of_spark(got) == rows_of_duck(duck(sf), reference_sql("quarantined_lines"))
+def test_rental_sent_again_after_200_days_counts_once(spark, tmp_path):
+    """Two made-up lines of one rental, loaded 200 days apart."""
+    wh = Warehouse.fresh(spark, "test_stream")
+    for day, station in (("2025-10-01", "S2"), ("2025-03-15", "S1")):
+        row = spark.sql(
+            f"SELECT 'R1' rental_id, '{station}' start_station_id, '2025-03-14 08:05:00' start_time, 'f{day}' _metadata_filename,"
+            f" 1L _metadata_file_row_number, TIMESTAMP '{day} 01:00:00' _load_timestamp"
+        )
+        row.write.mode("append").parquet(f"{tmp_path}/raw_rentals.parquet")
+        got = SR.stream_windowed_demand(spark, str(tmp_path), wh).collect()
+        assert [(r.start_station_id, r.departures) for r in got] == [(station, 1)]
