@@ -20,8 +20,13 @@ BUCKETS = 1000
 
 
 def digests(text: Column) -> Column:
-    """Distinct digests of a text's paragraphs; long ones are cut at sentence ends, blank ones left out."""
-    pieces = F.filter(F.split(text, r"\n|(?<=[.!?])\s+"), lambda p: F.length(p) > 0)
+    """Distinct digests of a text's paragraphs, which are its lines; empty ones are left out.
+
+    The first two lines are cut at sentence ends, so that short texts have enough parts to compare.
+    """
+    lines = F.split(text, "\n")
+    sentences = F.split(F.array_join(F.slice(lines, 1, 2), "\n"), r"\n|(?<=[.!?]) ")
+    pieces = F.filter(F.concat(sentences, F.slice(lines, 3, 1 << 30)), lambda p: F.length(p) > 0)
 
     def digest(piece: Column) -> Column:
         high = F.shiftrightunsigned(F.xxhash64(piece), 24)
@@ -30,15 +35,20 @@ def digests(text: Column) -> Column:
     return F.array_distinct(F.transform(pieces, digest))
 
 
-def _in_cell(digest: Column, cell: Column) -> Column:
-    """Whether the digest belongs in the cell: cells 0-7 go by one part of it, 8-15 and 16-23 by two others."""
-    third = F.shiftright(cell, 3)
-    return F.call_function("shiftrightunsigned", digest, third * 3 + 24).bitwiseAND(7) == cell.bitwiseAND(7)
+def _with_cells(digest: Column) -> Column:
+    """The digest and a bit for each of its cells: one of 0-7, one of 8-15 and one of 16-23, by different parts of it."""
+    bits = [F.call_function("shiftleft", F.lit(1 << 8 * i), F.shiftright(digest, 24 + 3 * i).bitwiseAND(7).cast("int")) for i in range(3)]
+    return F.struct(digest.alias("digest"), bits[0].bitwiseOR(bits[1]).bitwiseOR(bits[2]).alias("cells"))
 
 
 def _toggled(cells: Column, values: Column) -> Column:
     """The cells with ``values`` XORed in, which adds those that are absent and removes the others."""
-    return F.transform(cells, lambda x, i: F.aggregate(values, x, lambda a, d: F.when(_in_cell(d, i), a.bitwiseXOR(d)).otherwise(a)))
+
+    def cell(placed: Column, x: Column, i: Column) -> Column:
+        return F.aggregate(placed, x, lambda a, d: F.when(F.call_function("shiftright", d["cells"], i).bitwiseAND(1) == 1, a.bitwiseXOR(d["digest"])).otherwise(a))
+
+    placed = F.array(F.transform(values, _with_cells))
+    return F.flatten(F.transform(placed, lambda p: F.transform(cells, lambda x, i: cell(p, x, i))))
 
 
 def sketch(values: Column) -> Column:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from spokes.llm.shared import written
 
 CENTRES = 4
+CROWD = 16  # members from which on a group's tokens are counted; smaller groups have few pairs
 
 
 def hub_pairs(index: DataFrame) -> DataFrame:
@@ -47,9 +48,9 @@ def open_pairs(compared: DataFrame, labels: DataFrame, sets: DataFrame, similari
     """
     of_hub = labels.select(F.col("id").alias("hub"), F.col("component").alias("hub_label"))
     members = compared.join(labels, "id", "left").join(of_hub, "hub", "left").withColumn("label", F.coalesce("component", "id")).withColumn("loose", ~F.col("label").eqNullSafe(F.col("hub_label")))
-    groups = members.groupBy("hub").agg(F.count("*").alias("n"), F.max("loose").alias("open")).where("n > 1 AND open").select("hub")
-    members = written(members.join(groups, "hub").select("hub", "id", "size", "similarity", "label", "loose"), "members")
-    alone = tokens_alone(members.select("hub", "id"), sets)
+    groups = members.groupBy("hub").agg(F.count("*").alias("n"), F.max("loose").alias("open")).where("n > 1 AND open").select("hub", "n")
+    members = written(members.join(groups, "hub").select("hub", "n", "id", "size", "similarity", "label", "loose"), "members")
+    alone = tokens_alone(members.where(F.col("n") >= CROWD).select("hub", "id"), sets)
     members = members.join(alone, ["hub", "id"], "left").withColumn("common", F.col("size") - F.coalesce("alone", F.lit(0)))
     members = written(members.where(100 * F.col("common") >= similarity_pct * F.col("size")), "members")
     a, b = F.struct("id", "size", "similarity", "label", "common").alias("a"), F.struct("id", "size", "similarity", "label", "common").alias("b")
