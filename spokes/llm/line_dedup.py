@@ -15,7 +15,6 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokes.llm import arrow_text as at
 from spokes.llm.ngram_join import as_lists, linked_sets, ngram_sets, set_id, word_rarity
 from spokes.llm.shared import may_contain, membership_bits, written
 
