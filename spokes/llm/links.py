@@ -1,10 +1,11 @@
-"""Groups of similar sets without all pairs: each set is compared with a few hubs, not with every neighbour.
+"""Groups of similar sets without all pairs: each set is compared with a few others, not with every neighbour.
 
 Sets that share an indexed token form a group; its smallest id is the hub. Every member is
-compared with the hub, and one that doesn't match it with the group's centres, the members
-most like the hub: copies of one original are closest to the original. The pairs still open
-are bounded before they are compared: by the triangle inequality of Jaccard distance, and by
-how many tokens of a set occur in its group at all. No match is lost.
+compared with the hub. Where a large group doesn't all match it, every member is compared with
+the group's centre too, the member whose tokens are the group's most common ones: copies of
+one original are closest to the least edited copy. The pairs still open are bounded before they are
+compared: by the triangle inequality of Jaccard distance, and by how many tokens two sets
+can share inside and outside the centre. No match is lost.
 """
 
 from __future__ import annotations
@@ -14,8 +15,7 @@ from pyspark.sql import functions as F
 
 from spokes.llm.shared import written
 
-CENTRES = 4
-CROWD = 16  # members from which on a group's tokens are counted; smaller groups have few pairs
+CROWD = 16  # members from which on a group gets a centre; smaller groups have few pairs
 
 
 def hub_pairs(index: DataFrame) -> DataFrame:
@@ -24,41 +24,56 @@ def hub_pairs(index: DataFrame) -> DataFrame:
     return index.withColumn("hub", F.first("id").over(members)).where("id > hub").select("id", "hub").distinct()
 
 
-def centre_pairs(compared: DataFrame) -> DataFrame:
-    """(id, hub) pairs of each member that doesn't match its hub with the centres of the hub's group."""
-    nearest = Window.partitionBy("hub").orderBy(F.desc("similarity"), "id")
-    centres = compared.where("linked").withColumn("place", F.row_number().over(nearest)).where(F.col("place") <= CENTRES)
-    loose = compared.where("NOT linked").select("hub", F.col("id").alias("other"))
-    return loose.join(centres, "hub").select(F.greatest("id", "other").alias("id"), F.least("id", "other").alias("hub")).distinct()
-
-
-def tokens_alone(members: DataFrame, sets: DataFrame) -> DataFrame:
-    """(hub, id, alone): how many tokens of each set in ``members`` (hub, id) no other set of the group has."""
+def token_use(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """(hub, id, alone, met): for each set in ``members`` (hub, id), how many of its tokens no other set of
+    the group has, and how often its tokens occur in the group in all."""
     everyone = members.union(members.select("hub", F.col("hub").alias("id")).distinct())
     tokens = everyone.join(sets.withColumnRenamed("set_id", "id"), "id").select("hub", "id", F.explode("keys").alias("token"))
-    once = tokens.groupBy("hub", "token").agg(F.count("*").alias("n"), F.min("id").alias("id")).where("n = 1")
-    return once.groupBy("hub", "id").agg(F.count("*").alias("alone"))
+    counts = tokens.groupBy("hub", "token").agg(F.count("*").alias("n"))
+    return tokens.join(counts, ["hub", "token"]).groupBy("hub", "id").agg(F.count_if(F.col("n") == 1).alias("alone"), F.sum("n").alias("met"))
 
 
-def open_pairs(compared: DataFrame, labels: DataFrame, sets: DataFrame, similarity_pct: int) -> DataFrame:
-    """(id, hub) pairs still open: members of one hub's group that are in different components so far.
+def unsettled(compared: DataFrame, sets: DataFrame, similarity_pct: int) -> DataFrame:
+    """(hub, id, size, similarity, common, centre): members of groups that don't all match their hub.
 
-    ``compared`` has id, size, hub, similarity and linked; ``labels`` has id and component;
-    ``sets`` has set_id and keys. Pairs that can't match by the bounds above are left out.
+    ``compared`` has id, size, hub, similarity and linked; ``sets`` has set_id and keys.
+    ``common`` bounds how many tokens a member can share with any other; members that it rules
+    out are left out. ``centre`` is the id of a large group's centre.
     """
-    of_hub = labels.select(F.col("id").alias("hub"), F.col("component").alias("hub_label"))
-    members = compared.join(labels, "id", "left").join(of_hub, "hub", "left").withColumn("label", F.coalesce("component", "id")).withColumn("loose", ~F.col("label").eqNullSafe(F.col("hub_label")))
-    groups = members.groupBy("hub").agg(F.count("*").alias("n"), F.max("loose").alias("open")).where("n > 1 AND open").select("hub", "n")
-    members = written(members.join(groups, "hub").select("hub", "n", "id", "size", "similarity", "label", "loose"), "members")
-    alone = tokens_alone(members.where(F.col("n") >= CROWD).select("hub", "id"), sets)
-    members = members.join(alone, ["hub", "id"], "left").withColumn("common", F.col("size") - F.coalesce("alone", F.lit(0)))
+    groups = compared.groupBy("hub").agg(F.count("*").alias("n"), F.bool_and("linked").alias("settled")).where("n > 1 AND NOT settled")
+    members = written(compared.join(groups, "hub").select("hub", "n", "id", "size", "similarity"), "members")
+    use = token_use(members.where(F.col("n") >= CROWD).select("hub", "id"), sets)
+    members = members.join(use, ["hub", "id"], "left").withColumn("common", F.col("size") - F.coalesce("alone", F.lit(0)))
     members = written(members.where(100 * F.col("common") >= similarity_pct * F.col("size")), "members")
-    a, b = F.struct("id", "size", "similarity", "label", "common").alias("a"), F.struct("id", "size", "similarity", "label", "common").alias("b")
+    centres = members.where(F.col("n") >= CROWD).groupBy("hub").agg(F.max_by("id", F.struct(F.col("met") / F.sqrt("size"), "id")).alias("centre"))
+    return members.join(centres, "hub", "left").select("hub", "id", "size", "similarity", "common", "centre")
+
+
+def centre_pairs(members: DataFrame) -> DataFrame:
+    """(id, hub) pairs of each of the ``members`` with its group's centre."""
+    return members.where("id <> centre").select("id", F.col("centre").alias("hub")).distinct()
+
+
+def open_pairs(members: DataFrame, central: DataFrame, labels: DataFrame, similarity_pct: int) -> DataFrame:
+    """(id, hub) pairs still open: ``members`` of one group that are in different components so far.
+
+    ``central`` has id, hub and shared of the pairs with centres; ``labels`` has id and component.
+    What two sets share lies in the centre or outside it, which bounds it from both parts.
+    """
+    inside = central.select("id", F.col("hub").alias("centre"), F.col("shared").alias("inside"))
+    main = labels.select(F.col("id").alias("main"), F.col("component").alias("main_label"))
+    found = (
+        members.where("centre IS NULL OR id <> centre").join(inside, ["id", "centre"], "left").fillna(0, ["inside"])
+        .withColumn("main", F.coalesce("centre", "hub")).join(labels, "id", "left").join(main, "main", "left")
+        .withColumn("label", F.coalesce("component", "id")).withColumn("outside", F.col("common") - F.col("inside"))
+    )
+    found = written(found.withColumn("loose", F.col("label") != F.coalesce("main_label", "main")), "members")
+    row = F.struct("id", "size", "similarity", "label", "inside", "outside")
     overlap = similarity_pct / (100 + similarity_pct) * (F.col("a.size") + F.col("b.size"))
     return (
-        members.where("loose").select("hub", a).join(members.select("hub", b), "hub")
+        found.where("loose").select("hub", row.alias("a")).join(found.select("hub", row.alias("b")), "hub")
         .where((F.col("a.label") != F.col("b.label")) & (F.abs(F.col("a.similarity") - F.col("b.similarity")) <= 1 - similarity_pct / 100 + 1e-9))
-        .where(F.least("a.common", "b.common") >= overlap - 1e-6)
+        .where(F.least("a.inside", "b.inside") + F.least("a.outside", "b.outside") >= overlap - 1e-6)
         .select(F.greatest("a.id", "b.id").alias("id"), F.least("a.id", "b.id").alias("hub")).distinct()
     )
 

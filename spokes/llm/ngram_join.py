@@ -171,14 +171,15 @@ def linked_sets(index: DataFrame, keys_of: Callable[[DataFrame], DataFrame], sim
     def compare(pairs: DataFrame) -> DataFrame:
         union = F.col("n_id") + F.col("n_hub") - F.col("shared")
         return overlap_counts(pairs, sets).select(
-            "id", F.col("n_id").alias("size"), "hub", (F.col("shared") / union).alias("similarity"), (100 * F.col("shared") >= similarity_pct * union).alias("linked")
+            "id", F.col("n_id").alias("size"), "hub", "shared", (F.col("shared") / union).alias("similarity"), (100 * F.col("shared") >= similarity_pct * union).alias("linked")
         )
 
     first = written(compare(pairs), "compared")
-    more = compare(links.centre_pairs(first))
-    found = written(first.union(more).where("linked").select("id", "hub"), "links")
+    members = written(links.unsettled(first, sets, similarity_pct), "members")
+    central = written(compare(links.centre_pairs(members)), "compared")
+    found = first.union(central).where("linked").select("id", "hub")
     labels = links.components(found)
-    rest = written(links.open_pairs(first, labels, sets, similarity_pct), "pairs")
+    rest = written(links.open_pairs(members, central, labels, similarity_pct), "pairs")
     if rest.isEmpty():
         return labels
     return links.components(found.union(compare(rest).where("linked").select("id", "hub")))
