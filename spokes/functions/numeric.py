@@ -51,11 +51,6 @@ def avg_money(col: Column | str, places: int = 2) -> Column:
     return F.round(F.avg(money(col)), places).cast("double")
 
 
-def round_half_up(col: Column | str, places: int = 2) -> Column:
-    """A double rounded half up through its decimal value."""
-    return F.round(_c(col).try_cast(_MONEY), places).cast("double")
-
-
 def range_or_null(col: Column | str, lo: float | None = None, hi: float | None = None) -> Column:
     """The value when inside ``[lo, hi]`` (either bound optional, both inclusive), else NULL."""
     c = _c(col)

@@ -124,8 +124,3 @@ def utc_wall(instant: Column | str) -> Column:
     Goes through epoch microseconds, so the session time zone does not matter.
     """
     return F.timestamp_add("MICROSECOND", F.unix_micros(_c(instant)), F.lit(_EPOCH_NTZ).cast("timestamp_ntz"))
-
-
-def instant_of(ntz: Column | str) -> Column:
-    """A UTC wall-clock ``timestamp_ntz`` as a zoned ``timestamp`` instant."""
-    return F.timestamp_micros(epoch_micros(ntz))

@@ -8,6 +8,7 @@ Two-run jobs replay the history in two loads: the first sees only rows landed be
 from __future__ import annotations
 
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,8 @@ from spokes.operators import merge as M
 from spokes.operators import validate as V
 from spokes.operators.governance import mask_columns, row_access as row_policy
 from spokes.plans import batch
+from spokes.plans.incremental import fold_user_history
+from spokes.plans.views import DASHBOARD_VIEWS
 from spokes.plans.warehouse import AUDIT, CURATED, VALIDATED, Warehouse
 
 FIRST_RUN_AS_OF = datetime(2025, 9, 1)
@@ -145,3 +148,27 @@ def incremental_refresh(spark: SparkSession, root: str) -> DataFrame:
     return refresh_incrementally(
         spark, raw_tables(spark, root), Warehouse.fresh(spark, "incremental_refresh"), scheduled_tail=1
     )
+
+
+def rider_history_by_load(spark: SparkSession, root: str) -> DataFrame:
+    """Rider history with one run per load batch, dated by the batch; all batches are folded in one pass."""
+    history = fold_user_history(raw_tables(spark, root))
+    return Warehouse.fresh(spark, "rider_history").replace(history, CURATED, "dim_users")
+
+
+def _measures(spark: SparkSession, view: str, as_of: datetime) -> DataFrame:
+    """A KPI view's figures as one row per measure."""
+    shown = spark.table(view)
+    values = [F.struct(F.lit(c).alias("measure"), F.col(c).cast("double").alias("value")) for c in shown.columns if c != "channel"]
+    channel = F.col("channel") if "channel" in shown.columns else F.lit(None).cast("string")
+    return shown.select(F.lit(as_of.date()).alias("run_date"), F.lit(view).alias("view_name"), channel.alias("channel"), F.inline(F.array(*values)))
+
+
+def kpi_views(spark: SparkSession, root: str) -> DataFrame:
+    """What the five dashboard views show after each of the two runs."""
+    wh = Warehouse.fresh(spark, "kpi_views")
+    shown = []
+    for raw, as_of in ((_first_run_raw(spark, root), FIRST_RUN_AS_OF), (raw_tables(spark, root), AS_OF)):
+        batch.refresh(raw, wh, as_of)
+        shown += [_measures(spark, view, as_of) for view in DASHBOARD_VIEWS]
+    return reduce(DataFrame.unionByName, shown)

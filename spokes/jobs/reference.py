@@ -92,7 +92,3 @@ def reference_sql(name: str) -> str:
     if not ctes:
         return body
     return "WITH " + ",\n".join(ctes) + f"\nSELECT * FROM (\n{body}\n)"
-
-
-def available() -> list[str]:
-    return sorted(p.stem for p in _SQL_DIR.glob("*.sql"))

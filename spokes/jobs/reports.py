@@ -17,8 +17,12 @@ from spokes.operators import anomalies as R
 from spokes.operators import kpis as K
 from spokes.operators import profiling as P
 from spokes.operators import validate as V
+from spokes.operators.accounts import account_keys, linked_accounts
 from spokes.operators.governance import dq_exceptions as dq_exception_rows, row_access_by_zone as zone_policy
+from spokes.operators.movements import opening_stock_targets, unexplained_moves
+from spokes.operators.restatement import revenue_restatement
 from spokes.plans.batch import curated_fact
+from spokes.plans.incremental import rental_versions
 from spokes.plans.warehouse import AUDIT, Warehouse
 from spokes.tables import ENTITIES, read_table
 
@@ -79,7 +83,9 @@ def kpi_fleet_components(spark: SparkSession, root: str) -> DataFrame:
 def kpi_station_availability(spark: SparkSession, root: str) -> DataFrame:
     """Estimated share of the year each valid station had a bike and a free dock."""
     v, fact = _fact(spark, root)
-    return K.station_availability(v.stations, fact, YEAR_START, YEAR_END)
+    # Several parts of the figure read the fact; written once, it is not validated anew for each.
+    moves = fact.select("dq_status", "start_station_id", "start_time", "end_station_id", "end_time").checkpoint()
+    return K.station_availability(v.stations, moves, YEAR_START, YEAR_END)
 
 
 def kpi_engagement_trend(spark: SparkSession, root: str) -> DataFrame:
@@ -197,6 +203,36 @@ def approx_duration_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return A.approx_duration_quantiles(validated(spark, root).rentals)
 
 
+# Fleet movements, books and accounts --------------------------------------------------------
+
+
+def _latest_rentals(spark: SparkSession, root: str) -> DataFrame:
+    """The latest line of every rental, typed; none is left out."""
+    return V.typed_rentals(raw_tables(spark, root).rentals)
+
+
+def unexplained_bike_moves(spark: SparkSession, root: str) -> DataFrame:
+    """Moves of bikes between stations that no rental explains."""
+    return unexplained_moves(_latest_rentals(spark, root))
+
+
+def opening_stock(spark: SparkSession, root: str) -> DataFrame:
+    """Range of opening bike stock per station and day that keeps a bike and a free dock available."""
+    return opening_stock_targets(_latest_rentals(spark, root), V.validate_stations(raw_tables(spark, root).stations, AS_OF))
+
+
+def restated_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue per ride month as each monthly close saw it, and its change since the close before."""
+    rentals = raw_tables(spark, root).rentals
+    return revenue_restatement(rental_versions(rentals), rentals)
+
+
+def linked_rider_accounts(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of rider accounts tied together by a shared e-mail, phone or handset."""
+    raw = raw_tables(spark, root)
+    return linked_accounts(account_keys(V.validate_users(raw.users, AS_OF), raw.rentals))
+
+
 # Governance views ---------------------------------------------------------------------------
 
 
@@ -210,8 +246,8 @@ def row_access_by_zone(spark: SparkSession, root: str, role: str = "OPS_WEST") -
 def dq_exceptions(spark: SparkSession, root: str) -> DataFrame:
     """Every data-quality exception, appended to the audit trail and returned as stored."""
     v = validated(spark, root)
-    orphans = V.orphan_rentals(raw_tables(spark, root).rentals, v.users, v.bikes, v.stations)
-    rows = dq_exception_rows(v.stations, v.bikes, v.users, v.rentals, orphans)
+    checked = V.check_references(V.typed_rentals(raw_tables(spark, root).rentals), v.users, v.bikes, v.stations)
+    rows = dq_exception_rows(v.stations, v.bikes, v.users, V.with_trip_metrics(checked, AS_OF))
     wh = Warehouse.fresh(spark, "dq_exceptions")
     wh.append(rows, AUDIT, "dq_exceptions", part="full-run")
     return wh.read_appended(AUDIT, "dq_exceptions")

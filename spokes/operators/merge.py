@@ -180,18 +180,6 @@ def apply_changes(
     return upsert_fact(fact, source, as_of, update_columns)
 
 
-def empty_user_dimension(spark) -> DataFrame:
-    schema = T.StructType([
-        T.StructField("user_id", T.StringType()),
-        T.StructField("email", T.StringType()),
-        T.StructField("city", T.StringType()),
-        T.StructField("start_date", T.DateType()),
-        T.StructField("end_date", T.DateType()),
-        T.StructField("is_current", T.BooleanType()),
-    ])
-    return spark.createDataFrame([], schema)
-
-
 def scd2_users(
     dim: DataFrame | None,
     users: DataFrame,

@@ -6,12 +6,12 @@ from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from spokes.operators import merge as M
 from spokes.operators import validate as V
 from spokes.operators.governance import audit_row_count
-from spokes.plans.warehouse import AUDIT, CURATED, VALIDATED, Warehouse
+from spokes.plans.views import register_views
+from spokes.plans.warehouse import AUDIT, CURATED, VALIDATED, Warehouse, version_of
 from spokes.tables import RawTables
 
 FACT_TABLE = "rentals_final"
@@ -39,22 +39,27 @@ def validate_and_store(raw: RawTables, wh: Warehouse, as_of: datetime, version=N
     return V.Validated(stations, bikes, users, rentals)
 
 
-def refresh(raw: RawTables, wh: Warehouse, as_of: datetime, version=None) -> RefreshResult:
-    """One batch run at ``as_of`` over ``raw``, merging into whatever ``wh`` already holds."""
+def refresh(raw: RawTables, wh: Warehouse, as_of: datetime) -> RefreshResult:
+    """One batch run at ``as_of`` over ``raw``, merging into what ``wh`` held before it; the KPI views then show its tables.
+
+    A repeated run starts from the same state and replaces only its own snapshots.
+    """
+    version = version_of(as_of)
     v = validate_and_store(raw, wh, as_of, version)
-    fact = M.apply_anomaly_rules(M.upsert_fact(wh.read(CURATED, FACT_TABLE), v.rentals, as_of))
+    fact = M.apply_anomaly_rules(M.upsert_fact(wh.read_before(CURATED, FACT_TABLE, version), v.rentals, as_of))
     fact = wh.replace(fact, CURATED, FACT_TABLE, version)
-    dim_users = wh.replace(M.scd2_users(wh.read(CURATED, "dim_users"), v.users, as_of), CURATED, "dim_users", version)
+    dim_users = wh.replace(M.scd2_users(wh.read_before(CURATED, "dim_users", version), v.users, as_of), CURATED, "dim_users", version)
     dim_bikes = wh.replace(
-        M.upsert_current(wh.read(CURATED, "dim_bikes"), M.bike_dimension_rows(v.bikes), "bike_id"),
+        M.upsert_current(wh.read_before(CURATED, "dim_bikes", version), M.bike_dimension_rows(v.bikes), "bike_id"),
         CURATED, "dim_bikes", version,
     )
     dim_stations = wh.replace(
-        M.upsert_current(wh.read(CURATED, "dim_stations"), M.station_dimension_rows(v.stations), "station_id"),
+        M.upsert_current(wh.read_before(CURATED, "dim_stations", version), M.station_dimension_rows(v.stations), "station_id"),
         CURATED, "dim_stations", version,
     )
     audit = audit_row_count(fact, "RENTALS_FINAL", as_of)
-    wh.append(audit, AUDIT, AUDIT_TABLE, part=f"fact-{version or as_of.strftime('%Y%m%d%H%M%S')}")
+    wh.append(audit, AUDIT, AUDIT_TABLE, part=f"fact-{version}")
+    register_views(wh, as_of)
     return RefreshResult(v, fact, dim_users, dim_bikes, dim_stations, audit)
 
 
@@ -65,8 +70,3 @@ def curated_fact(validated_rentals: DataFrame, as_of: datetime) -> DataFrame:
     filters through validation instead of reading a stored snapshot.
     """
     return M.apply_anomaly_rules(M.upsert_fact(None, validated_rentals, as_of))
-
-
-def valid_fact(validated_rentals: DataFrame, as_of: datetime) -> DataFrame:
-    """Curated fact rows whose status is VALID."""
-    return curated_fact(validated_rentals, as_of).filter(F.col("dq_status") == "VALID")

@@ -10,6 +10,7 @@ Writing at layer boundaries also cuts the query lineage, which keeps plans small
 from __future__ import annotations
 
 import uuid
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,6 +22,12 @@ CURATED = "curated"
 AUDIT = "audit"
 
 
+def version_of(run: datetime) -> int:
+    """A run's snapshot version: its time in microseconds (UTC unless zoned), the same whenever it is repeated."""
+    instant = run if run.tzinfo else run.replace(tzinfo=timezone.utc)
+    return (instant - datetime(1970, 1, 1, tzinfo=timezone.utc)) // timedelta(microseconds=1)
+
+
 class Warehouse:
     """Tables under one root folder: ``<root>/<layer>/<table>/...``."""
 
@@ -94,10 +101,11 @@ class Warehouse:
         older = [p for p in self._snapshots(layer, table) if p.rsplit("/", 1)[1] < bound]
         return self.spark.read.parquet(older[-1]) if older else None
 
-    def append(self, df: DataFrame, layer: str, table: str, part: str | None = None) -> None:
-        """Append rows as one named part folder; rewriting the same part replaces only it."""
-        part = part or uuid.uuid4().hex[:12]
-        df.write.mode("overwrite").parquet(f"{self.path(layer, table)}/part={part}")
+    def append(self, df: DataFrame, layer: str, table: str, part: str | None = None) -> DataFrame:
+        """Append rows as one named part folder and return them as read back; rewriting the same part replaces only it."""
+        target = f"{self.path(layer, table)}/part={part or uuid.uuid4().hex[:12]}"
+        df.write.mode("overwrite").parquet(target)
+        return self.spark.read.schema(df.schema).parquet(target)
 
     def read_appended(self, layer: str, table: str) -> DataFrame | None:
         base = self.path(layer, table)

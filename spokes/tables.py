@@ -46,17 +46,6 @@ class Entity:
         """All business columns as nullable text, in file order."""
         return T.StructType([T.StructField(c, T.StringType(), True) for c in self.columns])
 
-    def raw_schema(self) -> T.StructType:
-        """Business columns plus lineage, as stored in the raw table."""
-        return T.StructType(
-            list(self.text_schema().fields)
-            + [
-                T.StructField(FILE_COL, T.StringType(), False),
-                T.StructField(ROW_COL, T.LongType(), False),
-                T.StructField(LOADED_COL, T.TimestampType(), False),
-            ]
-        )
-
 
 STATIONS = Entity("stations", "raw_stations", STATION_COLUMNS, "station_id")
 BIKES = Entity("bikes", "raw_bikes", BIKE_COLUMNS, "bike_id")
@@ -81,14 +70,6 @@ def read_raw(spark: SparkSession, root: str, entity: Entity) -> DataFrame:
     return df.select(*entity.columns, *LINEAGE_COLUMNS)
 
 
-def append_batches(first: DataFrame, *later: DataFrame) -> DataFrame:
-    """Successive loads of one raw table as one table, duplicates kept, matched by column name."""
-    out = first
-    for df in later:
-        out = out.unionByName(df)
-    return out
-
-
 class RawTables:
     """The four raw tables of one landing area, read lazily."""
 

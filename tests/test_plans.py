@@ -3,6 +3,7 @@
 import pytest
 
 from spokes.jobs import curated, layers, reports
+from spokes.plans.warehouse import Warehouse
 
 JOBS = [
     layers.validate_rentals, layers.orphan_rentals, layers.gps_distance, curated.upsert_rentals,
@@ -11,7 +12,7 @@ JOBS = [
     reports.repeated_short_trips, reports.device_reuse, reports.daily_revenue_by_zone, reports.top_routes,
     reports.hourly_demand, reports.rider_summary, reports.rider_cohort_retention, reports.rider_city_at_trip,
     reports.revenue_by_rider_segment, reports.approx_duration_quantiles, reports.duplicate_report, reports.batch_audit,
-    reports.row_access_by_zone, reports.dq_exceptions,
+    reports.row_access_by_zone, reports.unexplained_bike_moves, reports.opening_stock, reports.restated_revenue,
 ]
 
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython")
@@ -27,6 +28,14 @@ def test_no_all_pairs_join_or_python_rows(spark, sf, job):
     assert not [k for k in FORBIDDEN if k in plan]
 
 
+def test_exceptions_read_the_rentals_once(spark, sf, monkeypatch):
+    plans = []
+    monkeypatch.setattr(Warehouse, "append", lambda self, df, *a, **k: plans.append(plan_of(df)))
+    monkeypatch.setattr(Warehouse, "read_appended", lambda *a: None)
+    reports.dq_exceptions(spark, sf)
+    assert len([line for line in plans[0].splitlines() if "FileScan" in line and "rental_id" in line]) == 1
+
+
 def test_dedup_limits_before_the_shuffle(spark, sf):
     plan = plan_of(layers.latest_per_key_rentals(spark, sf))
     assert plan.count("WindowGroupLimit") == 2

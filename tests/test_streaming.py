@@ -5,10 +5,12 @@ import tempfile
 
 import duckdb
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from spokes.jobs.reference import reference_sql
 from spokes.plans.warehouse import Warehouse
-from spokes.streaming import rentals as SR
+from spokes.streaming import landing, rentals as SR
+from spokes.tables import STATIONS
 
 from conftest import duck, rows_of_duck, rows_of_spark
 
@@ -57,3 +59,21 @@ def test_rental_sent_again_after_200_days_counts_once(spark, tmp_path):
         row.write.mode("append").parquet(f"{tmp_path}/raw_rentals.parquet")
         got = SR.stream_windowed_demand(spark, str(tmp_path), wh).collect()
         assert [(r.start_station_id, r.departures) for r in got] == [(station, 1)]
+
+
+def test_load_policies(spark, tmp_path):
+    """The file is made up: one good line and one with a field missing."""
+    folder = tmp_path / "landing" / "stations"
+    folder.mkdir(parents=True)
+    header, good = ",".join(STATIONS.columns), ",".join("x" * len(STATIONS.columns))
+    (folder / "a.csv").write_text(f"{header}\n{good}\nx,y\n")
+    for policy, loaded, status in ((landing.CONTINUE, 1, "PARTIAL"), (landing.FAIL, 0, "FAILED")):
+        wh = Warehouse.fresh(spark, "policy")
+        load = lambda: landing.load_waiting_files(spark, str(tmp_path), STATIONS, wh, f"{wh.root}/_checkpoint", on_error=policy)
+        if policy == landing.FAIL:
+            with pytest.raises(StreamingQueryException):
+                load()
+        else:
+            load()
+        assert landing.raw_table(wh, STATIONS).count() == loaded
+        assert [tuple(r) for r in landing.load_report(wh, STATIONS).collect()] == [("landing/stations/a.csv", loaded, 1, 2, status)]

@@ -1,12 +1,35 @@
-"""KPI views are queryable by name with SQL."""
+"""KPI views show the tables of the latest refresh."""
 
-from spokes.plans.views import register_views
+from datetime import datetime
 
+from pyspark.sql import functions as F
 
-def test_kpi_views_answer_sql(spark, sf):
-    names = register_views(spark, sf)
-    assert "kpi_revenue_by_channel" in names
-    total = spark.sql("SELECT sum(total_rentals) AS n FROM kpi_revenue_by_channel").first().n
-    assert total > 0
-    score = spark.sql("SELECT anomalies, total FROM kpi_anomaly_score").first()
-    assert 0 <= score.anomalies <= score.total
+from spokes.jobs.layers import raw_tables
+from spokes.operators import kpis
+from spokes.plans import batch
+from spokes.plans.warehouse import Warehouse
+
+from conftest import rows_of_spark
+
+
+def test_views_follow_each_refresh(spark, sf):
+    wh = Warehouse.fresh(spark, "views")
+    raw = raw_tables(spark, sf)
+    counts = []
+    for seen, as_of in ((raw.loaded_before("2025-09-01 00:00:00+00:00"), datetime(2025, 9, 1)), (raw, datetime(2026, 3, 1))):
+        tables = batch.refresh(seen, wh, as_of)
+        shown = spark.sql("SELECT * FROM kpi_avg_revenue_by_channel")
+        assert rows_of_spark(shown) == rows_of_spark(kpis.revenue_by_channel(tables.fact))
+        assert not any("raw_" in f for f in shown.inputFiles())
+        assert spark.table("kpi_station_availability").count() > 1
+        counts.append(shown.agg(F.sum("total_rentals")).first()[0])
+    assert 0 < counts[0] < counts[1]
+
+
+def test_a_repeated_refresh_changes_nothing(spark, sf):
+    wh = Warehouse.fresh(spark, "repeat")
+    raw = raw_tables(spark, sf)
+    first = rows_of_spark(batch.refresh(raw, wh, datetime(2026, 3, 1)).dim_users)
+    again = batch.refresh(raw, wh, datetime(2026, 3, 1))
+    assert rows_of_spark(again.dim_users) == first
+    assert wh.read_appended("audit", batch.AUDIT_TABLE).count() == 1
