@@ -2,8 +2,8 @@
 
 Texts are turned into templates: numbers, names and units become typed placeholders, case and
 punctuation go. Windows of a document's template are joined by hash with those of the benchmark.
-A match counts when the fillers are consistent: whatever stands for one filler of the question
-stands for it throughout.
+Windows with the question's own fillers count by themselves. Reworded ones count when the fillers
+are consistent: whatever stands for one filler of the question stands for it throughout.
 """
 
 from __future__ import annotations
@@ -108,8 +108,8 @@ def leaks(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW, run:
     """(doc_id, item_id, windows, reworded): each benchmark item that a document holds.
 
     ``benchmark`` has item_id and text. An item is held when ``run`` of its template windows, or
-    all if it has fewer, stand in the document in the same order and distance with consistent
-    fillers; ``reworded`` tells that some filler differs. An item with fewer words than a window
+    all if it has fewer, stand in the document in the same order and distance. Where the fillers
+    are inconsistent, only windows with the item's own fillers count. ``reworded`` tells that some filler differs. An item with fewer words than a window
     is one shorter window and matches a document that says just that. Without doc_id or text
     nothing is found. Repeated rows give the same leak once.
     """
@@ -121,8 +121,11 @@ def leaks(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW, run:
     place = ["doc_id", "item_id", "shift"]
     pairs = hits.select(*place, F.explode(F.arrays_zip("item_fillers", "fillers")).alias("pair")).select(*place, "pair.*").distinct()
     clash = pairs.groupBy(*place, "item_fillers").agg(F.count("*").alias("n")).where("n > 1").select(*place).distinct()
-    counted = hits.groupBy(*place).agg(F.countDistinct("item_at").alias("windows"), F.bool_or(F.col("fillers") != F.col("item_fillers")).alias("reworded"))
+    same = F.col("fillers") == F.col("item_fillers")
+    windows = hits.groupBy(*place, "item_at").agg(F.bool_or(same).alias("same"), F.bool_or(~same).alias("reworded"))
+    counted = windows.groupBy(*place).agg(F.count("*").alias("all"), F.count_if("same").alias("same"), F.bool_or("reworded").alias("reworded"))
+    counted = counted.join(clash.withColumn("clash", F.lit(True)), place, "left").withColumn("windows", F.when(F.col("clash"), F.col("same")).otherwise(F.col("all")))
     return (
-        counted.join(clash, place, "left_anti").join(needed, "item_id").where("windows >= needed")
+        counted.join(needed, "item_id").where("windows >= needed")
         .groupBy("doc_id", "item_id").agg(F.max("windows").alias("windows"), F.bool_and("reworded").alias("reworded"))
     )

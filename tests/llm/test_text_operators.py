@@ -165,6 +165,15 @@ def test_reworded_questions_are_leaks(spark):
     assert all(r.reworded for r in found if r.doc_id == 3)
 
 
+def test_a_changed_name_does_not_hide_a_copy(spark):
+    question = "a train leaves Boston at 60 km per hour and a second train leaves Boston at 90 km per hour when do they meet"
+    copy = question.replace("Boston", "Dallas", 1)
+    mixed = question.replace("Boston", "Dallas", 1).replace("Boston", "Austin").replace("90", "70")
+    docs = spark.createDataFrame([(1, f"So {copy}."), (2, f"So {mixed}.")], "doc_id long, text string")
+    found = decontaminate.leaks(docs, spark.createDataFrame([(9, question)], "item_id long, text string")).collect()
+    assert [(r.doc_id, r.item_id, r.reworded) for r in found] == [(1, 9, True)]
+
+
 def test_mix_meets_targets(spark, empty):
     docs = spark.range(6000).select(F.col("id").alias("doc_id"), F.lit("t").alias("text"), F.when(F.col("id") % 10 > 0, F.lit("big")).otherwise(F.lit("small")).alias("source"))
     counts = {r.source: r["count"] for r in mixing.mixed(docs, {"big": 1, "small": 1}).groupBy("source").count().collect()}
