@@ -1,7 +1,8 @@
 """Finds benchmark questions in documents, even with other numbers, names or units put in.
 
 Texts are turned into templates: numbers, names and units become typed placeholders, case and
-punctuation go. Windows of a document's template are joined by hash with those of the benchmark.
+punctuation go. Windows of a document are joined by hash with those of the benchmark, once by their
+actual words and once by their template, unless that is mostly placeholders.
 Windows with the question's own fillers count by themselves. Reworded ones count when the fillers
 are consistent: whatever stands for one filler of the question stands for it throughout.
 """
@@ -9,6 +10,7 @@ are consistent: whatever stands for one filler of the question stands for it thr
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +22,7 @@ from spokes.llm import arrow_text as at
 from spokes.llm.shared import may_contain, membership_bits, written
 
 WINDOW = 8  # words
-LITERALS = 4  # words of a window that must not be placeholders
+LITERALS = 4  # words that a window needs besides placeholders to be found reworded
 RUN = 6  # matching windows that make a leak: a run of 13 words; all of them for a shorter question
 UNITS = (
     "mm cm m km in ft yd mi inch inches foot feet yard yards mile miles meter meters metre metres kilometer kilometers kilometre kilometres "
@@ -66,66 +68,83 @@ def templates(data: np.ndarray, offsets: np.ndarray, names: bool) -> tuple[np.nd
     return template, value, bounds
 
 
-def _windows(column: pa.Array, ids: pa.Array, window: int, bits: np.ndarray | None) -> Iterator[pa.RecordBatch]:
-    """Rows (id, window hash, position, fillers) of both readings of the texts; with ``bits``, of windows set there."""
+def _windows(column: pa.Array, ids: pa.Array, sizes: list[int], bits: np.ndarray | None) -> Iterator[pa.RecordBatch]:
+    """Rows of both readings of the texts, as ``template_windows`` gives them; with ``bits``, of windows set there."""
     for names, texts in ((False, pc.utf8_lower(column)), (True, column)):
         for first_row, data, offsets in at.slices(texts):
             template, value, bounds = templates(data, offsets, names)
             if names and not (template == NAME).any():
                 continue
-            key, row, first = at.windows(template, bounds, window)
-            last = np.minimum(first + window, bounds[row + 1])
             slot = np.concatenate([[0], np.cumsum(np.isin(template, (NUMBER, NAME, UNIT)))])
-            keep = (last - first) - (slot[last] - slot[first]) >= LITERALS
-            if names:
-                named = np.concatenate([[0], np.cumsum(template == NAME)])
-                keep &= named[last] > named[first]
-            if bits is not None:
-                keep &= may_contain(bits, key)
-            key, row, first, last = key[keep], row[keep], first[keep], last[keep]
+            named = np.concatenate([[0], np.cumsum(template == NAME)])
             filled = np.flatnonzero(np.diff(slot))
-            a, b = slot[first], slot[last]
-            ends = np.concatenate([[0], np.cumsum(b - a)])
-            inside = np.arange(ends[-1]) - np.repeat(ends[:-1] - a, b - a)
-            yield pa.record_batch({
-                "id": ids.take(pa.array(row + first_row)), "window": key.view(np.int64), "at": first - bounds[row],
-                "fillers": pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(value[filled[inside]].view(np.int64))),
-            })
-
-
-def template_windows(texts: DataFrame, id_column: str, window: int = WINDOW, among: DataFrame | None = None) -> DataFrame:
-    """(id, window, at, fillers) of the templates of ``texts``; with ``among``, only windows that may be in it."""
+            # Both readings have the same actual words; a second set of their fillers is of use for the benchmark only.
+            for exact, size in product((False,) if names and bits is not None else (False, True), sizes):
+                key, row, first = at.windows(value if exact else template, bounds, size)
+                if bits is not None:
+                    keep = may_contain(bits, key)
+                    key, row, first = key[keep], row[keep], first[keep]
+                last = np.minimum(first + size, bounds[row + 1])
+                a, b = slot[first], slot[last]
+                literals, inner = (last - first) - (b - a), named[last] - named[first]
+                keep = np.full(len(key), True) if exact else (b > a) & (literals >= LITERALS)
+                if names:
+                    keep &= inner > 0
+                wordy = literals + inner >= LITERALS
+                key, row, first, last, a, b, wordy = (x[keep] for x in (key, row, first, last, a, b, wordy))
+                ends = np.concatenate([[0], np.cumsum(b - a)])
+                inside = np.arange(ends[-1]) - np.repeat(ends[:-1] - a, b - a)
+                yield pa.record_batch({
+                    "id": ids.take(pa.array(row + first_row)), "window": key.view(np.int64), "at": first - bounds[row], "words": last - first,
+                    "exact": np.full(len(key), exact), "wordy": wordy,
+                    "fillers": pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(value[filled[inside]].view(np.int64))),
+                })
+
+
+def template_windows(texts: DataFrame, id_column: str, sizes: list[int], among: DataFrame | None = None) -> DataFrame:
+    """(id, window, at, words, exact, wordy, fillers) of the windows of ``texts`` with ``sizes`` words; with ``among``, only those that may be in it.
+
+    ``exact`` windows are hashes of the actual words, others of the template; ``wordy`` ones have enough words besides numbers and units.
+    """
     bits = texts.sparkSession.sparkContext.broadcast(None if among is None else membership_bits(among, "window"))
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from _windows(batch.column(1), batch.column(0), window, bits.value)
+            yield from _windows(batch.column(1), batch.column(0), sizes, bits.value)
 
-    return texts.select(F.col(id_column).cast("long").alias("id"), "text").mapInArrow(rows, "id long, window long, at long, fillers array<long>")
+    kinds = "id long, window long, at long, words long, exact boolean, wordy boolean, fillers array<long>"
+    return texts.select(F.col(id_column).cast("long").alias("id"), "text").mapInArrow(rows, kinds)
 
 
 def leaks(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW, run: int = RUN) -> DataFrame:
     """(doc_id, item_id, windows, reworded): each benchmark item that a document holds.
 
-    ``benchmark`` has item_id and text. An item is held when ``run`` of its template windows, or
-    all if it has fewer, stand in the document in the same order and distance. Where the fillers
-    are inconsistent, only windows with the item's own fillers count. ``reworded`` tells that some filler differs. An item with fewer words than a window
-    is one shorter window and matches a document that says just that. Without doc_id or text
+    ``benchmark`` has item_id and text. An item is held when ``run`` of its windows, or all if it
+    has fewer, stand in the document word for word, in the same order and distance. It is also
+    held when as many of its windows with enough plain words stand there with consistent
+    fillers. ``reworded`` tells that some filler differs. An item with fewer words than a window
+    is one shorter window, so a single word is found wherever it stands. Without doc_id or text
     nothing is found. Repeated rows give the same leak once.
     """
-    items = written(template_windows(benchmark, "item_id", window).select(F.col("id").alias("item_id"), "window", F.col("at").alias("item_at"), F.col("fillers").alias("item_fillers")).distinct(), "benchmark")
-    needed = items.groupBy("item_id").agg(F.least(F.countDistinct("item_at"), F.lit(run)).alias("needed"))
-    found = template_windows(documents, "doc_id", window, items).where("id IS NOT NULL").withColumnRenamed("id", "doc_id")
-    hits = written(found.join(items, "window").withColumn("shift", F.col("at") - F.col("item_at")).distinct(), "hits")
+    items = template_windows(benchmark, "item_id", [window]).select(F.col("id").alias("item_id"), "window", "words", "wordy", F.col("at").alias("item_at"), F.col("fillers").alias("item_fillers"))
+    items = written(items.distinct(), "benchmark")
+    least = lambda places: F.least(F.countDistinct(places), F.lit(run))
+    needed = items.groupBy("item_id").agg(least(F.col("item_at")).alias("needed"), least(F.when(F.col("wordy"), F.col("item_at"))).alias("needed_wordy"))
+    short = [r["words"] for r in items.where(F.col("words") < window).select("words").distinct().collect()]
+    found = template_windows(documents, "doc_id", [window, *short], items).where("id IS NOT NULL").select(F.col("id").alias("doc_id"), "window", "at", "exact", "fillers")
+    hits = found.join(items, "window").select(
+        "doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("shift"), "item_at", "wordy", "item_fillers", F.when(F.col("exact"), F.col("item_fillers")).otherwise(F.col("fillers")).alias("fillers")
+    )
+    hits = written(hits.distinct(), "hits")
 
     place = ["doc_id", "item_id", "shift"]
     pairs = hits.select(*place, F.explode(F.arrays_zip("item_fillers", "fillers")).alias("pair")).select(*place, "pair.*").distinct()
     clash = pairs.groupBy(*place, "item_fillers").agg(F.count("*").alias("n")).where("n > 1").select(*place).distinct()
     same = F.col("fillers") == F.col("item_fillers")
-    windows = hits.groupBy(*place, "item_at").agg(F.bool_or(same).alias("same"), F.bool_or(~same).alias("reworded"))
-    counted = windows.groupBy(*place).agg(F.count("*").alias("all"), F.count_if("same").alias("same"), F.bool_or("reworded").alias("reworded"))
+    windows = hits.groupBy(*place, "item_at").agg(F.bool_or(same).alias("same"), F.bool_or("wordy").alias("wordy"), F.bool_or(~same).alias("reworded"))
+    counted = windows.groupBy(*place).agg(F.count("*").alias("all"), F.count_if("same").alias("same"), F.count_if("wordy").alias("wordy"), F.bool_or("reworded").alias("reworded"))
     counted = counted.join(clash.withColumn("clash", F.lit(True)), place, "left").withColumn("windows", F.when(F.col("clash"), F.col("same")).otherwise(F.col("all")))
     return (
-        counted.join(needed, "item_id").where("windows >= needed")
+        counted.join(needed, "item_id").where("same >= needed OR (clash IS NULL AND wordy > 0 AND wordy >= needed_wordy)")
         .groupBy("doc_id", "item_id").agg(F.max("windows").alias("windows"), F.bool_and("reworded").alias("reworded"))
     )

@@ -174,6 +174,15 @@ def test_a_changed_name_does_not_hide_a_copy(spark):
     assert [(r.doc_id, r.item_id, r.reworded) for r in found] == [(1, 9, True)]
 
 
+def test_short_and_numeric_questions_are_leaks(spark):
+    items = {1: "who painted the night watch", 2: "12 + 30 = 42, 42 + 17 = 59, 59 + 8 = 67, 67 + 5 = 72", 3: "add 7 and 8", 4: "days of rain fall here in one wet April"}
+    plain = prose(random.Random(9), 60)
+    texts = [*(f"{plain} so {t}. {plain}" for t in items.values()), f"{plain} 12 + 30 = 43, 43 + 17 = 60, 60 + 8 = 68, 68 + 5 = 73", f"{plain} add 7 and 9", plain, f"{plain} 5 {items[4]}"]
+    docs = spark.createDataFrame(list(enumerate(texts, 1)), "doc_id long, text string")
+    found = decontaminate.leaks(docs, spark.createDataFrame(list(items.items()), "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id, r.reworded) for r in found} == {(i, i, False) for i in items} | {(8, 4, False)}
+
+
 def test_mix_meets_targets(spark, empty):
     docs = spark.range(6000).select(F.col("id").alias("doc_id"), F.lit("t").alias("text"), F.when(F.col("id") % 10 > 0, F.lit("big")).otherwise(F.lit("small")).alias("source"))
     counts = {r.source: r["count"] for r in mixing.mixed(docs, {"big": 1, "small": 1}).groupBy("source").count().collect()}
