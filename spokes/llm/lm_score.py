@@ -3,12 +3,13 @@
 Smoothed n-grams of bytes become an automaton: a state is a context, an arc the log-probability
 of the next byte, and a failure arc leads to the next shorter context. With failure arcs
 resolved, one pass from left to right carries the state and adds up arc weights. Texts of one
-batch are walked in step, one array operation per character position.
+batch are walked in step, one array operation per character position. The automaton holds the
+most frequent contexts; where a text leaves them, the n-gram is looked up in the table of all arcs.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -21,7 +22,7 @@ from spokes.llm.shared import written
 
 ORDER = 5  # bytes of an n-gram
 DISCOUNT = 0.75  # taken from every count for bytes not seen in a context
-STATES = 16384  # contexts kept, the most frequent first; the automaton has 2 KB for each
+STATES = 16384  # contexts that every task holds, the most frequent first, 2 KB for each; others are looked up by a join
 FREQUENT_WORDS = 1 << 18  # words whose counts every task holds; others are looked up by a join
 WALK_BYTES = 4 << 20
 END = 10  # the end of a text; other whitespace is one space
@@ -29,11 +30,15 @@ END_WORD = np.uint64(0x454E44)
 
 
 class Automaton(NamedTuple):
-    """Arc weights (log10) and target states, 256 arcs for each state; a state is numbered by its first arc."""
+    """Arc weights (log10) and target states, 256 arcs for each state; a state is numbered by its first arc.
+
+    States from ``full`` on are contexts of full length, whose weights are final.
+    """
 
     weight: np.ndarray
     target: np.ndarray
     start: int
+    full: int
 
 
 def spelled(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -63,8 +68,22 @@ def _ngrams(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield at.counted(packed[real])
 
 
-def train_automaton(texts: DataFrame, states: int = STATES) -> Automaton:
-    """The automaton of ``texts`` (text): every n-gram counts, and the most frequent contexts become states."""
+def context_of(gram: Column, length: Column) -> Column:
+    """The ``length`` bytes before the last one of a packed n-gram."""
+    return F.call_function("shiftrightunsigned", gram, F.lit(8)).bitwiseAND(F.call_function("shiftleft", F.lit(1).cast("long"), length * 8) - 1)
+
+
+def by_length(grams: DataFrame) -> DataFrame:
+    """``grams`` (gram and others) once for every length of context, with length, context and next."""
+    rows = grams.withColumn("length", F.explode(F.sequence(F.lit(0), F.lit(ORDER - 1))))
+    return rows.withColumns({"context": context_of(F.col("gram"), F.col("length")), "next": F.col("gram").bitwiseAND(255)})
+
+
+def train_automaton(texts: DataFrame, states: int = STATES) -> tuple[Automaton, DataFrame, DataFrame]:
+    """The automaton of ``texts`` (text), all arcs (length, context, next, n) and all contexts (length, context, total, kinds).
+
+    Every n-gram counts, and the most frequent contexts become states.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -72,13 +91,28 @@ def train_automaton(texts: DataFrame, states: int = STATES) -> Automaton:
                 yield pa.record_batch({"gram": found.view(np.int64), "n": counts})
 
     grams = written(texts.select("text").mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")), "ngrams")
-    lengths = F.explode(F.sequence(F.lit(0), F.lit(ORDER - 1))).alias("length")
-    context = F.call_function("shiftrightunsigned", F.col("gram"), F.lit(8)).bitwiseAND(F.call_function("shiftleft", F.lit(1).cast("long"), F.col("length") * 8) - 1)
-    arcs = grams.select("gram", "n", lengths).select("length", context.alias("context"), F.col("gram").bitwiseAND(255).alias("next"), "n").groupBy("length", "context", "next").agg(F.sum("n").alias("n"))
-    arcs = written(arcs, "arcs")
-    top = arcs.groupBy("length", "context").agg(F.sum("n").alias("total")).orderBy(F.desc("total"), "length", "context").limit(states)
+    arcs = written(by_length(grams).groupBy("length", "context", "next").agg(F.sum("n").alias("n")), "arcs")
+    contexts = written(arcs.groupBy("length", "context").agg(F.sum("n").alias("total"), F.count("*").alias("kinds")), "contexts")
+    top = contexts.orderBy(F.desc("total"), "length", "context").limit(states)
     held = arcs.join(F.broadcast(top.select("length", "context")), ["length", "context"]).toArrow()
-    return build_automaton(*(held[c].to_numpy() for c in ("length", "context", "next", "n")))
+    return build_automaton(*(held[c].to_numpy() for c in ("length", "context", "next", "n"))), arcs, contexts
+
+
+def gram_weights(grams: DataFrame, arcs: DataFrame, contexts: DataFrame) -> DataFrame:
+    """(gram, weight): the log10 probability of each n-gram's last byte after the others, by the rule of ``build_automaton``."""
+
+    def counted(some: Column, sent: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        rows = by_length(grams).where(some).join(sent(contexts.where(some)), ["length", "context"])
+        return rows.join(sent(arcs.where(some)), ["length", "context", "next"], "left")
+
+    # Few contexts are shorter than two bytes, and each has a large share of the n-grams.
+    levels = counted(F.col("length") < 2, F.broadcast).union(counted(F.col("length") >= 2, lambda table: table))
+    level = F.struct("length", F.coalesce("n", F.lit(0)).alias("n"), "total", "kinds")
+    chance = F.aggregate(
+        F.array_sort(F.collect_list(level)), F.lit(1 / 256),
+        lambda below, x: (F.greatest(x["n"] - F.lit(DISCOUNT), F.lit(0.0)) + F.lit(DISCOUNT) * x["kinds"] * below) / x["total"],
+    )
+    return levels.groupBy("gram").agg(F.log10(chance).alias("weight"))
 
 
 def build_automaton(length: np.ndarray, context: np.ndarray, following: np.ndarray, n: np.ndarray) -> Automaton:
@@ -105,43 +139,55 @@ def build_automaton(length: np.ndarray, context: np.ndarray, following: np.ndarr
         target[i] = 0 if fail is None else target[fail]
         for byte in range(256) if fail is None else np.flatnonzero(counts[i]):
             target[i, byte] = longest(grown, ((value << 8) | int(byte)) & ((1 << 8 * grown) - 1))
-    return Automaton(np.log10(chance).astype(np.float32), target * np.int32(256), 256 * longest(ORDER - 1, int.from_bytes(b" " * (ORDER - 1))))
+    return Automaton(np.log10(chance).astype(np.float32), target * np.int32(256), 256 * longest(ORDER - 1, int.from_bytes(b" " * (ORDER - 1))), 256 * sum(size < ORDER - 1 for size, _ in names))
+
 
+def walk(column: pa.Array, model: Automaton) -> tuple[np.ndarray, pa.Array]:
+    """The log10 probability of every text, and the n-grams that it leaves out, whose contexts the automaton lacks.
 
-def walk(column: pa.Array, model: Automaton) -> np.ndarray:
-    """The log10 probability of every text, all texts of a run advancing together."""
+    All texts of a run advance together.
+    """
     weight, target = model.weight.ravel(), model.target.ravel()
-    scores = []
+    scores, counts, grams = [np.zeros(0)], [np.zeros(1, np.int64)], [np.zeros(0, np.int64)]
     for _, data, offsets in at.slices(column, WALK_BYTES):
         text, ends = spelled(data, offsets)
         sizes = np.diff(ends)
         order = np.argsort(-sizes, kind="stable")
         begin, left = ends[:-1][order], np.searchsorted(-sizes[order], -np.arange(sizes.max()), side="left")
         state = np.full(len(order), model.start, np.int32)
-        total = np.zeros(len(order))
+        path = np.empty(len(text), np.int32)
         for i, active in enumerate(left):
-            arc = state[:active] + text[begin[:active] + i]
-            total[:active] += weight[arc]
+            spot = begin[:active] + i
+            arc = state[:active] + text[spot]
+            path[spot] = arc
             state[:active] = target[arc]
-        out = np.empty(len(order))
-        out[order] = total
-        scores.append(out)
-    return np.concatenate(scores) if scores else np.zeros(0)
+        outside = np.flatnonzero(path < model.full)
+        found = weight[path].astype(np.float64)
+        found[outside] = 0
+        scores.append(np.add.reduceat(found, ends[:-1]))
+        row = np.searchsorted(ends, outside, side="right") - 1
+        packed = np.zeros(len(outside), np.int64)
+        for i in range(ORDER):
+            packed |= np.where(outside - i >= ends[row], text[outside - i], 32).astype(np.int64) << 8 * i
+        counts.append(np.bincount(row, minlength=len(sizes)))
+        grams.append(packed)
+    lists = pa.ListArray.from_arrays(pa.array(np.cumsum(np.concatenate(counts)).astype(np.int32)), pa.array(np.concatenate(grams)))
+    return np.concatenate(scores), lists
 
 
-def scored(documents: DataFrame, learn: Column) -> DataFrame:
+def scored(documents: DataFrame, learn: Column, states: int = STATES) -> DataFrame:
     """(doc_id, learned, n_tokens, n_known, train_tokens, base_score, score) per row of ``documents``.
 
     The rows where ``learn`` is true train both models. Tokens are words between ASCII
     whitespace, A-Z lower-cased, then one end. ``base_score`` adds up log10 of the token's
     smoothed share of all training tokens (half a count for every distinct token and one more);
-    ``n_known`` counts the tokens seen in training. ``score`` is the automaton's log10
-    probability. A NULL text is empty and has just the end. Repeated rows each get a row; with
+    ``n_known`` counts the tokens seen in training. ``score`` is the log10
+    probability by all n-grams; ``states`` decides how many contexts every task holds, not the result. A NULL text is empty and has just the end. Repeated rows each get a row; with
     nothing to learn from, every token is unknown.
     """
     rows = documents.select("doc_id", F.coalesce(learn, F.lit(False)).alias("learned"), "text")
     taught = rows.where("learned")
-    model = train_automaton(taught)
+    model, arcs, contexts = train_automaton(taught, states)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -171,15 +217,20 @@ def scored(documents: DataFrame, learn: Column) -> DataFrame:
             tokens, found, partial, rare = (np.concatenate(p) for p in zip(*parts))
             ends = np.concatenate([[0], np.cumsum(tokens - found - (end == 0))]).astype(np.int32)
             lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(rare))
-            yield pa.record_batch([batch.column(0), batch.column(1), pa.array(tokens), pa.array(found), pa.array(partial), lists, pa.array(walk(batch.column(2), automaton))], names=["doc_id", "learned", "n_tokens", "found", "partial", "rare", "score"])
+            walked, outside = walk(batch.column(2), automaton)
+            yield pa.record_batch([batch.column(0), batch.column(1), pa.array(tokens), pa.array(found), pa.array(partial), lists, pa.array(walked), outside], names=["doc_id", "learned", "n_tokens", "found", "partial", "rare", "walked", "outside"])
 
     kind = documents.schema["doc_id"].dataType.simpleString()
-    first = rows.mapInArrow(score, f"doc_id {kind}, learned boolean, n_tokens long, found long, partial double, rare array<long>, score double")
+    first = rows.mapInArrow(score, f"doc_id {kind}, learned boolean, n_tokens long, found long, partial double, rare array<long>, walked double, outside array<long>")
     first = written(first.withColumn("row", F.monotonically_increasing_id()), "scores")
     # A rare word that wasn't seen in training adds log10 of half a count.
     looked_up = first.select("row", F.explode("rare").alias("word")).join(words, "word").groupBy("row").agg(F.count("*").alias("more"), F.sum(F.log10(F.col("n") + 0.5)).alias("logged"))
     more = F.coalesce("more", F.lit(0))
     base = F.col("partial") + F.coalesce("logged", F.lit(0.0)) + (F.size("rare") - more) * float(np.log10(0.5)) - F.col("n_tokens") * float(np.log10(divisor))
-    return first.join(looked_up, "row", "left").select(
-        "doc_id", "learned", "n_tokens", (F.col("found") + more).alias("n_known"), F.lit(sums["tokens"]).cast("long").alias("train_tokens"), base.alias("base_score"), "score"
+    outside = written(first.select("row", F.explode("outside").alias("gram")).groupBy("row", "gram").agg(F.count("*").alias("times")), "outside")
+    weights = written(gram_weights(outside.select("gram").distinct(), arcs, contexts), "weights")
+    unwalked = outside.join(weights, "gram", "left").groupBy("row").agg(F.sum(F.col("times") * F.coalesce("weight", F.lit(float(np.log10(1 / 256))))).alias("unwalked"))
+    score = (F.col("walked") + F.coalesce("unwalked", F.lit(0.0))).alias("score")
+    return first.join(looked_up, "row", "left").join(unwalked, "row", "left").select(
+        "doc_id", "learned", "n_tokens", (F.col("found") + more).alias("n_known"), F.lit(sums["tokens"]).cast("long").alias("train_tokens"), base.alias("base_score"), score
     )

@@ -125,6 +125,11 @@ def test_base_score_and_language_model(docs):
     assert all(r.score < 0 for r in got) and {r.train_tokens for r in got} == {total}
 
 
+def test_rare_contexts_count_in_full(docs):
+    scores = [sorted(r.score for r in lm_score.scored(docs, F.col("doc_id") % 3 != 1, states).collect()) for states in (30, lm_score.STATES)]
+    assert scores[0] == pytest.approx(scores[1], rel=1e-5)
+
+
 def test_automaton_probabilities_add_up():
     model = lm_score.build_automaton(*map(np.array, zip((0, 0, 97, 5), (0, 0, 98, 3), (1, 97, 98, 2), (1, 98, 97, 1))))
     assert np.allclose((10.0 ** model.weight).sum(axis=1), 1, atol=1e-4)
