@@ -16,14 +16,22 @@ ASSIGN = r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']
 ASSIGNED_CHARS = 6
 ACCESS = r"AKIA[A-Z0-9]{16,}"
 HEX = r"[0-9a-f]{24,}"
-# A candidate has a letter and stands alone: no letter, digit or key character on either side.
-CANDIDATE = r"(?<![\w+/=.-])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{16,}(?![\w+/=-])"
 PRIOR = 5.0  # observations that a character's overall share counts for
 MARGIN = 0.5  # natural log units per character
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 KINDS = ("assign", "access", "hex", "random")
 
 
+def candidate(joining: str) -> str:
+    """A pattern for whole runs of letters, digits, '_', '+', '-' and ``joining``, with a letter; anything else separates them."""
+    run = f"A-Za-z0-9_+{joining}-"
+    return f"(?<![{run}])(?=[0-9_+{joining}-]*[A-Za-z])[{run}]{{16,}}(?![{run}])"
+
+
+# '/' and '=' may belong to a key or stand before it, so a run counts as a whole and in parts.
+CANDIDATES = (candidate("/="), candidate("/"), candidate(""))
+
+
 def found(text: Column, pattern: str, kind: str) -> Column:
     """Leftmost non-overlapping matches as an array of (start, order, kind, end, value), in code points."""
     matches, between = F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.split(text, pattern, -1)
@@ -52,7 +60,7 @@ def known_secrets(text: Column) -> Column:
 def labelled_samples(documents: DataFrame) -> DataFrame:
     """(value, random) from the corpus itself: what known patterns hold, against all other long identifiers."""
     text = F.coalesce("text", F.lit(""))
-    candidates = documents.select(F.explode(F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(0))).alias("value"))
+    candidates = documents.select(F.explode(F.regexp_extract_all(text, F.lit(CANDIDATES[0]), F.lit(0))).alias("value"))
     return candidates.withColumn("random", F.col("value").rlike(f"^({ACCESS}|{HEX})$"))
 
 
@@ -89,16 +97,17 @@ def secrets(documents: DataFrame, ratios: Column, margin: float = MARGIN) -> Dat
     """(doc_id, base, spans) per document: spans of the known patterns, and those together with random strings.
 
     A span is (start, order, kind, end, value) with offsets in code points. A random string
-    that overlaps a known span isn't reported again. A NULL or empty text has none; repeated
+    that overlaps a known span isn't reported again, nor is a part of a longer random string. A NULL or empty text has none; repeated
     rows each get a row; other columns are ignored.
     """
     text = F.coalesce("text", F.lit(""))
-    known = documents.select("doc_id", known_secrets(text).alias("base"), found(text, CANDIDATE, "random").alias("candidates"))
-    fresh = F.filter(
-        "candidates",
-        lambda c: (randomness(c["value"], ratios) > margin) & ~F.exists("base", lambda b: (b["start"] < c["end"]) & (c["start"] < b["end"])),
-    )
-    return known.select("doc_id", "base", F.array_sort(F.concat("base", fresh)).alias("spans"))
+    candidates = F.array_distinct(F.concat(*[found(text, pattern, "random") for pattern in CANDIDATES]))
+    known = documents.select("doc_id", known_secrets(text).alias("base"), candidates.alias("candidates"))
+    overlap = lambda a, b: (a["start"] < b["end"]) & (b["start"] < a["end"])
+    fresh = F.filter("candidates", lambda c: (randomness(c["value"], ratios) > margin) & ~F.exists("base", lambda b: overlap(b, c)))
+    scored = known.select("doc_id", "base", fresh.alias("fresh"))
+    widest = F.filter("fresh", lambda c: ~F.exists("fresh", lambda w: overlap(w, c) & (F.length(w["value"]) > F.length(c["value"]))))
+    return scored.select("doc_id", "base", F.array_sort(F.concat("base", widest)).alias("spans"))
 
 
 def span_list(spans: Column) -> Column:

@@ -152,6 +152,19 @@ def test_known_secrets_equal_a_plain_search(spark):
     assert held.where((secret_scan.randomness(F.col("value"), ratios) > secret_scan.MARGIN) == (F.col("label") == 1)).count() >= 40
 
 
+def test_random_strings_after_separators(spark):
+    # The keys are made up for this test.
+    key, slashed = "zX9kQ2vLw8RtY4uB7nMa1Gc5", "zX9kQ2vLw8R/tY4uB7nMa1Gc5"
+    before = ["app.auth=", "client.id=", "sk.", "https://hooks.slack.com/services/T0AB/B0CD/", "administration.configuration_manager_service=", "auth:"]
+    texts = [b + k for b in before for k in (key, slashed)]
+    df = spark.createDataFrame([*enumerate(texts), (99, "www.administration.com/configuration/internationalization=responsibilities")], "doc_id long, text string")
+    samples = spark.createDataFrame([("".join(random.Random(i).choices(secret_scan.ALPHABET, k=24)), True) for i in range(80)] + [("configuration_manager_service", False), ("internationalization", False), ("responsibilities", False), ("administration", False)] * 30, "value string, random boolean")
+    spans = {r.doc_id: [(x.start, x.end) for x in r.spans] for r in secret_scan.secrets(df, secret_scan.train(samples)).collect()}
+    assert spans.pop(99) == []
+    for i, text in enumerate(texts):
+        assert any(a <= len(before[i // 2]) and b == len(text) for a, b in spans[i]), text
+
+
 def test_licence_places(spark):
     texts = ["Released under the MIT License. mit\nlicense", "MIT-licenses", "GNU General  Public License, version 3", "Licensed under CC BY-NC 4.0.", None, "", "the license"]
     df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
