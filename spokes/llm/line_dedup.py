@@ -2,7 +2,7 @@
 
 A line's tokens are its runs of five words. They are ordered by rarity and only a prefix is
 indexed, since two lines that match must share a token there. Lines that meet are verified,
-with sizes ruling pairs out first, and of every group of matching lines the earliest stays.
+and a line goes only if an earlier one itself matches it.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokes.llm.ngram_join import as_lists, linked_sets, ngram_sets, set_id, word_rarity
+from spokes.llm.ngram_join import as_lists, ngram_sets, set_id, sets_after_a_match, word_rarity
 from spokes.llm.shared import may_contain, membership_bits, written
 
 WORDS = 5
@@ -76,25 +76,26 @@ def without_repeated_lines(documents: DataFrame, similarity_pct: int = SIMILARIT
     """``documents`` with every line gone that repeats an earlier one, and how many went as ``lines_removed``.
 
     Lines match when their sets of five-word runs (a shorter line is one run) have a Jaccard
-    similarity of ``similarity_pct`` percent or more, A-Z lower-cased. Of lines that match,
-    directly or through others, the first by doc_id and place stays. Lines of fewer than
+    similarity of ``similarity_pct`` percent or more, A-Z lower-cased. Earlier is by doc_id
+    and place; a line that no earlier one matches stays. Lines of fewer than
     ``min_words`` words stay. Rows that repeat a document's id and text lose the same lines;
     rows without doc_id come last; a NULL text stays NULL.
     """
     rarity = word_rarity(documents)
     lines = written(line_places(documents, rarity, similarity_pct, min_words), "lines")
     order = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "copy", "place")
-    classes = written(lines.groupBy("set_id").agg(F.count("*").alias("places"), F.min(order).alias("first")), "classes")
+    classes = lines.groupBy("set_id").agg(F.count("*").alias("places"), F.min(order).alias("first"))
+    classes = written(classes.orderBy("first").withColumn("id", F.monotonically_increasing_id()), "classes")  # ids ascend with the first place
 
     def keys_of(members: DataFrame) -> DataFrame:
-        return chosen_lines(documents, rarity, min_words, classes.join(members, "set_id").select("set_id", "first.copy"))
-
-    index = lines.select(F.explode("leading").alias("token"), F.col("set_id").alias("id"))
-    labels = linked_sets(index, keys_of, similarity_pct).withColumnRenamed("id", "set_id")
-    repeated = classes.join(labels, "set_id", "left").where("places > 1 OR component IS NOT NULL").withColumn("component", F.coalesce("component", "set_id"))
-    kept = repeated.groupBy("component").agg(F.min("first").alias("kept"))
-    decided = written(repeated.join(kept, "component").select("set_id", "kept"), "repeated")
-    gone = lines.join(decided, "set_id").where(order != F.col("kept")).groupBy("doc_id", "copy").agg(F.collect_set("place").alias("gone_lines"))
+        wanted = written(classes.join(members.withColumnRenamed("set_id", "id"), "id").select("set_id", "id", "first.copy"), "wanted")
+        return chosen_lines(documents, rarity, min_words, wanted).join(wanted, "set_id").select(F.col("id").alias("set_id"), "keys")
+
+    index = lines.where(F.size("leading") > 0).join(classes, "set_id").select(F.explode("leading").alias("token"), "id")
+    matched = sets_after_a_match(index, keys_of, similarity_pct).withColumn("matched", F.lit(True))
+    repeated = classes.join(matched, "id", "left").where("places > 1 OR matched")
+    decided = written(repeated.select("set_id", F.when(F.col("matched").isNull(), F.col("first")).alias("kept")), "repeated")
+    gone = lines.join(decided, "set_id").where(F.col("kept").isNull() | (order != F.col("kept"))).groupBy("doc_id", "copy").agg(F.collect_set("place").alias("gone_lines"))
     gone = written(gone.select(F.col("doc_id").alias("gone_doc_id"), F.col("copy").alias("gone_copy"), "gone_lines"), "gone")
 
     text = documents["text"]

@@ -10,7 +10,7 @@ can share inside and outside the centre. No match is lost.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokes.llm.shared import written
@@ -54,26 +54,52 @@ def centre_pairs(members: DataFrame) -> DataFrame:
     return members.where("id <> centre").select("id", F.col("centre").alias("hub")).distinct()
 
 
+def beside_centre(members: DataFrame, central: DataFrame) -> DataFrame:
+    """``members`` other than centres, with how many tokens they have ``inside`` their centre and can share ``outside`` it."""
+    inside = central.select("id", F.col("hub").alias("centre"), F.col("shared").alias("inside"))
+    found = members.where("centre IS NULL OR id <> centre").join(inside, ["id", "centre"], "left").fillna(0, ["inside"])
+    return found.withColumn("outside", F.col("common") - F.col("inside"))
+
+
+def may_match(similarity_pct: int) -> Column:
+    """Whether the bounds let the members ``a`` and ``b`` of one group match."""
+    overlap = similarity_pct / (100 + similarity_pct) * (F.col("a.size") + F.col("b.size"))
+    shared = F.least("a.inside", "b.inside") + F.least("a.outside", "b.outside")
+    return (F.abs(F.col("a.similarity") - F.col("b.similarity")) <= 1 - similarity_pct / 100 + 1e-9) & (shared >= overlap - 1e-6)
+
+
+def closest_before(members: DataFrame, central: DataFrame, matched: DataFrame) -> DataFrame:
+    """(id, hub) pairs of each member not in ``matched`` (id) with the earlier one of its group that has most in common with the centre."""
+    earlier = Window.partitionBy("hub").orderBy("id").rowsBetween(Window.unboundedPreceding, -1)
+    share = F.struct((F.col("inside") / F.col("size")).alias("share"), "id")
+    best = beside_centre(members.where("centre IS NOT NULL"), central).select("id", F.max(share).over(earlier)["id"].alias("best"))
+    return best.where("best IS NOT NULL").join(matched, "id", "left_anti").select("id", F.col("best").alias("hub")).distinct()
+
+
+def open_before(members: DataFrame, central: DataFrame, matched: DataFrame, similarity_pct: int) -> DataFrame:
+    """(id, hub) pairs still open: members not in ``matched`` (id) with every earlier one of their group that the bounds allow."""
+    found = written(beside_centre(members, central).join(matched.withColumn("matched", F.lit(True)), "id", "left"), "members")
+    row = F.struct("id", "size", "similarity", "inside", "outside")
+    pairs = found.where("matched IS NULL").select("hub", row.alias("a")).join(found.select("hub", row.alias("b")), "hub")
+    return pairs.where((F.col("a.id") > F.col("b.id")) & may_match(similarity_pct)).select("a.id", F.col("b.id").alias("hub")).distinct()
+
+
 def open_pairs(members: DataFrame, central: DataFrame, labels: DataFrame, similarity_pct: int) -> DataFrame:
     """(id, hub) pairs still open: ``members`` of one group that are in different components so far.
 
     ``central`` has id, hub and shared of the pairs with centres; ``labels`` has id and component.
     What two sets share lies in the centre or outside it, which bounds it from both parts.
     """
-    inside = central.select("id", F.col("hub").alias("centre"), F.col("shared").alias("inside"))
     main = labels.select(F.col("id").alias("main"), F.col("component").alias("main_label"))
     found = (
-        members.where("centre IS NULL OR id <> centre").join(inside, ["id", "centre"], "left").fillna(0, ["inside"])
-        .withColumn("main", F.coalesce("centre", "hub")).join(labels, "id", "left").join(main, "main", "left")
-        .withColumn("label", F.coalesce("component", "id")).withColumn("outside", F.col("common") - F.col("inside"))
+        beside_centre(members, central).withColumn("main", F.coalesce("centre", "hub")).join(labels, "id", "left").join(main, "main", "left")
+        .withColumn("label", F.coalesce("component", "id"))
     )
     found = written(found.withColumn("loose", F.col("label") != F.coalesce("main_label", "main")), "members")
     row = F.struct("id", "size", "similarity", "label", "inside", "outside")
-    overlap = similarity_pct / (100 + similarity_pct) * (F.col("a.size") + F.col("b.size"))
     return (
         found.where("loose").select("hub", row.alias("a")).join(found.select("hub", row.alias("b")), "hub")
-        .where((F.col("a.label") != F.col("b.label")) & (F.abs(F.col("a.similarity") - F.col("b.similarity")) <= 1 - similarity_pct / 100 + 1e-9))
-        .where(F.least("a.inside", "b.inside") + F.least("a.outside", "b.outside") >= overlap - 1e-6)
+        .where((F.col("a.label") != F.col("b.label")) & may_match(similarity_pct))
         .select(F.greatest("a.id", "b.id").alias("id"), F.least("a.id", "b.id").alias("hub")).distinct()
     )
 

@@ -160,6 +160,28 @@ def overlap_counts(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     )
 
 
+def compared(pairs: DataFrame, sets: DataFrame, similarity_pct: int) -> DataFrame:
+    """(id, size, hub, shared, similarity, linked) for ``pairs`` (id, hub)."""
+    union = F.col("n_id") + F.col("n_hub") - F.col("shared")
+    return overlap_counts(pairs, sets).select(
+        "id", F.col("n_id").alias("size"), "hub", "shared", (F.col("shared") / union).alias("similarity"), (100 * F.col("shared") >= similarity_pct * union).alias("linked")
+    )
+
+
+def sets_after_a_match(index: DataFrame, keys_of: Callable[[DataFrame], DataFrame], similarity_pct: int) -> DataFrame:
+    """(id) of the sets in ``index`` (token, id) that match one with a smaller id; ``keys_of`` as in ``linked_sets``."""
+    pairs = written(links.hub_pairs(index), "pairs")
+    sets = written(keys_of(pairs.select(F.explode(F.array("id", "hub")).alias("set_id")).distinct()), "sets")
+    first = written(compared(pairs, sets, similarity_pct), "compared")
+    members = written(links.unsettled(first, sets, similarity_pct), "members")
+    central = written(compared(links.centre_pairs(members), sets, similarity_pct), "compared")
+    matched = written(first.union(central).where("linked").select(F.greatest("id", "hub").alias("id")).distinct(), "matched")
+    for open_pairs in (links.closest_before, lambda *found: links.open_before(*found, similarity_pct)):
+        rest = written(open_pairs(members, central, matched), "pairs")
+        matched = written(matched.union(compared(rest, sets, similarity_pct).where("linked").select("id")).distinct(), "matched")
+    return matched
+
+
 def linked_sets(index: DataFrame, keys_of: Callable[[DataFrame], DataFrame], similarity_pct: int) -> DataFrame:
     """(id, component) of the sets in ``index`` (token, id) that match another one, directly or through others.
 
@@ -167,22 +189,15 @@ def linked_sets(index: DataFrame, keys_of: Callable[[DataFrame], DataFrame], sim
     """
     pairs = written(links.hub_pairs(index), "pairs")
     sets = written(keys_of(pairs.select(F.explode(F.array("id", "hub")).alias("set_id")).distinct()), "sets")
-
-    def compare(pairs: DataFrame) -> DataFrame:
-        union = F.col("n_id") + F.col("n_hub") - F.col("shared")
-        return overlap_counts(pairs, sets).select(
-            "id", F.col("n_id").alias("size"), "hub", "shared", (F.col("shared") / union).alias("similarity"), (100 * F.col("shared") >= similarity_pct * union).alias("linked")
-        )
-
-    first = written(compare(pairs), "compared")
+    first = written(compared(pairs, sets, similarity_pct), "compared")
     members = written(links.unsettled(first, sets, similarity_pct), "members")
-    central = written(compare(links.centre_pairs(members)), "compared")
+    central = written(compared(links.centre_pairs(members), sets, similarity_pct), "compared")
     found = first.union(central).where("linked").select("id", "hub")
     labels = links.components(found)
     rest = written(links.open_pairs(members, central, labels, similarity_pct), "pairs")
     if rest.isEmpty():
         return labels
-    return links.components(found.union(compare(rest).where("linked").select("id", "hub")))
+    return links.components(found.union(compared(rest, sets, similarity_pct).where("linked").select("id", "hub")))
 
 
 def ngram_components(documents: DataFrame, words: int = WORDS, similarity_pct: int = SIMILARITY_PCT) -> DataFrame:

@@ -93,6 +93,22 @@ def test_repeated_lines_equal_all_pairs(docs):
     assert texts == want | {(r.doc_id, None) for r in docs.where("text IS NULL").collect()}
 
 
+def test_lines_without_an_earlier_match_stay(spark):
+    rng = random.Random(6)
+    words = [f"w{i}" for i in range(48)]
+    lines = [" ".join(words[i : i + 40]) for i in (0, 8, 4)]  # the third matches both others, which don't match
+    for _ in range(60):
+        copy = [f"v{i}" for i in range(60)]
+        for i in rng.sample(range(60), rng.choice((0, 1, 2, 3))):
+            copy[i] = f"x{rng.random()}"
+        lines.append(" ".join(copy))
+    sets = [shingles(x) for x in lines]
+    kept = [i for i, s in enumerate(sets) if not any(100 * len(s & t) >= 75 * len(s | t) for t in sets[:i])]
+    assert kept[:2] == [0, 1] and 2 not in kept
+    out = line_dedup.without_repeated_lines(spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")).collect()
+    assert sorted(r.doc_id for r in out if not r.lines_removed) == kept
+
+
 def test_fingerprints_recover_the_difference(spark):
     rng = random.Random(1)
     rows = []
