@@ -4,7 +4,7 @@ The incidence matrix has a row per distinct n-gram set and a column per n-gram.
 ordered by rarity, and of each row only as many leading columns are indexed as a match must
 touch (a bound from the row's size). Rows that meet there are multiplied block by block: a
 block is one hub row and a bounded number of rows to compare with it; the product
-accumulates their overlap counts, and a pair whose sizes rule a match out is dropped first.
+accumulates their overlap counts, and pairs without a hub or centre are bounded by size first.
 """
 
 from __future__ import annotations
