@@ -7,14 +7,15 @@ so the cost is a few array passes whatever the number of words.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 
 SLICE_BYTES = 1 << 20
 
-LOWER = np.arange(256, dtype=np.uint8)
+EXACT = np.arange(256, dtype=np.uint8)
+LOWER = EXACT.copy()
 LOWER[65:91] += 32
 
 # True for the bytes that separate words.
@@ -61,7 +62,7 @@ def slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, np
 
     A longer text makes a run of its own, so memory follows the longest single text.
     """
-    column = column.cast(pa.large_string()).fill_null("").cast(pa.large_binary())
+    column = column.cast(pa.large_binary()).fill_null(b"")
     if not len(column):
         return
     _, offsets, data = column.buffers()
@@ -74,8 +75,8 @@ def slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, np
         first = last
 
 
-def words(data: np.ndarray, offsets: np.ndarray, separators: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """(hash, row, start byte, end byte) of each word, in order."""
+def words(data: np.ndarray, offsets: np.ndarray, separators: np.ndarray, fold: np.ndarray = LOWER) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(hash, row, start byte, end byte) of each word, in order; bytes that ``fold`` maps to the same one are equal."""
     edge = np.zeros(len(data) + 1, bool)
     edge[offsets] = True
     gap = separators[data]
@@ -86,11 +87,19 @@ def words(data: np.ndarray, offsets: np.ndarray, separators: np.ndarray) -> tupl
     start, end = np.flatnonzero(inside & before), np.flatnonzero(inside & after) + 1
     power, inverse = _BYTES.upto(len(data) + 1)
     total = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_CODES[LOWER[data]] * power[: len(data)], dtype=np.uint64, out=total[1:])
+    np.cumsum(_CODES[fold[data]] * power[: len(data)], dtype=np.uint64, out=total[1:])
     value = mix((total[end] - total[start]) * inverse[start])
     return value, np.searchsorted(offsets, start, side="right") - 1, start, end
 
 
+def byte_hashes(data: np.ndarray) -> Callable[[np.ndarray, np.ndarray | int], np.ndarray]:
+    """A function that hashes the bytes from ``start`` on, ``size`` of them, for arrays of places in ``data``."""
+    power, inverse = _BYTES.upto(len(data) + 1)
+    total = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_CODES[data] * power[: len(data)], dtype=np.uint64, out=total[1:])
+    return lambda start, size: mix((total[start + size] - total[start]) * inverse[start])
+
+
 def row_bounds(rows: np.ndarray, count: int) -> np.ndarray:
     """Where each of ``count`` rows begins in ``rows``, which ascends; one more entry than rows."""
     return np.searchsorted(rows, np.arange(count + 1))

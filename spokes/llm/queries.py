@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokes.llm import decontaminate, fingerprints, language, license_scan, line_dedup, lm_score, mixing, ngram_join, quality, secret_scan
+from spokes.llm import decontaminate, fingerprints, language, license_scan, line_dedup, lm_score, mixing, ngram_join, periodic_runs, quality, secret_scan, shared_passages, turn_trie
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -93,3 +93,26 @@ def near_documents(spark: SparkSession, root: str) -> DataFrame:
     return ngram_join.ngram_components(_table(spark, root, "documents"))
 
 
+def phrase_runs(documents: DataFrame) -> DataFrame:
+    """Per document: how many runs of a repeated phrase it has, the one with most repetitions, and digests of all runs and of the text without them."""
+    more = lambda a, b: a["length"] * b["period"] - b["length"] * a["period"]
+    order = lambda a, b: F.when(more(a, b) != 0, -F.signum(more(a, b))).when(a["start"] != b["start"], F.signum(a["start"] - b["start"])).otherwise(F.signum(a["period"] - b["period"])).cast("int")
+    line = lambda r: F.concat(F.concat_ws(",", r["start"].cast("string"), r["length"].cast("string"), r["period"].cast("string")), F.lit("\n"))
+    found = periodic_runs.periodic_runs(documents).withColumn("top", F.get(F.array_sort("runs", order), 0))
+    return found.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "top.start", "top.length", "top.period", F.floor(1000 * F.col("top.length") / F.col("top.period")).cast("long").alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform("runs", line), ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def conversation_openings(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Every distinct opening of the conversations, and what storing it once saves."""
+    return turn_trie.prefix_trie(turns, conversations)
+
+
+def documents_without_shared_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Per document: how much of it stands elsewhere too, and a digest of the rest."""
+    found = shared_passages.without_shared_passages(_table(spark, root, "documents"))
+    return found.select(
+        "doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).cast("long").alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256")
+    )
