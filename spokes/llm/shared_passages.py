@@ -173,7 +173,8 @@ def repeated_spans(documents: DataFrame, size: int) -> DataFrame:
 
     found = written(documents.select(text_key(), "text").mapInArrow(cut, "key long, first long, last long, shift int, context long, segment long"), "segments")
     groups = found.groupBy("context").agg(F.count("*").alias("n"), F.min("segment").alias("least"), F.max("segment").alias("most")).where("n > 1")
-    found = written(found.join(groups.select("context", (F.col("least") != F.col("most")).alias("mixed")), "context"), "segments")
+    groups = written(groups.select("context", (F.col("least") != F.col("most")).alias("mixed")), "contexts")  # by itself, so that a frequent context can be split in the join
+    found = written(found.join(groups, "context"), "segments")
 
     # Equal segments are one text of a collection; a segment that occurs twice is repeated as a whole.
     kinds = found.where("mixed").groupBy("context", "segment").agg(F.count("*").alias("n"), F.min(F.struct("key", "first", "last", "shift")).alias("place"))
