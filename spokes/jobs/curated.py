@@ -172,3 +172,18 @@ def kpi_views(spark: SparkSession, root: str) -> DataFrame:
         batch.refresh(raw, wh, as_of)
         shown += [_measures(spark, view, as_of) for view in DASHBOARD_VIEWS]
     return reduce(DataFrame.unionByName, shown)
+
+
+def stream_merge_rentals(spark: SparkSession, root: str) -> DataFrame:
+    """The rental fact after merging the streamed rental lines month by month; ends when all lines are merged."""
+    from spokes.streaming.merging import COLUMNS, rental_fact, start_rental_merge
+
+    wh, raw = Warehouse.fresh(spark, "stream_merge_rentals"), raw_tables(spark, root)
+    stored = {
+        "stations": wh.replace(V.validate_stations(raw.stations, AS_OF), VALIDATED, "stations_valid"),
+        "bikes": wh.replace(V.validate_bikes(raw.bikes, AS_OF), VALIDATED, "bikes_valid"),
+        "users": wh.replace(V.validate_users(raw.users, AS_OF), VALIDATED, "users_valid"),
+    }
+    merge = start_rental_merge(spark, root, wh, lambda: V.Validated(**stored, rentals=None), lambda: AS_OF, processing_time=None)
+    merge.awaitTermination()
+    return rental_fact(wh).read().select(*COLUMNS)

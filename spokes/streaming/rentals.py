@@ -9,26 +9,35 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokes.functions.parse import epoch_seconds, to_double, to_rounded_long, to_utc_timestamp, utc_wall
 from spokes.operators.quality import first_failure
 from spokes.plans.warehouse import Warehouse
-from spokes.tables import FILE_COL, LOADED_COL, ROW_COL
+from spokes.tables import FILE_COL, LOADED_COL, RENTALS, ROW_COL
 
+RAW_SCHEMA = RENTALS.text_schema().add(FILE_COL, "string").add(ROW_COL, "long").add(LOADED_COL, "timestamp")
 
-def raw_rental_stream(spark: SparkSession, root: str, table: str = "raw_rentals") -> DataFrame:
-    """The raw rentals table under ``root`` as a stream.
+
+def raw_rental_stream(spark: SparkSession, root: str, table: str = "raw_rentals", max_files: int | None = None) -> DataFrame:
+    """The raw rentals table under ``root`` as a stream, ``max_files`` of its files at a time if set.
 
     A table stored as a folder of part files is streamed from that folder; otherwise every
-    file named like the table is read, in subfolders too.
+    file named like the table is read, in subfolders too. Before there is either, the stream waits for a
+    file or folder directly under ``root``.
     """
     folder = f"{root.rstrip('/')}/{table}.parquet"
+    limit = {"maxFilesPerTrigger": str(max_files)} if max_files else {}
     if Warehouse(spark, root).is_folder(folder):
-        return spark.readStream.schema(spark.read.parquet(folder).schema).parquet(folder)
+        return spark.readStream.schema(spark.read.parquet(folder).schema).options(**limit).parquet(folder)
     named = {"pathGlobFilter": f"{table}.parquet", "recursiveFileLookup": "true"}
-    return spark.readStream.schema(spark.read.options(**named).parquet(root).schema).options(**named).parquet(root)
+    try:
+        schema = spark.read.options(**named).parquet(root).schema
+    except AnalysisException:  # nothing has landed
+        return spark.readStream.schema(RAW_SCHEMA).options(**limit).parquet(f"{folder}*")
+    return spark.readStream.schema(schema).options(**named, **limit).parquet(root)
 
 
 def quarantine_reason() -> Column:
