@@ -74,6 +74,26 @@ def set_id(keys: np.ndarray) -> int:
     return int(np.bitwise_xor.reduce(at.mix(keys, len(keys)))) >> 1
 
 
+def size_classes(similarity_pct: int) -> np.ndarray:
+    """Where classes of set sizes begin: sets that match are in one class or in neighbouring ones."""
+    starts = [1]
+    while starts[-1] < 1 << 40:
+        starts.append(-(-starts[-1] * 100 // similarity_pct) + (similarity_pct == 100))
+    return np.array(starts)
+
+
+def indexed_columns(keys: np.ndarray, similarity_pct: int, classes: np.ndarray) -> np.ndarray:
+    """The columns to index a row of the matrix by, each combined with a size class.
+
+    In its own class, a row of n columns has as many of its rarest ones as any match must touch. In the class above it meets
+    only larger rows, with which it shares more, so fewer do.
+    """
+    n = len(keys)
+    own = int(np.searchsorted(classes, n, side="right"))
+    shared = -(-similarity_pct * n // 100), -(-2 * similarity_pct * n // (100 + similarity_pct))
+    return np.concatenate([at.mix(keys[: n - least + 1], own + i) for i, least in enumerate(shared)])
+
+
 def key_of_document() -> Column:
     """doc_id to look a document up by; rows without one share -1."""
     return F.coalesce(F.col("doc_id").cast("long"), F.lit(-1).cast("long")).alias("doc_id")
@@ -90,7 +110,7 @@ def incidence(documents: DataFrame, rarity: np.ndarray, words: int, similarity_p
 
     ``leading`` has the columns to index. Copies of a set that the same task has met leave it empty.
     """
-    table = documents.sparkSession.sparkContext.broadcast(rarity)
+    table, classes = documents.sparkSession.sparkContext.broadcast(rarity), size_classes(similarity_pct)
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         met: set[int] = set()
@@ -101,7 +121,7 @@ def incidence(documents: DataFrame, rarity: np.ndarray, words: int, similarity_p
                 own = set_id(keys) if n else None
                 sizes.append(n)
                 ids.append(own)
-                leading.append(keys[:0] if not n or own in met else keys[: n - (similarity_pct * n + 99) // 100 + 1])
+                leading.append(keys[:0] if not n or own in met else indexed_columns(keys, similarity_pct, classes))
                 met.add(own)
             yield pa.record_batch({"doc_id": batch.column(0), "n_shingles": pa.array(sizes, pa.int64()), "set_id": pa.array(ids, pa.int64()), "leading": as_lists(leading)})
 
