@@ -187,3 +187,12 @@ def stream_merge_rentals(spark: SparkSession, root: str) -> DataFrame:
     merge = start_rental_merge(spark, root, wh, lambda: V.Validated(**stored, rentals=None), lambda: AS_OF, processing_time=None)
     merge.awaitTermination()
     return rental_fact(wh).read().select(*COLUMNS)
+
+
+def held_rentals(spark: SparkSession, root: str) -> DataFrame:
+    """Rentals held back for a missing rider, bike or station, and when each was released into the fact."""
+    from spokes.plans import propagation
+
+    wh = Warehouse.fresh(spark, "held_rentals")
+    states = propagation.refresh_changed(raw_tables(spark, root), wh)
+    return wh.replace(propagation.held_rentals(states.read()), CURATED, "rentals_held")

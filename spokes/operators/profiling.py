@@ -79,25 +79,16 @@ def batch_audit(raw_rentals: DataFrame) -> DataFrame:
 
 
 def late_arrival_report(raw_rentals: DataFrame) -> DataFrame:
-    """Per load batch: parsable lines, lines started more than a day before the load date, and the worst delay.
+    """Per load batch: lines with a start time, those that started more than a day before the load date, and the worst delay.
 
-    A day's trips land the next day, so a one-day difference is on time and the worst
-    delay is reported only for batches with late lines.
+    A day's trips land the next day, so a one-day difference is on time. A load without late lines has a
+    delay of 0, and one without any start time has zeros.
     """
-    lines = distinct_lines(raw_rentals).select(
-        LOADED_COL,
-        F.to_date(to_utc_timestamp("start_time")).alias("start_date"),
-        F.to_date(utc_wall(LOADED_COL)).alias("load_date"),
-    ).filter(F.col("start_date").isNotNull())
-    lag_days = F.datediff("load_date", "start_date")
-    per = lines.groupBy(F.col(LOADED_COL).alias("load_time")).agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.count_if(lag_days > 1).alias("late_lines"),
-        F.max(lag_days).alias("_max_days"),
+    lag_days = F.datediff(F.to_date(utc_wall(LOADED_COL)), F.to_date(to_utc_timestamp("start_time")))
+    lines = distinct_lines(raw_rentals).select(F.col(LOADED_COL).alias("load_time"), lag_days.alias("lag"))
+    return lines.groupBy("load_time").agg(
+        F.count("lag").alias("lines"), F.count_if(F.col("lag") > 1).alias("late_lines"), F.coalesce(F.max(F.when(F.col("lag") > 1, F.col("lag"))), F.lit(0)).cast("int").alias("max_lateness_days")
     )
-    # The worst delay when some line is late; otherwise 0, or negative only when every start follows the load date.
-    worst = F.when(F.col("late_lines") > 0, F.col("_max_days")).otherwise(F.least(F.col("_max_days"), F.lit(0)))
-    return per.select("load_time", "lines", "late_lines", worst.cast("int").alias("max_lateness_days"))
 
 
 def rental_corrections(raw_rentals: DataFrame) -> DataFrame:
