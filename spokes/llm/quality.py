@@ -43,6 +43,7 @@ def features(column: pa.Array) -> Iterator[np.ndarray]:
     letters = FEATURES - HABITS
     for _, data, offsets in at.slices(column):
         gram = trigrams(data) % letters if len(data) > 2 else np.zeros(0, np.int64)
+        ends = np.repeat(offsets[1:], np.diff(offsets))
         word, row, start, end = at.words(data, offsets, at.WHITESPACE)
         bounds = at.row_bounds(row, len(offsets) - 1)
         capital = (data[start] >= 65) & (data[start] <= 90) if len(start) else np.zeros(0, bool)
@@ -54,8 +55,9 @@ def features(column: pa.Array) -> Iterator[np.ndarray]:
         for a in range(0, len(offsets) - 1, BLOCK):
             b = min(a + BLOCK, len(offsets) - 1)
             lo, hi = offsets[a], max(offsets[a], offsets[b] - 2)
+            own = np.arange(lo, hi) + 2 < ends[lo:hi]  # a trigram ends in the text where it begins
             at_row = np.repeat(np.arange(b - a), np.diff(offsets[a : b + 1]))[: hi - lo]
-            out = np.bincount(at_row * FEATURES + gram[lo:hi], minlength=(b - a) * FEATURES).reshape(b - a, FEATURES).astype(np.float32)
+            out = np.bincount(at_row[own] * FEATURES + gram[lo:hi][own], minlength=(b - a) * FEATURES).reshape(b - a, FEATURES).astype(np.float32)
             own = row[bounds[a] : bounds[b]] - a
             for i, habit in enumerate(habits):
                 out[:, letters + i] = np.bincount(own, habit[bounds[a] : bounds[b]], minlength=b - a)
@@ -92,6 +94,7 @@ def fit(documents: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Space:
     """The space of ``labels`` (doc_id, label 0 or 1), of which at most ``sample`` rows are used, chosen by hash."""
     chosen = labels.where("label IS NOT NULL AND doc_id IS NOT NULL").dropDuplicates(["doc_id"]).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
     texts = documents.select("doc_id", "text").join(F.broadcast(chosen.select("doc_id", F.col("label").cast("int").alias("label"))), "doc_id")
+    texts = texts.groupBy("doc_id", "label").agg(F.min("text").alias("text"))  # one text per label, also where doc_ids repeat
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
