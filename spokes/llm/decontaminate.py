@@ -22,6 +22,7 @@ from spokes.llm import arrow_text as at
 from spokes.llm.shared import may_contain, membership_bits, written
 
 WINDOW = 8  # words
+SHORT = 4  # an item of fewer words is found only where a text says nothing else
 LITERALS = 4  # words that a window needs besides placeholders to be found reworded
 RUN = 6  # matching windows that make a leak: a run of 13 words; all of them for a shorter question
 UNITS = (
@@ -95,16 +96,16 @@ def _windows(column: pa.Array, ids: pa.Array, sizes: list[int], bits: np.ndarray
                 ends = np.concatenate([[0], np.cumsum(b - a)])
                 inside = np.arange(ends[-1]) - np.repeat(ends[:-1] - a, b - a)
                 yield pa.record_batch({
-                    "id": ids.take(pa.array(row + first_row)), "window": key.view(np.int64), "at": first - bounds[row], "words": last - first,
+                    "id": ids.take(pa.array(row + first_row)), "window": key.view(np.int64), "at": first - bounds[row], "words": last - first, "alone": np.diff(bounds)[row] == last - first,
                     "exact": np.full(len(key), exact), "wordy": wordy,
                     "fillers": pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(value[filled[inside]].view(np.int64))),
                 })
 
 
 def template_windows(texts: DataFrame, id_column: str, sizes: list[int], among: DataFrame | None = None) -> DataFrame:
-    """(id, window, at, words, exact, wordy, fillers) of the windows of ``texts`` with ``sizes`` words; with ``among``, only those that may be in it.
+    """(id, window, at, words, alone, exact, wordy, fillers) of the windows of ``texts`` with ``sizes`` words; with ``among``, only those that may be in it.
 
-    ``exact`` windows are hashes of the actual words, others of the template; ``wordy`` ones have enough words besides numbers and units.
+    ``alone`` windows are all of their text. ``exact`` ones are hashes of the actual words, others of the template; ``wordy`` ones have enough words besides numbers and units.
     """
     bits = texts.sparkSession.sparkContext.broadcast(None if among is None else membership_bits(among, "window"))
 
@@ -112,7 +113,7 @@ def template_windows(texts: DataFrame, id_column: str, sizes: list[int], among:
         for batch in batches:
             yield from _windows(batch.column(1), batch.column(0), sizes, bits.value)
 
-    kinds = "id long, window long, at long, words long, exact boolean, wordy boolean, fillers array<long>"
+    kinds = "id long, window long, at long, words long, alone boolean, exact boolean, wordy boolean, fillers array<long>"
     return texts.select(F.col(id_column).cast("long").alias("id"), "text").mapInArrow(rows, kinds)
 
 
@@ -123,7 +124,8 @@ def leaks(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW, run:
     has fewer, stand in the document word for word, in the same order and distance. It is also
     held when as many of its windows with enough plain words stand there with consistent
     fillers. ``reworded`` tells that some filler differs. An item with fewer words than a window
-    is one shorter window, so a single word is found wherever it stands. Without doc_id or text
+    is one shorter window; one with fewer than ``SHORT`` words is held only by a text that is nothing
+    else, as such words stand in many texts by chance. Without doc_id or text
     nothing is found. Repeated rows give the same leak once.
     """
     items = template_windows(benchmark, "item_id", [window]).select(F.col("id").alias("item_id"), "window", "words", "wordy", F.col("at").alias("item_at"), F.col("fillers").alias("item_fillers"))
@@ -131,8 +133,8 @@ def leaks(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW, run:
     least = lambda places: F.least(F.countDistinct(places), F.lit(run))
     needed = items.groupBy("item_id").agg(least(F.col("item_at")).alias("needed"), least(F.when(F.col("wordy"), F.col("item_at"))).alias("needed_wordy"))
     short = [r["words"] for r in items.where(F.col("words") < window).select("words").distinct().collect()]
-    found = template_windows(documents, "doc_id", [window, *short], items).where("id IS NOT NULL").select(F.col("id").alias("doc_id"), "window", "at", "exact", "fillers")
-    hits = found.join(items, "window").select(
+    found = template_windows(documents, "doc_id", [window, *short], items).where("id IS NOT NULL").select(F.col("id").alias("doc_id"), "window", "at", "alone", "exact", "fillers")
+    hits = found.join(items, "window").where((F.col("words") >= SHORT) | F.col("alone")).select(
         "doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("shift"), "item_at", "wordy", "item_fillers", F.when(F.col("exact"), F.col("item_fillers")).otherwise(F.col("fillers")).alias("fillers")
     )
     hits = written(hits.distinct(), "hits")
