@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from spokes.llm.shared import written
 
 SEED = 17
+COPIES_AT_ONCE = 1024
 STEP_RATE = 8.0
 
 
@@ -73,11 +74,13 @@ def mixed(documents: DataFrame, weights: dict[str, float] | None = None, size: f
     The rates are a written table of one row per source, so the planner knows its size: it is
     broadcast only when small, and otherwise the join splits a source that holds many rows.
     """
-    rates = source_rates(documents, weights, size).select(F.col("source").alias("rated_source"), "rate")
-    held = documents.join(rates, documents["source"].eqNullSafe(rates["rated_source"]), "left")
-    copies = poisson_count(F.coalesce("rate", F.lit(0.0)), F.col("doc_id"), F.xxhash64(documents["text"]), seed=seed)
+    rates = source_rates(documents, weights, size).select(F.col("source").alias("__source"), F.col("rate").alias("__rate"))
+    held = documents.join(rates, documents["source"].eqNullSafe(rates["__source"]), "left")
+    copies = poisson_count(F.coalesce("__rate", F.lit(0.0)), F.col("doc_id"), F.xxhash64(documents["text"]), seed=seed)
     columns = [documents[c] for c in documents.columns if c != "copy_number"]
-    repeated = held.select(*columns, copies.alias("__copies")).where("__copies > 0").select(
-        *[c for c in documents.columns if c != "copy_number"], F.explode(F.sequence(F.lit(1).cast("long"), "__copies")).alias("copy_number")
-    )
+    names = [c for c in documents.columns if c != "copy_number"]
+    counted = held.select(*columns, copies.alias("__copies")).where("__copies > 0")
+    # In two steps, so that a row with very many copies makes no long array.
+    parts = counted.select("*", F.explode(F.sequence(F.lit(1).cast("long"), "__copies", F.lit(COPIES_AT_ONCE).cast("long"))).alias("__first"))
+    repeated = parts.select(*names, F.explode(F.sequence("__first", F.least("__copies", F.col("__first") + COPIES_AT_ONCE - 1))).alias("copy_number"))
     return repeated.orderBy(F.xxhash64(F.lit(seed), "copy_number", "doc_id"), "doc_id", "copy_number")
