@@ -15,12 +15,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokes.llm.ngram_join import as_lists, ngram_sets, set_id, sets_after_a_match, word_rarity
+from spokes.llm.ngram_join import as_lists, indexed_columns, ngram_sets, set_id, sets_after_a_match, size_classes, word_rarity
 from spokes.llm.shared import may_contain, membership_bits, written
 
 WORDS = 5
 SIMILARITY_PCT = 75
-MIN_WORDS = 3
+MIN_WORDS = 1
 
 
 def line_sets(column: pa.Array, rarity: np.ndarray, min_words: int) -> Iterator[tuple[int, int, np.ndarray]]:
@@ -37,18 +37,18 @@ def line_places(documents: DataFrame, rarity: np.ndarray, similarity_pct: int, m
 
     ``copy`` tells rows of one doc_id apart by their text. Lines that the same task has met before leave ``leading`` empty.
     """
-    table = documents.sparkSession.sparkContext.broadcast(rarity)
+    table, classes = documents.sparkSession.sparkContext.broadcast(rarity), size_classes(similarity_pct)
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         met: set[int] = set()
         for batch in batches:
             found, places, ids, leading = [], [], [], []
             for row, place, keys in line_sets(batch.column(2), table.value, min_words):
-                own, n = set_id(keys), len(keys)
+                own = set_id(keys)
                 found.append(row)
                 places.append(place)
                 ids.append(own)
-                leading.append(keys[:0] if own in met else keys[: n - (similarity_pct * n + 99) // 100 + 1])
+                leading.append(keys[:0] if own in met else indexed_columns(keys, similarity_pct, classes))
                 met.add(own)
             whose = pa.array(found, pa.int64())
             yield pa.record_batch({"doc_id": batch.column(0).take(whose), "copy": batch.column(1).take(whose), "place": pa.array(places, pa.int32()), "set_id": pa.array(ids, pa.int64()), "leading": as_lists(leading)})
@@ -77,8 +77,8 @@ def without_repeated_lines(documents: DataFrame, similarity_pct: int = SIMILARIT
 
     Lines match when their sets of five-word runs (a shorter line is one run) have a Jaccard
     similarity of ``similarity_pct`` percent or more, A-Z lower-cased. Earlier is by doc_id
-    and place; a line that no earlier one matches stays. Lines of fewer than
-    ``min_words`` words stay. Rows that repeat a document's id and text lose the same lines;
+    and place; a line that no earlier one matches stays. A line of up to five words matches
+    only the same words. Lines of fewer than ``min_words`` words stay, blank ones always. Rows that repeat a document's id and text lose the same lines;
     rows without doc_id come last; a NULL text stays NULL.
     """
     rarity = word_rarity(documents)
@@ -95,14 +95,15 @@ def without_repeated_lines(documents: DataFrame, similarity_pct: int = SIMILARIT
     matched = sets_after_a_match(index, keys_of, similarity_pct).withColumn("matched", F.lit(True))
     repeated = classes.join(matched, "id", "left").where("places > 1 OR matched")
     decided = written(repeated.select("set_id", F.when(F.col("matched").isNull(), F.col("first")).alias("kept")), "repeated")
-    gone = lines.join(decided, "set_id").where(F.col("kept").isNull() | (order != F.col("kept"))).groupBy("doc_id", "copy").agg(F.collect_set("place").alias("gone_lines"))
-    gone = written(gone.select(F.col("doc_id").alias("gone_doc_id"), F.col("copy").alias("gone_copy"), "gone_lines"), "gone")
+    gone = lines.join(decided, "set_id").where(F.col("kept").isNull() | (order != F.col("kept"))).groupBy("doc_id", "copy").agg(F.collect_set("place").alias("places"))
+    gone = written(gone.select(F.col("doc_id").alias("__gone_id"), F.col("copy").alias("__gone_copy"), F.col("places").alias("__gone_lines")), "gone")
 
     text = documents["text"]
-    held = documents.join(gone, documents["doc_id"].eqNullSafe(gone["gone_doc_id"]) & (F.xxhash64(text) == gone["gone_copy"]), "left")
-    left = F.array_join(F.filter(F.split(text, "\n"), lambda _, i: ~F.array_contains("gone_lines", i)), "\n")
-    changed = F.when(F.col("gone_lines").isNull(), text).otherwise(left).alias("text")
+    held = documents.join(gone, documents["doc_id"].eqNullSafe(gone["__gone_id"]) & (F.xxhash64(text) == gone["__gone_copy"]), "left")
+    lines_left = F.array_except(F.sequence(F.lit(0), F.size(F.split(text, "\n", -1)) - 1), "__gone_lines")
+    left = F.array_join(F.transform(lines_left, lambda i: F.get(F.split(text, "\n", -1), i)), "\n")
+    changed = F.when(F.col("__gone_lines").isNull(), text).otherwise(left).alias("text")
     return held.select(
         *[changed if c == "text" else documents[c] for c in documents.columns if c != "lines_removed"],
-        F.when(F.col("gone_lines").isNull(), 0).otherwise(F.size("gone_lines")).cast("long").alias("lines_removed"),
+        F.when(F.col("__gone_lines").isNull(), 0).otherwise(F.size("__gone_lines")).cast("long").alias("lines_removed"),
     )

@@ -82,7 +82,7 @@ def test_ngram_groups_equal_all_pairs(docs):
 
 def test_repeated_lines_equal_all_pairs(docs):
     rows = [r for r in docs.select("doc_id", "text").distinct().collect() if r.text is not None]
-    lines = sorted((r.doc_id is None, r.doc_id or 0, i, line) for r in rows for i, line in enumerate(r.text.split("\n")) if len(line.split()) >= 3)
+    lines = sorted((r.doc_id is None, r.doc_id or 0, i, line) for r in rows for i, line in enumerate(r.text.split("\n")) if line.split())
     first = groups([shingles(x[3]) for x in lines], list(range(len(lines))))
     gone = {x[:3] for i, x in enumerate(lines) if first[i] != i}
     assert gone
@@ -266,3 +266,27 @@ def test_pipeline_keeps_columns(spark, docs, tmp_path, texts):
     kept = {r.doc_id for r in docs.collect()}
     assert 5 in kept and 6 not in kept and 10 not in kept
     assert corpus_pipeline.run(spark, str(tmp_path)).count() > 0
+
+
+def test_a_score_does_not_depend_on_other_rows(spark):
+    rng = random.Random(8)
+    rows = [(i, prose(rng, rng.choice((1, 4, 60))) if i % 2 else "$$ CLICK !! " * rng.randint(1, 9)) for i in range(300)]
+    docs = spark.createDataFrame([*rows, (1, "another text of this id")], "doc_id long, text string")
+    space = quality.fit(docs, docs.selectExpr("doc_id", "doc_id % 2 AS label").where("doc_id < 200"))
+    assert len(space.labels) == 200
+    scores = lambda df: {(r.doc_id, r.text): r.quality_score for r in quality.with_quality(df, space).collect()}
+    among, moved, alone = scores(docs), scores(docs.repartition(7)), scores(docs.where("doc_id = 3"))
+    assert moved == pytest.approx(among, abs=1e-4) and alone == pytest.approx({k: v for k, v in among.items() if k[0] == 3}, abs=1e-4)
+
+
+def test_very_short_items_are_leaks_only_by_themselves(spark):
+    docs = spark.createDataFrame([(1, "yes, we said so"), (2, "Yes!"), (3, "the answer is yes")], "doc_id long, text string")
+    items = spark.createDataFrame([(7, "Yes")], "item_id long, text string")
+    assert [(r.doc_id, r.item_id) for r in decontaminate.leaks(docs, items).collect()] == [(2, 7)]
+
+
+def test_columns_named_like_helpers_are_kept(spark):
+    docs = spark.createDataFrame([(1, "same line here\nown words", "a"), (2, "same line here", "b")], "doc_id long, text string, source string").selectExpr("*", "7 AS rate", "8 AS gone_lines")
+    assert {(r.text, r.gone_lines) for r in line_dedup.without_repeated_lines(docs).collect()} == {("same line here\nown words", 8), ("", 8)}
+    many = mixing.mixed(docs, {"a": 1.0}, size=2000)
+    assert {r.rate for r in many.select("rate").distinct().collect()} == {7} and many.select("copy_number").distinct().count() == many.count() > 3500
