@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokes.llm.ngram_join import as_lists, indexed_columns, ngram_sets, set_id, sets_after_a_match, size_classes, word_rarity
+from spokes.llm.ngram_join import LEADING_TYPE, NO_LEADING, as_leading, as_lists, leading_columns, ngram_sets, promising_index, set_id, sets_after_a_match, size_classes, word_rarity
 from spokes.llm.shared import may_contain, membership_bits, written
 
 WORDS = 5
@@ -48,13 +48,13 @@ def line_places(documents: DataFrame, rarity: np.ndarray, similarity_pct: int, m
                 found.append(row)
                 places.append(place)
                 ids.append(own)
-                leading.append(keys[:0] if own in met else indexed_columns(keys, similarity_pct, classes))
+                leading.append(NO_LEADING if own in met else leading_columns(keys, similarity_pct, classes))
                 met.add(own)
             whose = pa.array(found, pa.int64())
-            yield pa.record_batch({"doc_id": batch.column(0).take(whose), "copy": batch.column(1).take(whose), "place": pa.array(places, pa.int32()), "set_id": pa.array(ids, pa.int64()), "leading": as_lists(leading)})
+            yield pa.record_batch({"doc_id": batch.column(0).take(whose), "copy": batch.column(1).take(whose), "place": pa.array(places, pa.int32()), "set_id": pa.array(ids, pa.int64()), "leading": as_leading(leading)})
 
     kind = documents.schema["doc_id"].dataType.simpleString()
-    return documents.select("doc_id", F.xxhash64("text").alias("copy"), "text").mapInArrow(rows, f"doc_id {kind}, copy long, place int, set_id long, leading array<long>")
+    return documents.select("doc_id", F.xxhash64("text").alias("copy"), "text").mapInArrow(rows, f"doc_id {kind}, copy long, place int, set_id long, leading {LEADING_TYPE}")
 
 
 def chosen_lines(documents: DataFrame, rarity: np.ndarray, min_words: int, wanted: DataFrame) -> DataFrame:
@@ -91,7 +91,7 @@ def without_repeated_lines(documents: DataFrame, similarity_pct: int = SIMILARIT
         wanted = written(classes.join(members.withColumnRenamed("set_id", "id"), "id").select("set_id", "id", "first.copy"), "wanted")
         return chosen_lines(documents, rarity, min_words, wanted).join(wanted, "set_id").select(F.col("id").alias("set_id"), "keys")
 
-    index = lines.where(F.size("leading") > 0).join(classes, "set_id").select(F.explode("leading").alias("token"), "id")
+    index = promising_index(lines.where("leading.own > 0").join(classes, "set_id").select("id", "leading"))
     matched = sets_after_a_match(index, keys_of, similarity_pct).withColumn("matched", F.lit(True))
     repeated = classes.join(matched, "id", "left").where("places > 1 OR matched")
     decided = written(repeated.select("set_id", F.when(F.col("matched").isNull(), F.col("first")).alias("kept")), "repeated")

@@ -11,10 +11,11 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokes.llm import arrow_text as at
@@ -26,6 +27,7 @@ SIMILARITY_PCT = 75
 RARITY_BITS = 20  # the rarity table has 2**20 cells whatever the vocabulary
 FREQUENT_WORDS = 400_000  # words that may fill it, the most frequent first
 BLOCK_ROWS = 500
+SHARED_PCT = 6  # of a row's columns are indexed beyond what a match must touch, so that matches touch as many more
 
 
 def word_rarity(documents: DataFrame) -> np.ndarray:
@@ -82,16 +84,57 @@ def size_classes(similarity_pct: int) -> np.ndarray:
     return np.array(starts)
 
 
-def indexed_columns(keys: np.ndarray, similarity_pct: int, classes: np.ndarray) -> np.ndarray:
+class Leading(NamedTuple):
     """The columns to index a row of the matrix by, each combined with a size class.
 
-    In its own class, a row of n columns has as many of its rarest ones as any match must touch. In the class above it meets
-    only larger rows, with which it shares more, so fewer do.
+    In its ``own`` class, a row has as many of its rarest columns as any match must touch, and some more. In the class
+    above it meets only larger rows, with which it shares more, so fewer do. Because of the columns added, rows that
+    match have at least ``least`` indexed columns in common, or ``least_above`` in the class above.
     """
+
+    tokens: np.ndarray
+    own: int
+    least: int
+    least_above: int
+
+
+NO_LEADING = Leading(np.zeros(0, np.uint64), 0, 0, 0)
+LEADING_TYPE = "struct<tokens: array<long>, own: int, least: int, least_above: int>"
+
+
+def leading_columns(keys: np.ndarray, similarity_pct: int, classes: np.ndarray) -> Leading:
+    """``Leading`` for one row's ascending columns."""
     n = len(keys)
     own = int(np.searchsorted(classes, n, side="right"))
+    least = [1 + int(classes[max(c, 0)]) * SHARED_PCT // 100 for c in (own - 2, own - 1)]  # by the smallest size in each group
     shared = -(-similarity_pct * n // 100), -(-2 * similarity_pct * n // (100 + similarity_pct))
-    return np.concatenate([at.mix(keys[: n - least + 1], own + i) for i, least in enumerate(shared)])
+    parts = [at.mix(keys[: n - s + more], own + i) for i, (s, more) in enumerate(zip(shared, least))]
+    return Leading(np.concatenate(parts), len(parts[0]), *least)
+
+
+def as_leading(rows: list[Leading]) -> pa.Array:
+    """An Arrow column of LEADING_TYPE."""
+    numbers = [pa.array([getattr(r, c) for r in rows], pa.int32()) for c in Leading._fields[1:]]
+    return pa.StructArray.from_arrays([as_lists([r.tokens for r in rows]), *numbers], list(Leading._fields))
+
+
+def promising_index(rows: DataFrame) -> DataFrame:
+    """(token, id) of ``rows`` (id, leading) that have enough indexed columns in common with others to match any.
+
+    Rows that share only a passage drop out here, before anything is compared. Copies of a row count once.
+    """
+    rows = rows.where("leading.own > 0")
+    slot = lambda above: F.call_function("shiftleft", F.col("id"), F.lit(1)) + F.when(above, 1).otherwise(0)  # a row in its own class, or in the one above
+    index = rows.select("id", "leading.own", F.posexplode("leading.tokens").alias("nth", "token")).select("token", slot(F.col("nth") >= F.col("own")).alias("slot"))
+    everyone = Window.partitionBy("token")
+    met = index.select("slot", (F.min("slot").over(everyone) != F.max("slot").over(everyone)).alias("met")).where("met").groupBy("slot").agg(F.count("*").alias("n"))
+    sizes = rows.groupBy("id").agg(F.count("*").alias("copies"), F.max("leading.least").alias("least"), F.max("leading.least_above").alias("least_above"))
+    needs = sizes.select("id", "copies", F.inline(F.array(F.struct(F.lit(False).alias("above"), F.col("least")), F.struct(F.lit(True).alias("above"), F.col("least_above").alias("least")))))
+    kept = needs.withColumn("slot", slot(F.col("above"))).join(met, "slot").where(F.col("n") >= F.col("least") * F.col("copies"))
+    kept = written(kept.groupBy("id").agg(F.bool_or(~F.col("above")).alias("in_own"), F.bool_or("above").alias("in_above")), "promising")
+    tokens, own = F.col("leading.tokens"), F.col("leading.own")
+    chosen = F.when(F.col("in_own") & F.col("in_above"), tokens).when(F.col("in_own"), F.slice(tokens, F.lit(1), own)).otherwise(F.slice(tokens, own + 1, F.size(tokens)))
+    return rows.join(kept, "id").select(F.explode(chosen).alias("token"), "id")
 
 
 def key_of_document() -> Column:
@@ -121,11 +164,11 @@ def incidence(documents: DataFrame, rarity: np.ndarray, words: int, similarity_p
                 own = set_id(keys) if n else None
                 sizes.append(n)
                 ids.append(own)
-                leading.append(keys[:0] if not n or own in met else indexed_columns(keys, similarity_pct, classes))
+                leading.append(NO_LEADING if not n or own in met else leading_columns(keys, similarity_pct, classes))
                 met.add(own)
-            yield pa.record_batch({"doc_id": batch.column(0), "n_shingles": pa.array(sizes, pa.int64()), "set_id": pa.array(ids, pa.int64()), "leading": as_lists(leading)})
+            yield pa.record_batch({"doc_id": batch.column(0), "n_shingles": pa.array(sizes, pa.int64()), "set_id": pa.array(ids, pa.int64()), "leading": as_leading(leading)})
 
-    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(rows, "doc_id long, n_shingles long, set_id long, leading array<long>")
+    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(rows, f"doc_id long, n_shingles long, set_id long, leading {LEADING_TYPE}")
 
 
 def chosen_sets(documents: DataFrame, rarity: np.ndarray, words: int, doc_ids: DataFrame) -> DataFrame:
@@ -232,7 +275,7 @@ def ngram_components(documents: DataFrame, words: int = WORDS, similarity_pct: i
     rarity = word_rarity(documents)
     docs = written(incidence(documents, rarity, words, similarity_pct), "incidence")
     classes = docs.where("set_id IS NOT NULL").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
-    index = docs.select(F.explode("leading").alias("token"), F.col("set_id").alias("id"))
+    index = promising_index(docs.select(F.col("set_id").alias("id"), "leading"))
 
     def keys_of(members: DataFrame) -> DataFrame:
         return chosen_sets(documents, rarity, words, classes.join(members, "set_id").select(key_of_document()))
