@@ -36,7 +36,7 @@ def token_use(members: DataFrame, sets: DataFrame) -> DataFrame:
 def unsettled(compared: DataFrame, sets: DataFrame, similarity_pct: int) -> DataFrame:
     """(hub, id, size, similarity, common, centre): members of groups that don't all match their hub.
 
-    ``compared`` has id, size, hub, similarity and linked; ``sets`` has set_id and keys.
+    ``compared`` has id, size, hub, similarity (NULL if not known) and linked; ``sets`` has set_id and keys.
     ``common`` bounds how many tokens a member can share with any other; members that it rules
     out are left out. ``centre`` is the id of a large group's centre.
     """
@@ -65,7 +65,8 @@ def may_match(similarity_pct: int) -> Column:
     """Whether the bounds let the members ``a`` and ``b`` of one group match."""
     overlap = similarity_pct / (100 + similarity_pct) * (F.col("a.size") + F.col("b.size"))
     shared = F.least("a.inside", "b.inside") + F.least("a.outside", "b.outside")
-    return (F.abs(F.col("a.similarity") - F.col("b.similarity")) <= 1 - similarity_pct / 100 + 1e-9) & (shared >= overlap - 1e-6)
+    near = F.abs(F.col("a.similarity") - F.col("b.similarity")) <= 1 - similarity_pct / 100 + 1e-9
+    return F.coalesce(near, F.lit(True)) & (shared >= overlap - 1e-6)
 
 
 def closest_before(members: DataFrame, central: DataFrame, matched: DataFrame) -> DataFrame:

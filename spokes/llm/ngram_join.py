@@ -245,6 +245,22 @@ def sets_after_a_match(index: DataFrame, keys_of: Callable[[DataFrame], DataFram
     return matched
 
 
+def compared_across(pairs: DataFrame, sets: DataFrame, similarity_pct: int) -> DataFrame:
+    """``compared`` for ``pairs``, of which only those are multiplied that may bring two components together.
+
+    Every set is first compared with its smallest hub. Further pairs within one component count as linked; their similarity is NULL.
+    """
+    main = pairs.groupBy("id").agg(F.min("hub").alias("hub"))
+    first = written(compared(main, sets, similarity_pct), "compared")
+    labels = links.components(first.where("linked").select("id", "hub"))
+    label = lambda column: labels.select(F.col("id").alias(column), F.col("component").alias(f"{column}_label"))
+    others = pairs.join(main, ["id", "hub"], "left_anti").join(label("id"), "id", "left").join(label("hub"), "hub", "left")
+    others = written(others.select("id", "hub", (F.coalesce("id_label", "id") == F.coalesce("hub_label", "hub")).alias("joined")), "pairs")
+    sizes = sets.select(F.col("set_id").alias("id"), F.size("keys").cast("long").alias("size"))
+    joined = others.where("joined").join(sizes, "id").select("id", "size", "hub", F.lit(None).cast("long").alias("shared"), F.lit(None).cast("double").alias("similarity"), F.lit(True).alias("linked"))
+    return first.union(compared(others.where("NOT joined").select("id", "hub"), sets, similarity_pct)).union(joined)
+
+
 def linked_sets(index: DataFrame, keys_of: Callable[[DataFrame], DataFrame], similarity_pct: int) -> DataFrame:
     """(id, component) of the sets in ``index`` (token, id) that match another one, directly or through others.
 
@@ -252,7 +268,7 @@ def linked_sets(index: DataFrame, keys_of: Callable[[DataFrame], DataFrame], sim
     """
     pairs = written(links.hub_pairs(index), "pairs")
     sets = written(keys_of(pairs.select(F.explode(F.array("id", "hub")).alias("set_id")).distinct()), "sets")
-    first = written(compared(pairs, sets, similarity_pct), "compared")
+    first = written(compared_across(pairs, sets, similarity_pct), "compared")
     members = written(links.unsettled(first, sets, similarity_pct), "members")
     central = written(compared(links.centre_pairs(members), sets, similarity_pct), "compared")
     found = first.union(central).where("linked").select("id", "hub")
