@@ -1,108 +1,133 @@
 """Removes lines that repeat an earlier line of the corpus, exactly or nearly: an exact set-similarity join.
 
-A line's tokens are its runs of five words. They are ordered by rarity and only a prefix is
-indexed, since two lines that match must share a token there. Lines that meet are verified,
-and a line goes only if an earlier one itself matches it.
+A line's tokens are its distinct words, ordered from rare to frequent. Only as many leading tokens
+are indexed as two similar lines must share (prefix filter). Lines that meet there are dropped by
+their sizes (length filter), by where the shared tokens stand and by how many they are (positional
+filter); for the rest, the Jaccard similarity is computed. All steps are built-in functions.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokes.llm.ngram_join import LEADING_TYPE, NO_LEADING, as_leading, as_lists, leading_columns, ngram_sets, promising_index, set_id, sets_after_a_match, size_classes, word_rarity
-from spokes.llm.shared import may_contain, membership_bits, written
+from spokes.llm.shared import written
 
-WORDS = 5
 SIMILARITY_PCT = 75
-MIN_WORDS = 1
+SPACE = r"[ \t\n\x0B\f\r]+"
+FREQUENT_WORDS = 60_000  # have a frequency level of their own; all other words count as rare
+CELLS = 1 << 18  # of the table of levels, whatever the vocabulary
 
 
-def line_sets(column: pa.Array, rarity: np.ndarray, min_words: int) -> Iterator[tuple[int, int, np.ndarray]]:
-    """(row, place, tokens) of every line with ``min_words`` words or more."""
-    lines = pc.split_pattern(column.fill_null(""), "\n")
-    rows, flat = pc.list_parent_indices(lines).to_numpy(), lines.flatten()
-    enough = pc.greater_equal(pc.count_substring_regex(flat, r"[^ \t\n\v\f\r]+"), min_words).to_numpy(zero_copy_only=False)
-    places = np.arange(len(rows)) - np.searchsorted(rows, rows)
-    yield from zip(rows[enough].tolist(), places[enough].tolist(), ngram_sets(flat.filter(pa.array(enough)), rarity, WORDS))
+def words(text: Column) -> Column:
+    """The words between ASCII whitespace, in lower case."""
+    return F.array_remove(F.split(F.lower(text), SPACE), "")
 
 
-def line_places(documents: DataFrame, rarity: np.ndarray, similarity_pct: int, min_words: int) -> DataFrame:
-    """(doc_id, copy, place, set_id, leading): every line's place, its set of tokens, and the tokens to index.
+def frequency_levels(documents: DataFrame) -> bytearray:
+    """A frequency level (0 rare, 127 most frequent) for each cell of word hashes.
 
-    ``copy`` tells rows of one doc_id apart by their text. Lines that the same task has met before leave ``leading`` empty.
+    It only decides the order of tokens, so words that share a cell cost time, never a match.
     """
-    table, classes = documents.sparkSession.sparkContext.broadcast(rarity), size_classes(similarity_pct)
-
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        met: set[int] = set()
-        for batch in batches:
-            found, places, ids, leading = [], [], [], []
-            for row, place, keys in line_sets(batch.column(2), table.value, min_words):
-                own = set_id(keys)
-                found.append(row)
-                places.append(place)
-                ids.append(own)
-                leading.append(NO_LEADING if own in met else leading_columns(keys, similarity_pct, classes))
-                met.add(own)
-            whose = pa.array(found, pa.int64())
-            yield pa.record_batch({"doc_id": batch.column(0).take(whose), "copy": batch.column(1).take(whose), "place": pa.array(places, pa.int32()), "set_id": pa.array(ids, pa.int64()), "leading": as_leading(leading)})
-
-    kind = documents.schema["doc_id"].dataType.simpleString()
-    return documents.select("doc_id", F.xxhash64("text").alias("copy"), "text").mapInArrow(rows, f"doc_id {kind}, copy long, place int, set_id long, leading {LEADING_TYPE}")
-
-
-def chosen_lines(documents: DataFrame, rarity: np.ndarray, min_words: int, wanted: DataFrame) -> DataFrame:
-    """(set_id, keys) of the lines in ``wanted`` (copy, set_id) and of a few others."""
-    table = documents.sparkSession.sparkContext.broadcast((rarity, membership_bits(wanted, "copy"), membership_bits(wanted, "set_id")))
-
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        levels, copies, sets = table.value
-        for batch in batches:
-            texts = batch.column(1).filter(pa.array(may_contain(copies, batch.column(0).to_numpy())))
-            found = {set_id(keys): keys for _, _, keys in line_sets(texts, levels, min_words)}
-            chosen = [i for i, hit in zip(found, may_contain(sets, np.array(list(found), np.int64))) if hit]
-            yield pa.record_batch({"set_id": pa.array(chosen, pa.int64()), "keys": as_lists([found[i] for i in chosen])})
-
-    return documents.select(F.xxhash64("text").alias("copy"), "text").mapInArrow(rows, "set_id long, keys array<long>").dropDuplicates(["set_id"])
-
-
-def without_repeated_lines(documents: DataFrame, similarity_pct: int = SIMILARITY_PCT, min_words: int = MIN_WORDS) -> DataFrame:
+    counts = documents.select(F.explode(words(F.col("text"))).alias("word")).groupBy(F.hash("word").alias("word")).count()
+    top = counts.where("count > 1").orderBy(F.desc("count"), "word").limit(FREQUENT_WORDS)
+    level = F.least(F.lit(127), F.floor(4 * F.log2("count"))).cast("int")
+    table = bytearray(CELLS)
+    for cell, n in top.groupBy(F.pmod("word", F.lit(CELLS))).agg(F.max(level)).collect():
+        table[cell] = n
+    return table
+
+
+def tokens(line: Column, levels: bytearray) -> Column:
+    """Hashes of the line's distinct words, the rarest first."""
+
+    def placed(word: Column) -> Column:
+        level = F.ascii(F.substr(F.lit(levels), F.pmod(word, F.lit(CELLS)) + 1, F.lit(1)).cast("string"))
+        return level.cast("long") * (1 << 32) + word
+
+    low_half = lambda v: F.shiftright(F.shiftleft(v, 32), 32).cast("int")
+    return F.transform(F.sort_array(F.transform(F.array_distinct(F.transform(words(line), lambda w: F.hash(w))), placed)), low_half)
+
+
+def lines_of(documents: DataFrame) -> DataFrame:
+    """(at, key, line): every line that isn't blank, its place in the corpus, and a key that equal lines share, whatever their case.
+
+    Places are ordered by doc_id (rows without one come last), then by text hash, then by line number.
+    """
+    rows = documents.select("doc_id", F.xxhash64("text").alias("copy"), F.posexplode(F.split("text", "\n", -1)).alias("place", "line")).where(F.col("line").rlike(r"[^ \t\n\x0B\f\r]"))
+    return rows.select(F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "copy", "place").alias("at"), F.xxhash64(F.lower("line")).alias("key"), "line")
+
+
+def later_matches(pairs: DataFrame, lines: DataFrame, similarity_pct: int) -> DataFrame:
+    """(key) of the later line of each pair (a, b) whose Jaccard similarity reaches ``similarity_pct`` percent."""
+    wanted = written(pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct(), "wanted")
+    found = lines.join(wanted, "key", "left_semi")
+    side = lambda name: found.select(F.col("key").alias(name), F.struct("first", "tokens").alias(f"line_{name}"))
+    both = pairs.join(side("a"), "a").join(side("b"), "b").withColumn("shared", F.size(F.array_intersect("line_a.tokens", "line_b.tokens")))
+    similar = (100 + similarity_pct) * F.col("shared") >= similarity_pct * (F.size("line_a.tokens") + F.size("line_b.tokens"))
+    return both.where(similar).select(F.when(F.col("line_a.first") < F.col("line_b.first"), F.col("b")).otherwise(F.col("a")).alias("key")).distinct()
+
+
+def copies_of_one_line(lines: DataFrame) -> DataFrame:
+    """(a, b): each line with the earliest that has the same smallest and largest hash, as most edited copies of one line do.
+
+    One pair a line settles most of a large group of copies, which then needn't be compared with each other.
+    """
+    ends = lines.select("key", "first", F.array_min("tokens").alias("low"), F.array_max("tokens").alias("high"))
+    groups = ends.groupBy("low", "high").agg(F.min(F.struct("first", "key"))["key"].alias("b"), F.count("*").alias("n")).where("n > 1")
+    return ends.join(groups, ["low", "high"]).where("key <> b").select(F.col("key").alias("a"), "b")
+
+
+def candidates(lines: DataFrame, settled: DataFrame, similarity_pct: int) -> DataFrame:
+    """(a, b): pairs of ``lines`` that pass all filters, less those where both are in ``settled`` (key).
+
+    Sizes fall into classes such that similar lines are in one class or in neighbouring ones. A line is
+    indexed in its own class and, for larger partners, with fewer tokens in the class above.
+    """
+    n = F.size("tokens")
+    size_class = F.floor(F.ln(n) / math.log(100 / similarity_pct)).cast("int")
+    least, least_above = F.ceil(similarity_pct * n / 100), F.ceil(2 * similarity_pct * n / (100 + similarity_pct))
+    roles = F.array(*[F.struct((size_class + above).alias("class"), F.lit(bool(above)).alias("above"), (s - 1).cast("int").alias("rest")) for above, s in enumerate((least, least_above))])
+    rows = lines.join(settled.withColumn("settled", F.lit(True)), "key", "left").select("key", F.coalesce("settled", F.lit(False)).alias("settled"), n.alias("n"), "tokens", F.inline(roles))
+    index = rows.select("key", "settled", "n", "class", "above", "rest", F.posexplode(F.slice("tokens", F.lit(1), F.col("n") - F.col("rest"))).alias("nth", "token"))
+
+    a, b = (lambda c: F.col(f"a.{c}")), (lambda c: F.col(f"b.{c}"))
+    enough = lambda shared, sizes: (100 + similarity_pct) * shared >= similarity_pct * sizes
+    in_reach = F.least(a("nth"), b("nth")) + F.least(a("n") - a("nth"), b("n") - b("nth"))
+    met = index.alias("a").join(index.alias("b"), (a("token") == b("token")) & (a("class") == b("class")) & (a("key") < b("key")) & ~(a("above") & b("above")) & ~(a("settled") & b("settled")) & enough(in_reach, a("n") + b("n")))
+    counted = met.groupBy(a("key").alias("a"), b("key").alias("b")).agg(F.count("*").alias("shared"), F.max(F.greatest(a("rest"), b("rest"))).alias("rest"), F.max(a("n") + b("n")).alias("sizes"))
+    return counted.where(enough(F.col("shared") + F.col("rest"), F.col("sizes"))).select("a", "b")
+
+
+def without_repeated_lines(documents: DataFrame, similarity_pct: int = SIMILARITY_PCT) -> DataFrame:
     """``documents`` with every line gone that repeats an earlier one, and how many went as ``lines_removed``.
 
-    Lines match when their sets of five-word runs (a shorter line is one run) have a Jaccard
-    similarity of ``similarity_pct`` percent or more, A-Z lower-cased. Earlier is by doc_id
-    and place; a line that no earlier one matches stays. A line of up to five words matches
-    only the same words. Lines of fewer than ``min_words`` words stay, blank ones always. Rows that repeat a document's id and text lose the same lines;
-    rows without doc_id come last; a NULL text stays NULL.
+    Lines match when their sets of words have a Jaccard similarity of ``similarity_pct`` percent
+    (below 100) or more; case, order and repetition of words don't count, and words are told apart by a
+    32-bit hash. Earlier is by doc_id and place; a line that no earlier one matches stays, and so do
+    blank lines. Rows that repeat a document's id and text lose the same lines; rows without doc_id come last; a NULL text stays NULL.
     """
-    rarity = word_rarity(documents)
-    lines = written(line_places(documents, rarity, similarity_pct, min_words), "lines")
-    order = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "copy", "place")
-    classes = lines.groupBy("set_id").agg(F.count("*").alias("places"), F.min(order).alias("first"))
-    classes = written(classes.orderBy("first").withColumn("id", F.monotonically_increasing_id()), "classes")  # ids ascend with the first place
-
-    def keys_of(members: DataFrame) -> DataFrame:
-        wanted = written(classes.join(members.withColumnRenamed("set_id", "id"), "id").select("set_id", "id", "first.copy"), "wanted")
-        return chosen_lines(documents, rarity, min_words, wanted).join(wanted, "set_id").select(F.col("id").alias("set_id"), "keys")
-
-    index = promising_index(lines.where("leading.own > 0").join(classes, "set_id").select("id", "leading"))
-    matched = sets_after_a_match(index, keys_of, similarity_pct).withColumn("matched", F.lit(True))
-    repeated = classes.join(matched, "id", "left").where("places > 1 OR matched")
-    decided = written(repeated.select("set_id", F.when(F.col("matched").isNull(), F.col("first")).alias("kept")), "repeated")
-    gone = lines.join(decided, "set_id").where(F.col("kept").isNull() | (order != F.col("kept"))).groupBy("doc_id", "copy").agg(F.collect_set("place").alias("places"))
-    gone = written(gone.select(F.col("doc_id").alias("__gone_id"), F.col("copy").alias("__gone_copy"), F.col("places").alias("__gone_lines")), "gone")
+    levels = frequency_levels(documents)
+    every = lines_of(documents)
+    lines = every.select("key", "at", tokens(F.col("line"), levels).alias("tokens")).groupBy("key").agg(F.min("at").alias("first"), F.count("*").alias("places"), F.first("tokens").alias("tokens"))
+    lines = written(lines, "lines")
+    copies = written(later_matches(written(copies_of_one_line(lines), "pairs"), lines, similarity_pct), "matched")
+    others = later_matches(written(candidates(lines, copies, similarity_pct), "pairs"), lines, similarity_pct)
+    matched = written(copies.union(others).distinct(), "matched").withColumn("matched", F.lit(True))
+
+    repeated = lines.select("key", "first", "places").join(matched, "key", "left").where("places > 1 OR matched")
+    decided = written(repeated.select("key", F.when(F.col("matched").isNull(), F.col("first")).alias("kept")), "repeated")
+    gone = every.select("key", "at").join(decided, "key").where(F.col("kept").isNull() | (F.col("at") != F.col("kept")))
+    gone = gone.groupBy(F.col("at.doc_id").alias("__gone_id"), F.col("at.copy").alias("__gone_copy")).agg(F.collect_set("at.place").alias("__gone_lines"))
+    gone = written(gone, "gone")
 
     text = documents["text"]
     held = documents.join(gone, documents["doc_id"].eqNullSafe(gone["__gone_id"]) & (F.xxhash64(text) == gone["__gone_copy"]), "left")
-    lines_left = F.array_except(F.sequence(F.lit(0), F.size(F.split(text, "\n", -1)) - 1), "__gone_lines")
-    left = F.array_join(F.transform(lines_left, lambda i: F.get(F.split(text, "\n", -1), i)), "\n")
-    changed = F.when(F.col("__gone_lines").isNull(), text).otherwise(left).alias("text")
+    left = lambda parts: F.array_except(F.sequence(F.lit(0), F.size(parts) - 1), "__gone_lines")
+    rest = F.transform(F.array(F.split(text, "\n", -1)), lambda parts: F.array_join(F.transform(left(parts), lambda i: F.get(parts, i)), "\n"))[0]
+    changed = F.when(F.col("__gone_lines").isNull(), text).otherwise(rest).alias("text")
     return held.select(
         *[changed if c == "text" else documents[c] for c in documents.columns if c != "lines_removed"],
         F.when(F.col("__gone_lines").isNull(), 0).otherwise(F.size("__gone_lines")).cast("long").alias("lines_removed"),

@@ -80,16 +80,21 @@ def test_ngram_groups_equal_all_pairs(docs):
     assert sorted(map(key, got)) == sorted(key((r.doc_id, len(s), None if c == far else c)) for r, s, c in zip(rows, sets, want))
 
 
+def without_earlier_match(lines):
+    """Indexes of the lines whose words have less than 75 % in common with every earlier line's; blank lines count."""
+    sets = [set(line.lower().split()) for line in lines]
+    return [i for i, s in enumerate(sets) if not any(s and 100 * len(s & t) >= 75 * len(s | t) for t in sets[:i])]
+
+
 def test_repeated_lines_equal_all_pairs(docs):
     rows = [r for r in docs.select("doc_id", "text").distinct().collect() if r.text is not None]
-    lines = sorted((r.doc_id is None, r.doc_id or 0, i, line) for r in rows for i, line in enumerate(r.text.split("\n")) if line.split())
-    first = groups([shingles(x[3]) for x in lines], list(range(len(lines))))
-    gone = {x[:3] for i, x in enumerate(lines) if first[i] != i}
-    assert gone
+    lines = sorted((r.doc_id is None, r.doc_id or 0, i, line) for r in rows for i, line in enumerate(r.text.split("\n")))
+    kept = {lines[i][:3] for i in without_earlier_match([x[3] for x in lines])}
+    assert len(kept) < len(lines)
     out = line_dedup.without_repeated_lines(docs)
     assert out.columns == [c for c in docs.columns if c != "lines_removed"] + ["lines_removed"]
     texts = {(r.doc_id, r.text) for r in out.collect()}
-    want = {(r.doc_id, "\n".join(x for i, x in enumerate(r.text.split("\n")) if (r.doc_id is None, r.doc_id or 0, i) not in gone)) for r in rows}
+    want = {(r.doc_id, "\n".join(x for i, x in enumerate(r.text.split("\n")) if (r.doc_id is None, r.doc_id or 0, i) in kept)) for r in rows}
     assert texts == want | {(r.doc_id, None) for r in docs.where("text IS NULL").collect()}
 
 
@@ -99,11 +104,12 @@ def test_lines_without_an_earlier_match_stay(spark):
     lines = [" ".join(words[i : i + 40]) for i in (0, 8, 4)]  # the third matches both others, which don't match
     for _ in range(60):
         copy = [f"v{i}" for i in range(60)]
-        for i in rng.sample(range(60), rng.choice((0, 1, 2, 3))):
+        for i in rng.sample(range(60), rng.choice((0, 1, 2, 3, 6, 9))):
             copy[i] = f"x{rng.random()}"
-        lines.append(" ".join(copy))
-    sets = [shingles(x) for x in lines]
-    kept = [i for i, s in enumerate(sets) if not any(100 * len(s & t) >= 75 * len(s | t) for t in sets[:i])]
+        lines.append(" ".join(copy[: rng.choice((44, 50, 60))]))
+    for _ in range(400):  # short lines of few words, with every size and overlap near the threshold
+        lines.append(" ".join(rng.choice("abcdefghij") for _ in range(rng.randint(1, 14))))
+    kept = without_earlier_match(lines)
     assert kept[:2] == [0, 1] and 2 not in kept
     out = line_dedup.without_repeated_lines(spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")).collect()
     assert sorted(r.doc_id for r in out if not r.lines_removed) == kept
