@@ -3,13 +3,12 @@
 A line's tokens are its distinct words, ordered from rare to frequent. Only as many leading tokens
 are indexed as two similar lines must share (prefix filter). Lines that meet there are dropped by
 their sizes (length filter), by where the shared tokens stand and by how many they are (positional
-filter); for the rest, the Jaccard similarity is computed. All steps are built-in functions.
+filter), and by 64 bits that bound in how many tokens they differ; for the rest, the Jaccard
+similarity is computed. All steps are built-in functions.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -60,45 +59,53 @@ def lines_of(documents: DataFrame) -> DataFrame:
     return rows.select(F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "copy", "place").alias("at"), F.xxhash64(F.lower("line")).alias("key"), "line")
 
 
+def parity(hashes: Column) -> Column:
+    """64 bits, each telling whether an odd number of the hashes falls on it: two sets differ in at least as many tokens as bits."""
+    bit = lambda h: F.call_function("shiftleft", F.lit(1).cast("long"), h.bitwiseAND(63))
+    return F.aggregate(hashes, F.lit(0).cast("long"), lambda bits, h: bits.bitwiseXOR(bit(h)))
+
+
 def later_matches(pairs: DataFrame, lines: DataFrame, similarity_pct: int) -> DataFrame:
-    """(key) of the later line of each pair (a, b) whose Jaccard similarity reaches ``similarity_pct`` percent."""
-    wanted = written(pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct(), "wanted")
-    found = lines.join(wanted, "key", "left_semi")
-    side = lambda name: found.select(F.col("key").alias(name), F.struct("first", "tokens").alias(f"line_{name}"))
+    """(id) of the later line of each pair (a, b) whose Jaccard similarity reaches ``similarity_pct`` percent."""
+    wanted = written(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "wanted")
+    found = lines.join(wanted, "id", "left_semi")
+    side = lambda name: found.select(F.col("id").alias(name), F.struct("first", "tokens").alias(f"line_{name}"))
     both = pairs.join(side("a"), "a").join(side("b"), "b").withColumn("shared", F.size(F.array_intersect("line_a.tokens", "line_b.tokens")))
     similar = (100 + similarity_pct) * F.col("shared") >= similarity_pct * (F.size("line_a.tokens") + F.size("line_b.tokens"))
-    return both.where(similar).select(F.when(F.col("line_a.first") < F.col("line_b.first"), F.col("b")).otherwise(F.col("a")).alias("key")).distinct()
+    return both.where(similar).select(F.when(F.col("line_a.first") < F.col("line_b.first"), F.col("b")).otherwise(F.col("a")).alias("id")).distinct()
+
 
+def alike(a: Column | dict[str, Column], b: Column | dict[str, Column], similarity_pct: int) -> Column:
+    """Whether the sizes ``n`` and the bits ``parity`` of two lines let them match."""
+    similar_size = 100 * F.least(a["n"], b["n"]) >= similarity_pct * F.greatest(a["n"], b["n"])
+    return similar_size & ((100 + similarity_pct) * F.bit_count(a["parity"].bitwiseXOR(b["parity"])) <= (100 - similarity_pct) * (a["n"] + b["n"]))
 
-def copies_of_one_line(lines: DataFrame) -> DataFrame:
+
+def copies_of_one_line(lines: DataFrame, similarity_pct: int) -> DataFrame:
     """(a, b): each line with the earliest that has the same smallest and largest hash, as most edited copies of one line do.
 
     One pair a line settles most of a large group of copies, which then needn't be compared with each other.
     """
-    ends = lines.select("key", "first", F.array_min("tokens").alias("low"), F.array_max("tokens").alias("high"))
-    groups = ends.groupBy("low", "high").agg(F.min(F.struct("first", "key"))["key"].alias("b"), F.count("*").alias("n")).where("n > 1")
-    return ends.join(groups, ["low", "high"]).where("key <> b").select(F.col("key").alias("a"), "b")
+    ends = lines.select(F.struct("first", "id", F.size("tokens").alias("n"), "parity").alias("own"), F.xxhash64(F.array_min("tokens"), F.array_max("tokens")).alias("ends"))
+    groups = ends.groupBy("ends").agg(F.min("own").alias("earliest"), F.count("*").alias("members")).where("members > 1")
+    return ends.join(groups, "ends").where((F.col("own.id") != F.col("earliest.id")) & alike(F.col("own"), F.col("earliest"), similarity_pct)).select(F.col("own.id").alias("a"), F.col("earliest.id").alias("b"))
 
 
 def candidates(lines: DataFrame, settled: DataFrame, similarity_pct: int) -> DataFrame:
-    """(a, b): pairs of ``lines`` that pass all filters, less those where both are in ``settled`` (key).
-
-    Sizes fall into classes such that similar lines are in one class or in neighbouring ones. A line is
-    indexed in its own class and, for larger partners, with fewer tokens in the class above.
-    """
-    n = F.size("tokens")
-    size_class = F.floor(F.ln(n) / math.log(100 / similarity_pct)).cast("int")
-    least, least_above = F.ceil(similarity_pct * n / 100), F.ceil(2 * similarity_pct * n / (100 + similarity_pct))
-    roles = F.array(*[F.struct((size_class + above).alias("class"), F.lit(bool(above)).alias("above"), (s - 1).cast("int").alias("rest")) for above, s in enumerate((least, least_above))])
-    rows = lines.join(settled.withColumn("settled", F.lit(True)), "key", "left").select("key", F.coalesce("settled", F.lit(False)).alias("settled"), n.alias("n"), "tokens", F.inline(roles))
-    index = rows.select("key", "settled", "n", "class", "above", "rest", F.posexplode(F.slice("tokens", F.lit(1), F.col("n") - F.col("rest"))).alias("nth", "token"))
+    """(a, b): pairs of ``lines`` that pass all filters, less those where both are in ``settled`` (id)."""
+    unindexed = lambda n: F.ceil(similarity_pct * n / 100) - 1  # tokens that a line has beyond the indexed ones
+    marked = lines.join(settled.withColumn("settled", F.lit(True)), "id", "left")
+    rows = marked.select("id", F.coalesce("settled", F.lit(False)).alias("settled"), "parity", F.size("tokens").alias("n"), "tokens")
+    index = rows.select("id", "settled", "parity", "n", F.posexplode(F.slice("tokens", F.lit(1), (F.col("n") - unindexed(F.col("n"))).cast("int"))).alias("nth", "token"))
 
     a, b = (lambda c: F.col(f"a.{c}")), (lambda c: F.col(f"b.{c}"))
     enough = lambda shared, sizes: (100 + similarity_pct) * shared >= similarity_pct * sizes
-    in_reach = F.least(a("nth"), b("nth")) + F.least(a("n") - a("nth"), b("n") - b("nth"))
-    met = index.alias("a").join(index.alias("b"), (a("token") == b("token")) & (a("class") == b("class")) & (a("key") < b("key")) & ~(a("above") & b("above")) & ~(a("settled") & b("settled")) & enough(in_reach, a("n") + b("n")))
-    counted = met.groupBy(a("key").alias("a"), b("key").alias("b")).agg(F.count("*").alias("shared"), F.max(F.greatest(a("rest"), b("rest"))).alias("rest"), F.max(a("n") + b("n")).alias("sizes"))
-    return counted.where(enough(F.col("shared") + F.col("rest"), F.col("sizes"))).select("a", "b")
+    line = lambda side: {c: side(c) for c in ("n", "parity")}
+    sizes = a("n") + b("n")
+    in_reach = enough(F.least(a("nth"), b("nth")) + F.least(a("n") - a("nth"), b("n") - b("nth")), sizes)
+    met = index.alias("a").join(index.alias("b"), (a("token") == b("token")) & (a("id") < b("id")) & in_reach & alike(line(a), line(b), similarity_pct) & ~(a("settled") & b("settled")))
+    pairs = met.groupBy(a("id").alias("a"), b("id").alias("b")).agg(F.count("*").alias("shared"), F.max(F.greatest(a("n"), b("n"))).alias("larger"), F.max(sizes).alias("sizes"))
+    return pairs.where(enough(F.col("shared") + unindexed(F.col("larger")), F.col("sizes"))).select("a", "b")
 
 
 def without_repeated_lines(documents: DataFrame, similarity_pct: int = SIMILARITY_PCT) -> DataFrame:
@@ -112,12 +119,12 @@ def without_repeated_lines(documents: DataFrame, similarity_pct: int = SIMILARIT
     levels = frequency_levels(documents)
     every = lines_of(documents)
     lines = every.select("key", "at", tokens(F.col("line"), levels).alias("tokens")).groupBy("key").agg(F.min("at").alias("first"), F.count("*").alias("places"), F.first("tokens").alias("tokens"))
-    lines = written(lines, "lines")
-    copies = written(later_matches(written(copies_of_one_line(lines), "pairs"), lines, similarity_pct), "matched")
+    lines = written(lines.withColumns({"id": F.monotonically_increasing_id(), "parity": parity(F.col("tokens"))}), "lines")
+    copies = written(later_matches(written(copies_of_one_line(lines, similarity_pct), "pairs"), lines, similarity_pct), "matched")
     others = later_matches(written(candidates(lines, copies, similarity_pct), "pairs"), lines, similarity_pct)
     matched = written(copies.union(others).distinct(), "matched").withColumn("matched", F.lit(True))
 
-    repeated = lines.select("key", "first", "places").join(matched, "key", "left").where("places > 1 OR matched")
+    repeated = lines.select("id", "key", "first", "places").join(matched, "id", "left").where("places > 1 OR matched")
     decided = written(repeated.select("key", F.when(F.col("matched").isNull(), F.col("first")).alias("kept")), "repeated")
     gone = every.select("key", "at").join(decided, "key").where(F.col("kept").isNull() | (F.col("at") != F.col("kept")))
     gone = gone.groupBy(F.col("at.doc_id").alias("__gone_id"), F.col("at.copy").alias("__gone_copy")).agg(F.collect_set("at.place").alias("__gone_lines"))
