@@ -2,9 +2,9 @@
 
 A line's tokens are its distinct words, ordered from rare to frequent. Only as many leading tokens
 are indexed as two similar lines must share (prefix filter). Lines that meet there are dropped by
-their sizes (length filter), by where the shared tokens stand and by how many they are (positional
-filter), and by 64 bits that bound in how many tokens they differ; for the rest, the Jaccard
-similarity is computed. All steps are built-in functions.
+their sizes (length filter), by where the shared token stands (positional filter), and by 64 bits
+that bound in how many tokens they differ; for the rest, the Jaccard similarity is computed. All
+steps are built-in functions.
 """
 
 from __future__ import annotations
@@ -93,19 +93,16 @@ def copies_of_one_line(lines: DataFrame, similarity_pct: int) -> DataFrame:
 
 def candidates(lines: DataFrame, settled: DataFrame, similarity_pct: int) -> DataFrame:
     """(a, b): pairs of ``lines`` that pass all filters, less those where both are in ``settled`` (id)."""
-    unindexed = lambda n: F.ceil(similarity_pct * n / 100) - 1  # tokens that a line has beyond the indexed ones
     marked = lines.join(settled.withColumn("settled", F.lit(True)), "id", "left")
     rows = marked.select("id", F.coalesce("settled", F.lit(False)).alias("settled"), "parity", F.size("tokens").alias("n"), "tokens")
-    index = rows.select("id", "settled", "parity", "n", F.posexplode(F.slice("tokens", F.lit(1), (F.col("n") - unindexed(F.col("n"))).cast("int"))).alias("nth", "token"))
+    index = rows.select("id", "settled", "parity", "n", F.posexplode(F.slice("tokens", F.lit(1), (F.col("n") - F.ceil(similarity_pct * F.col("n") / 100) + 1).cast("int"))).alias("nth", "token"))
 
     a, b = (lambda c: F.col(f"a.{c}")), (lambda c: F.col(f"b.{c}"))
-    enough = lambda shared, sizes: (100 + similarity_pct) * shared >= similarity_pct * sizes
     line = lambda side: {c: side(c) for c in ("n", "parity")}
-    sizes = a("n") + b("n")
-    in_reach = enough(F.least(a("nth"), b("nth")) + F.least(a("n") - a("nth"), b("n") - b("nth")), sizes)
+    most_shared = F.least(a("n") - a("nth"), b("n") - b("nth"))  # if this is the rarest token that both have
+    in_reach = (100 + similarity_pct) * most_shared >= similarity_pct * (a("n") + b("n"))
     met = index.alias("a").join(index.alias("b"), (a("token") == b("token")) & (a("id") < b("id")) & in_reach & alike(line(a), line(b), similarity_pct) & ~(a("settled") & b("settled")))
-    pairs = met.groupBy(a("id").alias("a"), b("id").alias("b")).agg(F.count("*").alias("shared"), F.max(F.greatest(a("n"), b("n"))).alias("larger"), F.max(sizes).alias("sizes"))
-    return pairs.where(enough(F.col("shared") + unindexed(F.col("larger")), F.col("sizes"))).select("a", "b")
+    return met.select(a("id").alias("a"), b("id").alias("b")).distinct()
 
 
 def without_repeated_lines(documents: DataFrame, similarity_pct: int = SIMILARITY_PCT) -> DataFrame:
@@ -114,7 +111,8 @@ def without_repeated_lines(documents: DataFrame, similarity_pct: int = SIMILARIT
     Lines match when their sets of words have a Jaccard similarity of ``similarity_pct`` percent
     (below 100) or more; case, order and repetition of words don't count, and words are told apart by a
     32-bit hash. Earlier is by doc_id and place; a line that no earlier one matches stays, and so do
-    blank lines. Rows that repeat a document's id and text lose the same lines; rows without doc_id come last; a NULL text stays NULL.
+    blank lines. Rows that repeat a document's id and text lose the same lines; rows without doc_id
+    come last; a NULL text stays NULL.
     """
     levels = frequency_levels(documents)
     every = lines_of(documents)
