@@ -68,22 +68,6 @@ def may_match(similarity_pct: int) -> Column:
     return (F.abs(F.col("a.similarity") - F.col("b.similarity")) <= 1 - similarity_pct / 100 + 1e-9) & (shared >= overlap - 1e-6)
 
 
-def closest_before(members: DataFrame, central: DataFrame, matched: DataFrame) -> DataFrame:
-    """(id, hub) pairs of each member not in ``matched`` (id) with the earlier one of its group that has most in common with the centre."""
-    earlier = Window.partitionBy("hub").orderBy("id").rowsBetween(Window.unboundedPreceding, -1)
-    share = F.struct((F.col("inside") / F.col("size")).alias("share"), "id")
-    best = beside_centre(members.where("centre IS NOT NULL"), central).select("id", F.max(share).over(earlier)["id"].alias("best"))
-    return best.where("best IS NOT NULL").join(matched, "id", "left_anti").select("id", F.col("best").alias("hub")).distinct()
-
-
-def open_before(members: DataFrame, central: DataFrame, matched: DataFrame, similarity_pct: int) -> DataFrame:
-    """(id, hub) pairs still open: members not in ``matched`` (id) with every earlier one of their group that the bounds allow."""
-    found = written(beside_centre(members, central).join(matched.withColumn("matched", F.lit(True)), "id", "left"), "members")
-    row = F.struct("id", "size", "similarity", "inside", "outside")
-    pairs = found.where("matched IS NULL").select("hub", row.alias("a")).join(found.select("hub", row.alias("b")), "hub")
-    return pairs.where((F.col("a.id") > F.col("b.id")) & may_match(similarity_pct)).select("a.id", F.col("b.id").alias("hub")).distinct()
-
-
 def open_pairs(members: DataFrame, central: DataFrame, labels: DataFrame, similarity_pct: int) -> DataFrame:
     """(id, hub) pairs still open: ``members`` of one group that are in different components so far.
 

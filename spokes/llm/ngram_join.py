@@ -231,20 +231,6 @@ def compared(pairs: DataFrame, sets: DataFrame, similarity_pct: int) -> DataFram
     )
 
 
-def sets_after_a_match(index: DataFrame, keys_of: Callable[[DataFrame], DataFrame], similarity_pct: int) -> DataFrame:
-    """(id) of the sets in ``index`` (token, id) that match one with a smaller id; ``keys_of`` as in ``linked_sets``."""
-    pairs = written(links.hub_pairs(index), "pairs")
-    sets = written(keys_of(pairs.select(F.explode(F.array("id", "hub")).alias("set_id")).distinct()), "sets")
-    first = written(compared(pairs, sets, similarity_pct), "compared")
-    members = written(links.unsettled(first, sets, similarity_pct), "members")
-    central = written(compared(links.centre_pairs(members), sets, similarity_pct), "compared")
-    matched = written(first.union(central).where("linked").select(F.greatest("id", "hub").alias("id")).distinct(), "matched")
-    for open_pairs in (links.closest_before, lambda *found: links.open_before(*found, similarity_pct)):
-        rest = written(open_pairs(members, central, matched), "pairs")
-        matched = written(matched.union(compared(rest, sets, similarity_pct).where("linked").select("id")).distinct(), "matched")
-    return matched
-
-
 def linked_sets(index: DataFrame, keys_of: Callable[[DataFrame], DataFrame], similarity_pct: int) -> DataFrame:
     """(id, component) of the sets in ``index`` (token, id) that match another one, directly or through others.
 
