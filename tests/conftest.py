@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 
 from spokes.session import RECOMMENDED_CONF
 
-TABLES = ("raw_stations", "raw_bikes", "raw_users", "raw_rentals", "zone_grants")
+TABLES = ("raw_stations", "raw_bikes", "raw_users", "raw_rentals", "raw_dock_status", "zone_grants")
 
 
 def data_dir(scale: str = "sf0.001") -> str:
