@@ -17,16 +17,15 @@ CHECK = (1 << 24) - 1
 ROUNDS = 10
 GROUP = 8  # digests that a sketch is meant to recover on a retry
 BUCKETS = 1000
+PART_END = r"\n|(?<=[.!?]) "
 
 
 def digests(text: Column) -> Column:
     """Distinct digests of a text's paragraphs, which are its lines; empty ones are left out.
 
-    The first two lines are cut at sentence ends, so that short texts have enough parts to compare.
+    Every line is cut at sentence ends, so that a change within it leaves the rest of it recognisable.
     """
-    lines = F.split(text, "\n")
-    sentences = F.split(F.array_join(F.slice(lines, 1, 2), "\n"), r"\n|(?<=[.!?]) ")
-    pieces = F.filter(F.concat(sentences, F.slice(lines, 3, 1 << 30)), lambda p: F.length(p) > 0)
+    pieces = F.filter(F.split(text, PART_END), lambda p: F.length(p) > 0)
 
     def digest(piece: Column) -> Column:
         high = F.shiftrightunsigned(F.xxhash64(piece), 24)

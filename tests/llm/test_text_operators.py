@@ -128,6 +128,13 @@ def test_fingerprints_recover_the_difference(spark):
         assert r.same == (r.changed == 0)
 
 
+def test_sentences_count_wherever_their_line_stands(spark):
+    head, body = "Title\n\n", [f"Sentence {i} of one long line." for i in range(30)]
+    a, b = head + " ".join(body), head + " ".join(body[:20] + ["Another end."])
+    row = spark.createDataFrame([(a, b)], "a string, b string").select(fingerprints.digests(F.col("a")).alias("a"), fingerprints.digests(F.col("b")).alias("b")).first()
+    assert len(row.a) == 31 and len(set(row.a) & set(row.b)) == 21
+
+
 def test_next_document_in_descending_order(docs, empty):
     rows = fingerprints.with_next(docs).where("doc_id IS NOT NULL").dropDuplicates(["doc_id"]).collect()
     by_id = {r.doc_id: r for r in rows}
