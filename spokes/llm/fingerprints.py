@@ -66,27 +66,41 @@ def peeled(cells: Column) -> Column:
     return F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS)), start, step, lambda s: F.when(~F.exists(s["cells"], lambda x: x != 0), s["found"]))
 
 
-def _split_difference(a: Column, b: Column, groups: Column) -> Column:
-    """The number of differing digests from ``groups`` pairs of sketches, each for a share of the digests."""
+def _halved(groups: Column, bit: Column) -> Column:
+    """Each group of digests (a, b) split in two by one bit of the digests."""
+    half = lambda values, value: F.filter(values, lambda d: F.call_function("shiftright", d, bit).bitwiseAND(1) == value)
+    return F.flatten(F.transform(groups, lambda g: F.array(*[F.struct(half(g["a"], v).alias("a"), half(g["b"], v).alias("b")) for v in (0, 1)])))
+
+
+def _difference(group: Column) -> Column:
+    """The number of digests that only one side of a group has; NULL when its sketches don't give it."""
+    return peeled(_toggled(sketch(group["a"]), group["b"]))
+
+
+def _split_difference(a: Column, b: Column) -> Column:
+    """The number of differing digests, from a pair of sketches for every few of them.
+
+    A group whose sketches can't be peeled is split among four more; if that fails too, it is compared directly.
+    """
+    halvings = F.greatest(F.lit(0), F.ceil(F.log2((F.size(a) + F.size(b)) / GROUP))).cast("int")
+    bits = F.slice(F.array(*[F.lit(33 + i) for i in range(26)]), F.lit(1), halvings)
+    groups = F.aggregate(bits, F.array(F.struct(a.alias("a"), b.alias("b"))), _halved)
 
     def one(group: Column) -> Column:
-        own = lambda values: F.filter(values, lambda d: F.pmod(F.shiftright(d, 33), groups) == group)
-        return peeled(_toggled(sketch(own(a)), own(b)))
+        again = F.transform(_halved(_halved(F.array(group), F.lit(61)), F.lit(62)), _difference)
+        direct = F.size(F.array_except(group["a"], group["b"])) + F.size(F.array_except(group["b"], group["a"]))
+        return F.coalesce(_difference(group), F.aggregate(again, F.lit(0), lambda x, y: x + y), direct)
 
-    found = F.transform(F.sequence(F.lit(0).cast("long"), groups - 1), one)
-    return F.aggregate(found, F.lit(0), lambda x, y: x + y)
+    return F.aggregate(F.transform(groups, one), F.lit(0), lambda x, y: x + y)
 
 
 def likeness(a: Column, b: Column, cells_a: Column, cells_b: Column) -> Column:
     """Common over all distinct paragraphs of two texts, from their sketches; 1 for two empty ones.
 
-    ``a`` and ``b`` are the digests that larger sketches are made of where the given ones don't
-    suffice: first for groups of 8, then of 4 and 2. What even those leave open is compared directly.
+    ``a`` and ``b`` are the digests that more sketches are made of where the given ones don't suffice.
     """
     total = F.size(a) + F.size(b)
-    tries = [peeled(F.zip_with(cells_a, cells_b, lambda x, y: x.bitwiseXOR(y)))]
-    tries += [_split_difference(a, b, F.ceil((total + 1) / size)) for size in (GROUP, GROUP // 2, GROUP // 4)]
-    differing = F.coalesce(*tries, F.size(F.array_except(a, b)) + F.size(F.array_except(b, a)))
+    differing = F.coalesce(peeled(F.zip_with(cells_a, cells_b, lambda x, y: x.bitwiseXOR(y))), _split_difference(a, b))
     return F.transform(F.array(differing), lambda d: F.when(total == 0, 1.0).otherwise((total - d) / (total + d)))[0]
 
 
