@@ -92,17 +92,21 @@ def late_arrival_report(raw_rentals: DataFrame) -> DataFrame:
 
 
 def rental_corrections(raw_rentals: DataFrame) -> DataFrame:
-    """Rentals re-sent with a different price or duration text, with first and latest values."""
-    lines = distinct_lines(raw_rentals).filter(F.col("rental_id").isNotNull())
+    """Rentals re-sent with a different price or duration text, with first and latest values.
+
+    Lines are dealt by rental before anything is grouped, so that no task sorts all that it read.
+    """
+    lines = raw_rentals.filter(F.col("rental_id").isNotNull()).repartition("rental_id").dropDuplicates(["rental_id", FILE_COL, ROW_COL])
     order = F.struct(F.col(LOADED_COL), F.col(FILE_COL), F.col(ROW_COL))
     values = F.struct(order.alias("o"), F.col("price").alias("price"), F.col("duration_sec").alias("duration"))
+    texts = F.struct(F.coalesce(F.col("price"), F.lit("\u0000null")), F.coalesce(F.col("duration_sec"), F.lit("\u0000null")))
     per = lines.groupBy("rental_id").agg(
         F.count(F.lit(1)).alias("versions"),
-        F.count_distinct(F.struct(F.coalesce(F.col("price"), F.lit("\u0000null")), F.coalesce(F.col("duration_sec"), F.lit("\u0000null")))).alias("_variants"),
+        (F.min(texts) != F.max(texts)).alias("_differ"),
         F.min(values).alias("_first"),
         F.max(values).alias("_last"),
     )
-    return per.filter(F.col("_variants") > 1).select(
+    return per.filter("_differ").select(
         "rental_id", "versions",
         F.col("_first.price").alias("first_price"), F.col("_last.price").alias("latest_price"),
         F.col("_first.duration").alias("first_duration"), F.col("_last.duration").alias("latest_duration"),
