@@ -7,6 +7,7 @@ names the operators use themselves. Credentials and licence notices in them are
 import math
 import random
 import re
+import time
 from collections import Counter
 from itertools import combinations
 
@@ -15,7 +16,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from spokes.llm import decontaminate, fingerprints, language, license_scan, line_dedup, lm_score, mixing, ngram_join, quality, secret_scan
+from spokes.llm import decontaminate, fingerprints, language, license_scan, line_dedup, lm_score, mixing, ngram_join, quality, secret_scan, shared
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, quality_score double, lines_removed string, copy_number int, id string"
 SYLLABLES = "ba ce di fo gu ha ke li mo nu pa re si to vu".split()
@@ -303,3 +304,14 @@ def test_columns_named_like_helpers_are_kept(spark):
     assert {(r.text, r.gone_lines) for r in line_dedup.without_repeated_lines(docs).collect()} == {("same line here\nown words", 8), ("", 8)}
     many = mixing.mixed(docs, {"a": 1.0}, size=2000)
     assert {r.rate for r in many.select("rate").distinct().collect()} == {7} and many.select("copy_number").distinct().count() == many.count() > 3500
+
+
+def test_written_tables_leave_no_shuffle_files(spark):
+    disk = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager()
+    files = lambda: {f for i in range(disk.getAllFiles().size()) if (f := disk.getAllFiles().apply(i).getName()).startswith("shuffle")}
+    before = files()
+    shared.written(spark.range(1000).groupBy(F.col("id") % 7).count(), "counts")
+    deadline = time.monotonic() + 20  # they are removed in the background
+    while files() - before and time.monotonic() < deadline:
+        time.sleep(0.2)
+    assert not files() - before
