@@ -2,9 +2,11 @@
 
 import itertools
 import random
+import tracemalloc
 from datetime import date, datetime
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from spokes.jobs import operations
@@ -48,6 +50,20 @@ def test_plans_meet_the_ranges_over_the_least_distance():
         assert (off, (moves * km).sum()) == pytest.approx(_least(stock.tolist(), low.tolist(), high.tolist(), km))
 
 
+def test_a_large_network_takes_memory_in_proportion_to_its_stations():
+    n, rng = 3000, np.random.default_rng(5)
+    stations = pd.DataFrame({"plan_date": date(2025, 3, 9), "station_id": [f"S{i:04}" for i in range(n)], "lat": rng.uniform(19, 20, n), "lon": rng.uniform(74, 75, n), "stock": rng.choice([0, 5, 10], n), "low": 1, "high": 9})
+    tracemalloc.start()
+    try:
+        plan = rebalancing._night(stations)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    moved = plan.groupby("to_station_id")["bikes"].sum().sub(plan.groupby("from_station_id")["bikes"].sum(), fill_value=0)
+    assert stations.set_index("station_id")["stock"].add(moved, fill_value=0).between(1, 9).all()
+    assert peak < 8 * n * n / 4  # a table of all distances would take four times as much
+
+
 def test_a_night_takes_the_last_stock_and_last_weeks_range(spark):
     stations = spark.createDataFrame(
         [("A", 10, 0.0, 0.0, "VALID"), ("B", 10, 0.0, 1.0, "VALID"), ("C", 10, 0.0, 0.1, "INVALID"), ("D", 1, 0.0, 0.1, "VALID"), ("E", 9, None, 0.1, "VALID")],
