@@ -31,6 +31,23 @@ def test_nearest_station_anywhere_on_the_globe(spark):
     assert nearest.nearest_stations(asked, stations.limit(0)).count() == 0
 
 
+def test_references_are_checked_for_misplaced_ends_only(spark):
+    stations = spark.createDataFrame([("A", 0.0, 0.0, "VALID"), ("B", 0.0, 1.0, "VALID")], "station_id string, latitude double, longitude double, dq_status string")
+    rentals = spark.createDataFrame(
+        [("r1", "u", "k", "A", "B", "0.0,0.0", "0.0,1.0"), ("r2", "u", "k", "A", "B", "0.0,1.0", "0.0,1.0"), ("r3", "x", "k", "A", "B", "0.0,0.0", "0.0,0.0")],
+        "rental_id string, user_id string, bike_id string, start_station_id string, end_station_id string, start_gps string, end_gps string",
+    )
+    checked = []
+
+    def kept(ends):
+        checked.extend(r["rental_id"] for r in ends.collect())
+        return ends.where("user_id = 'u'")
+
+    found = nearest.misplaced_trip_ends(rentals, stations, kept=kept).collect()
+    assert sorted(checked) == ["r2", "r3"]
+    assert [tuple(r) for r in found] == [("r2", "START", "A", "B", 0.0)]
+
+
 def test_overlaps_of_short_and_endless_rentals(spark):
     rng, zero = random.Random(2), datetime(2025, 3, 1)
     rows = []
