@@ -10,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 from spokes.jobs.reference import reference_sql
 from spokes.plans.warehouse import Warehouse
 from spokes.streaming import landing, rentals as SR
-from spokes.tables import STATIONS
+from spokes.tables import ROW_COL, STATIONS
 
 from conftest import duck, rows_of_duck, rows_of_spark
 
@@ -77,3 +77,22 @@ def test_load_policies(spark, tmp_path):
             load()
         assert landing.raw_table(wh, STATIONS).count() == loaded
         assert [tuple(r) for r in landing.load_report(wh, STATIONS).collect()] == [("landing/stations/a.csv", loaded, 1, 2, status)]
+
+
+def test_a_load_writes_each_line_once(spark, tmp_path):
+    """The file is made up: 500 good lines and two with a field missing, read in several splits."""
+    folder = tmp_path / "landing" / "stations"
+    folder.mkdir(parents=True)
+    good = [",".join([f"s{i}", *"x" * (len(STATIONS.columns) - 1)]) for i in range(500)]
+    (folder / "a.csv").write_text("\n".join([",".join(STATIONS.columns), *good[:300], "x,y", *good[300:], "y", ""]))
+    wh = Warehouse.fresh(spark, "once")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        landing.load_waiting_files(spark, str(tmp_path), STATIONS, wh, f"{wh.root}/_checkpoint")
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    stored = spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet").schema("station_id string, raw_line string").parquet(wh.root)
+    assert stored.where("station_id IS NOT NULL OR raw_line IS NOT NULL").count() == 502
+    assert sorted((r.station_id, r[ROW_COL]) for r in landing.raw_table(wh, STATIONS).collect()) == sorted((f"s{i}", i + 1 + (i >= 300)) for i in range(500))
+    assert [tuple(r) for r in landing.load_report(wh, STATIONS).collect()] == [("landing/stations/a.csv", 500, 2, 301, "PARTIAL")]
