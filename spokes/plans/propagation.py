@@ -63,27 +63,39 @@ def _validate(raw: RawTables, wh: Warehouse, batch_time: datetime) -> V.Validate
     )
 
 
+def missing_at_arrival(versions: DataFrame, intervals: dict[str, DataFrame]) -> DataFrame:
+    """(rental_id, missing) of rentals whose first version lacked a valid reference when it arrived, with the first it lacked."""
+    state, failed = versions.where("first").select("rental_id", F.col("s").alias("arrived"), *REFERENCES), F.lit(None).cast("string")
+    for name, column in reversed(V.REFERENCE_ORDER):
+        found = intervals[column].select(F.col(column).alias("ref"), F.col("vs").alias(f"{name}_vs"), F.col("ve").alias(f"{name}_ve"))
+        state = state.join(found, (F.col(column) == F.col("ref")) & (F.col("arrived") >= F.col(f"{name}_vs")) & (F.col("arrived") < F.col(f"{name}_ve")), "left")
+        state = state.withColumn("missing", F.when(F.col(f"{name}_vs").isNull(), F.lit(name)).otherwise(failed)).drop("ref", column, f"{name}_vs", f"{name}_ve")
+        failed = F.col("missing")
+    return state.where("missing IS NOT NULL").select("rental_id", "missing")
+
+
 def fold_states(raw: RawTables, batches: DataFrame) -> DataFrame:
-    """Every rental's state after all ``batches``, in one pass over all lines."""
+    """Every rental's state after all ``batches``, in one pass over all lines.
+
+    References are checked on the versions' ids and times alone; whole lines are shuffled by rental only.
+    """
     time = lambda t: F.timestamp_micros(t)
     intervals = {column: df.checkpoint() for column, df in I.valid_intervals(raw, batches).items()}
-    versions = I.rental_versions(raw.rentals).select("rental_id", "s", "e", *REFERENCES, F.struct(*VALUES).alias("line")).checkpoint()
-    lines = versions.groupBy("rental_id").agg(F.min("s").alias("arrived"), F.max_by("line", "s").alias("latest"), F.min_by(F.struct(*REFERENCES), "s").alias("first"))
-    valid = I.while_valid(versions, intervals).groupBy("rental_id").agg(
-        F.min("s").alias("entered"), F.min_by("line", "s").alias("first_valid"), F.max_by("line", "s").alias("last_valid"), F.max("e").alias("left"), F.max(_hit(F.col("line"))).alias("is_flagged")
+    earlier = F.lag("s").over(Window.partitionBy("rental_id").orderBy("s"))
+    versions = I.rental_versions(raw.rentals).select("rental_id", "s", "e", earlier.isNull().alias("first"), *REFERENCES, F.struct(*VALUES).alias("line")).checkpoint()
+    lines = versions.select("rental_id", "s", "line").repartition("rental_id").groupBy("rental_id").agg(
+        F.min("s").alias("arrived"), F.max_by("line", "s").alias("latest"), F.map_from_entries(F.collect_list(F.struct("s", "line"))).alias("lines")
+    )
+    valid = I.while_valid(versions.select("rental_id", "s", "e", F.col("s").alias("version"), *REFERENCES, _hit(F.col("line")).alias("hit")), intervals).groupBy("rental_id").agg(
+        F.min("s").alias("entered"), F.min_by("version", "s").alias("first_valid"), F.max_by("version", "s").alias("last_valid"), F.max("e").alias("left"), F.max("hit").alias("is_flagged")
     )
     before = batches.select(F.col("t").alias("left"), F.lag("batch_time").over(Window.orderBy("t")).alias("merged_at"))  # one row per batch
-    state = lines.join(valid, "rental_id", "left").join(before, "left", "left").select("*", "first.*")
-    held = F.col("entered").isNull() | (F.col("entered") > F.col("arrived"))
-    failed = F.lit(None).cast("string")
-    for name, column in reversed(V.REFERENCE_ORDER):
-        found = intervals[column].select(F.col(column).alias("ref"), F.col("vs").alias(f"{name}_vs"), F.col("ve").alias(f"{name}_ve"))
-        state = state.join(found, (F.col(column) == F.col("ref")) & (F.col("arrived") >= F.col(f"{name}_vs")) & (F.col("arrived") < F.col(f"{name}_ve")), "left").drop("ref")
-        failed = F.when(F.col(f"{name}_vs").isNull(), F.lit(name)).otherwise(failed)
+    state = lines.join(valid, "rental_id", "left").join(missing_at_arrival(versions, intervals), "rental_id", "left").join(F.broadcast(before), "left", "left")
+    held, line = F.col("missing").isNotNull(), lambda version: F.col("lines")[F.col(version)]
     return state.select(
-        "rental_id", "latest", F.when(F.col("entered").isNotNull(), _fact_row(F.col("first_valid"), F.col("last_valid"))).alias("fact"), F.coalesce("is_flagged", F.lit(False)).alias("is_flagged"),
+        "rental_id", "latest", F.when(F.col("entered").isNotNull(), _fact_row(line("first_valid"), line("last_valid"))).alias("fact"), F.coalesce("is_flagged", F.lit(False)).alias("is_flagged"),
         F.coalesce(F.col("left") == I.NEVER, F.lit(False)).alias("valid"), "merged_at", time(F.col("arrived")).alias("first_loaded"), F.when(held, time(F.col("arrived"))).alias("held_since"),
-        F.when(held, failed).alias("missing"), F.when(held, time(F.col("entered"))).alias("released_at"),
+        "missing", F.when(held, time(F.col("entered"))).alias("released_at"),
     ).withColumn(MONTH, _place())
 
 
