@@ -116,6 +116,19 @@ def test_lines_without_an_earlier_match_stay(spark):
     assert sorted(r.doc_id for r in out if not r.lines_removed) == kept
 
 
+def test_few_lines_are_compared(spark):
+    rng = random.Random(9)
+    words = [f"w{i}" for i in range(3000)]
+    lines = [" ".join(rng.sample(words, 90)) for _ in range(400)]  # share some words by chance
+    lines += [" ".join(["new" + str(i), *lines[0].split()[1:]]) for i in range(40)]  # match the first line and each other
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    found = shared.written(line_dedup.distinct_lines(line_dedup.lines_of(docs), line_dedup.frequency_levels(docs)), "lines")
+    none = found.where("false").select("id")
+    assert line_dedup.candidates(found, none, 75).count() == 41 * 40 // 2  # those that match, and none that only share words
+    copies = line_dedup.later_matches(line_dedup.copies_of_one_line(found), found, 75)
+    assert line_dedup.candidates(found, copies, 75).count() <= 40  # few copies are left to compare with all others
+
+
 def test_fingerprints_recover_the_difference(spark):
     rng = random.Random(1)
     rows = []
